@@ -19,6 +19,14 @@ Packages:
   live reports.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["__version__"]
 
 __version__ = "0.1.0"
+
+# Ship the small per-row helpers with the functions that use them, so Python
+# workers need no copy of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
