@@ -325,3 +325,28 @@ def read_postal_layer(spark: SparkSession, root: str) -> DataFrame:
 
 def project_order_points(spark: SparkSession, root: str) -> DataFrame:
     return audits.project_order_points(OrderTables(spark, root).silver())
+
+
+# --------------------------------------------------------- stand-in orders
+
+
+def sample_points_in_zones(spark: SparkSession, root: str, n: int = 10000, seed: int = 0) -> DataFrame:
+    """Random points, each uniform inside a uniformly chosen district."""
+    from parcela.plans import synth
+
+    return synth.sample_points_in_zones(spark, OrderTables(spark, root).district_zones(), n, seed)
+
+
+def sample_dimension_keys(spark: SparkSession, root: str, n: int = 10000, seed: int = 0) -> DataFrame:
+    """Customer and employee keys drawn uniformly with replacement."""
+    from parcela.plans import synth
+
+    return synth.sample_dimension_keys(spark, tables.customers(spark, root), tables.employees(spark, root), n, seed)
+
+
+def synthesize_orders(spark: SparkSession, root: str, n: int = 10000, seed: int = 0) -> DataFrame:
+    """Stand-in orders shaped like landed orders."""
+    from parcela.plans import synth
+
+    t = OrderTables(spark, root)
+    return synth.synthesize_orders(spark, t.district_zones(), t.table("customers"), t.table("employees"), n, seed)

@@ -76,14 +76,15 @@ def chunk_start_states(
     """
     k = feed_lexer.n_states(max_depth)
     identity = F.sequence(F.lit(0), F.lit(k - 1))
+    feed = feed.withColumn("_t", _transition_udf(max_depth)(F.col("chunk")))
     scanned = exclusive_scan(
         feed,
         "connection_id",
         "seq",
-        _transition_udf(max_depth)(F.col("chunk")),
+        F.col("_t"),
         _compose,
         identity,
-        payload={"received_at": F.col("received_at"), "chunk": F.col("chunk")},
+        payload={"received_at": F.col("received_at"), "chunk": F.col("chunk"), "_t": F.col("_t")},
         out_col="_pre",
         max_key=max_seq,
     )
@@ -92,22 +93,23 @@ def chunk_start_states(
     else:
         scanned = scanned.withColumn("_init", F.lit(0))
     state = F.get(F.col("_pre"), F.coalesce(F.col("_init"), F.lit(0)))
-    out = scanned.withColumn(
-        "start_state",
-        F.when(state >= 0, state)
-        .otherwise(F.raise_error(F.lit(f"feed object nesting deeper than {max_depth} levels")))
-        .cast("int"),
-    )
-    return out.drop("_pre", "_init")
+    too_deep = F.raise_error(F.lit(f"feed object nesting deeper than {max_depth} levels"))
+    out = scanned.withColumn("start_state", F.when(state >= 0, state).otherwise(too_deep).cast("int"))
+    end = F.get(F.col("_t"), F.col("start_state"))
+    out = out.withColumn("end_state", F.when(end >= 0, end).otherwise(too_deep).cast("int"))
+    return out.drop("_pre", "_init", "_t")
 
 
-def feed_pieces(chunks_with_state: DataFrame, max_seq: int | None = None) -> DataFrame:
+def feed_pieces(chunks_with_state: DataFrame, max_seq: int | None = None, initial: DataFrame | None = None) -> DataFrame:
     """Cut chunks into pieces and tie each piece to its segment.
 
     A segment is one object (from its opening brace) or one run of text
     between objects, identified by the (seq, offset) where it starts; the
     run before a connection's first object starts at seq -1.  Each piece
     carries the ordinal its object gets if it closes in that piece.
+    ``initial`` optionally continues earlier text of a connection: its
+    open segment (``open_seq``, ``open_off``) and objects closed so far
+    (``closed``).
     """
     pieces = _pieces_udf(F.col("chunk"), F.col("start_state"))
     p = chunks_with_state.select("connection_id", "seq", "received_at", pieces.alias("pieces"))
@@ -135,15 +137,23 @@ def feed_pieces(chunks_with_state: DataFrame, max_seq: int | None = None) -> Dat
         out_col="_pre",
         max_key=max_seq,
     )
-    open_seq = F.coalesce(F.col("_pre.last.seq"), F.lit(-1).cast("bigint"))
-    open_off = F.coalesce(F.col("_pre.last.off"), F.lit(0))
+    if initial is not None:
+        init = initial.select(
+            "connection_id", F.col("open_seq").alias("_is"), F.col("open_off").alias("_io"), F.col("closed").alias("_ic")
+        )
+        scanned = scanned.join(init, "connection_id", "left")
+    else:
+        scanned = scanned.withColumns({"_is": F.lit(None).cast("bigint"), "_io": F.lit(None).cast("int"), "_ic": F.lit(0).cast("bigint")})
+    open_seq = F.coalesce(F.col("_pre.last.seq"), F.col("_is"), F.lit(-1).cast("bigint"))
+    open_off = F.coalesce(F.col("_pre.last.off"), F.col("_io"), F.lit(0))
     # Objects closed earlier in the same chunk precede each piece's object.
     numbered = F.transform(
         "pieces",
         lambda x, i: F.struct(
             x.alias("piece"),
             (
-                F.col("_pre.closed")
+                F.coalesce(F.col("_ic"), F.lit(0))
+                + F.col("_pre.closed")
                 + F.size(F.filter(F.slice(F.col("pieces"), 1, i), lambda y: (y["kind"] == "object") & y["closed"]))
             ).alias("ordinal"),
         ),

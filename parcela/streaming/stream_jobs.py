@@ -118,3 +118,144 @@ def stream_order_commissions(spark: SparkSession, root: str, work_dir: str | Non
     store = _store(spark, root, work_dir, [sink])
     _run(spark, root, work_dir, store, trigger, landed_path)
     return sink.current(spark).orderBy(F.col("final_commission").desc_nulls_last())
+
+
+# ------------------------------------------------------------------- feed
+
+
+def stream_ingest_order_feed(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, feed_path: str | None = None) -> DataFrame:
+    """Land feed events continuously; returns every event landed so far."""
+    from parcela.streaming.feed_stream import FeedIngest, read_feed_stream, run_feed_stream
+
+    work_dir = _work_dir(spark, "stream-feed", work_dir)
+    ingest = FeedIngest(spark, f"{work_dir}/lake")
+    source = read_feed_stream(spark, feed_path or tables.table_path(root, "order_feed"))
+    run_feed_stream(ingest, source, f"{work_dir}/checkpoint", trigger)
+    return ingest.landed()
+
+
+def stream_feed_units_by_district(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, feed_path: str | None = None) -> DataFrame:
+    """Raw feed to district totals in one stream.
+
+    Landed history seeds the silver store once (as batch 0); each feed
+    micro-batch lands its events and merges them into silver, where an
+    order already landed only counts once under the winner rule, and the
+    district totals move by the resulting deltas.
+    """
+    from parcela.streaming.feed_stream import FeedIngest, read_feed_stream, run_feed_stream
+
+    work_dir = _work_dir(spark, "stream-feed-units", work_dir)
+    units = DistrictUnitsSink(f"{work_dir}/units_by_district")
+    store = _store(spark, root, work_dir, [units])
+    seeded = f"{work_dir}/seeded"
+    if not _exists(spark, seeded):
+        store.process_batch(tables.landed_orders(spark, root), 0)
+        lake.overwrite_parquet(spark.range(1), seeded)
+
+    def on_events(events: DataFrame, batch_id: int) -> None:
+        landed = events.select(
+            "latitude", "longitude", "date",
+            F.col("customer_id").cast("bigint").alias("customer_id"),
+            F.col("employee_id").cast("bigint").alias("employee_id"),
+            "quantity_products", "order_id", "landed_at",
+        )
+        store.process_batch(landed, batch_id + 1)
+
+    ingest = FeedIngest(spark, f"{work_dir}/lake", on_events=on_events)
+    source = read_feed_stream(spark, feed_path or tables.table_path(root, "order_feed"))
+    run_feed_stream(ingest, source, f"{work_dir}/checkpoint", trigger)
+    return units.totals(spark)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def feed_rate_by_minute(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, feed_path: str | None = None) -> DataFrame:
+    """Distinct chunks and characters received per UTC minute.
+
+    A native streaming dedup on (connection_id, seq) keeps each chunk once
+    (its state lives in the checkpoint), and a streaming aggregate keeps
+    the per-minute totals; every trigger republishes the full table.
+    """
+    from parcela.streaming.feed_stream import read_feed_stream
+
+    work_dir = _work_dir(spark, "stream-feed-rate", work_dir)
+    source = read_feed_stream(spark, feed_path or tables.table_path(root, "order_feed"))
+    minute = F.timestamp_micros(F.floor(F.unix_micros("received_at") / F.lit(60_000_000)) * F.lit(60_000_000))
+    rates = (
+        source.dropDuplicates(["connection_id", "seq"])
+        .groupBy(minute.alias("window_start"))
+        .agg(F.count(F.lit(1)).alias("chunks"), F.sum(F.length("chunk")).cast("bigint").alias("characters"))
+    )
+    out_path = f"{work_dir}/feed_rate_by_minute"
+
+    def publish(df: DataFrame, batch_id: int) -> None:
+        lake.overwrite_parquet(df, out_path)
+
+    writer = rates.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", f"{work_dir}/checkpoint")
+    if trigger:
+        writer.trigger(processingTime=trigger).start()
+        return lake.read_layer(spark, out_path) if _exists(spark, out_path) else spark.createDataFrame([], "window_start timestamp, chunks bigint, characters bigint")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return lake.read_layer(spark, out_path)
+
+
+# ------------------------------------------------------------ refresh cycle
+
+
+def run_refresh_cycle(
+    spark: SparkSession,
+    root: str,
+    lake_root: str | None = None,
+    interval_seconds: float = 30.0,
+    cycles: int | None = 1,
+) -> DataFrame:
+    """Repeat ingest, silver, dimension load, publishing and gold refresh.
+
+    Each cycle lands new feed events (keyed, so nothing lands twice), builds
+    silver over the landed table plus everything ingested, loads both
+    dimensions, publishes the catalog tables and replaces the gold reports.
+    Cycles start every ``interval_seconds``; ``cycles=None`` runs until
+    stopped.  Returns the last cycle's manifest (step, rows).
+    """
+    from parcela.operators import silver as silver_ops
+    from parcela.plans import feed_jobs
+
+    checkpoint_root(spark)
+    lake_root = lake_root or scratch_path(spark, "lake")
+    t = OrderTables(spark, root)
+    done = 0
+    manifest = []
+    while cycles is None or done < cycles:
+        started = time.monotonic()
+        feed_jobs.ingest_order_feed(spark, root, lake_root)
+        ingested = lake.read_layer(spark, lake.layer_path(lake_root, "landed")).select(
+            "latitude", "longitude", "date",
+            F.col("customer_id").cast("bigint").alias("customer_id"),
+            F.col("employee_id").cast("bigint").alias("employee_id"),
+            "quantity_products", "order_id", "landed_at",
+        )
+        landed_all = t.table("landed_orders").unionByName(ingested)
+        bronze = lake.publish_table(spark, "bronze_data_table", tables.table_path(root, "landed_orders"), schemas.LANDED_ORDERS)
+        silver = silver_ops.build_silver(landed_all, t.district_index(), t.postal_index())
+        silver_path = lake.layer_path(lake_root, "silver")
+        lake.overwrite_parquet(silver, silver_path)
+        silver_t = lake.publish_table(spark, "silver_data_table", silver_path, schemas.SILVER)
+        customers_t = lake.load_dimension(spark, t.table("customers"), lake_root, "customers", "customers_table")
+        employees_t = lake.load_dimension(spark, t.table("employees"), lake_root, "employees", "employees_table")
+        paths = lake.write_gold_reports(spark, reports.gold_reports(silver_t, employees_t), lake_root)
+        manifest = [
+            ("bronze_data_table", bronze.count()),
+            ("ingested_events", ingested.count()),
+            ("silver_data_table", silver_t.count()),
+            ("customers_table", customers_t.count()),
+            ("employees_table", employees_t.count()),
+        ] + [(f"gold/{name}", lake.read_layer(spark, path).count()) for name, path in paths.items()]
+        done += 1
+        if cycles is not None and done >= cycles:
+            break
+        time.sleep(max(0.0, interval_seconds - (time.monotonic() - started)))
+    return spark.createDataFrame(manifest, "step string, rows bigint")
