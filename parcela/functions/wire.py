@@ -85,19 +85,37 @@ def _utf8_safe(v):
 
 
 
+def _float_text(v):
+    """Exact text of a float32 value; Spark casts NaN/Infinity text back to floats.
+
+    Arrow conversion of pandas columns treats NaN as missing, so a NaN
+    coordinate would turn into NULL if returned as a float.
+    """
+    if v is None:
+        return None
+    if math.isnan(v):
+        return "NaN"
+    if math.isinf(v):
+        return "Infinity" if v > 0 else "-Infinity"
+    return repr(v)
+
+
 def parse_event_frame(texts: pd.Series) -> pd.DataFrame:
-    """Type a batch of object texts: ``valid`` plus the seven fields."""
+    """Type a batch of object texts: ``valid`` plus the seven fields.
+
+    Coordinates come back as exact text (see ``_float_text``); integers and
+    text as Python objects with None for NULL.
+    """
     rows = []
     for text in texts:
         ev = parse_event_text(text) if text is not None else None
         if ev is None:
-            rows.append({"valid": False})
+            rows.append((False,) + (None,) * len(EVENT_FIELDS))
         else:
-            rows.append({"valid": True, **{k: _utf8_safe(v) for k, v in ev.items()}})
-    frame = pd.DataFrame(rows, columns=["valid", *EVENT_FIELDS])
+            ev = {k: _utf8_safe(v) for k, v in ev.items()}
+            ev["latitude"] = _float_text(ev["latitude"])
+            ev["longitude"] = _float_text(ev["longitude"])
+            rows.append((True,) + tuple(ev[k] for k in EVENT_FIELDS))
+    frame = pd.DataFrame(rows, columns=["valid", *EVENT_FIELDS], dtype=object)
     frame["valid"] = frame["valid"].astype(bool)
-    for c in ("latitude", "longitude"):
-        frame[c] = frame[c].astype("float32")
-    for c in ("customer_id", "employee_id", "quantity_products"):
-        frame[c] = frame[c].astype("Int32")
     return frame

@@ -48,7 +48,7 @@ def exclusive_scan(
     payload: dict[str, Column],
     out_col: str = "prefix",
     max_key: int | None = None,
-    branching: int = DEFAULT_BRANCHING,
+    branching: int | None = None,
 ) -> DataFrame:
     """Fold ``value`` over all earlier rows of each partition.
 
@@ -60,6 +60,7 @@ def exclusive_scan(
     The payload travels with its row through the first grouping level, so
     whatever computed it runs once.
     """
+    branching = branching or DEFAULT_BRANCHING
     if max_key is None:
         max_key = max_order_key(df, order_col)
     levels = levels_for(max_key, branching)

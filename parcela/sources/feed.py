@@ -229,7 +229,13 @@ def objects_of(segments: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- event typing
 
 
-_PARSED = T.StructType([T.StructField("valid", T.BooleanType())] + list(schemas.ORDER_EVENT.fields))
+_PARSED = T.StructType(
+    [T.StructField("valid", T.BooleanType())]
+    + [
+        T.StructField(f.name, T.StringType() if f.name in ("latitude", "longitude") else f.dataType)
+        for f in schemas.ORDER_EVENT.fields
+    ]
+)
 
 
 @F.pandas_udf(_PARSED)
@@ -244,7 +250,7 @@ def parse_order_events(objects: DataFrame) -> DataFrame:
         "connection_id",
         "position",
         F.col("_e.valid").alias("valid"),
-        *[F.col(f"_e.{f}").alias(f) for f in schemas.EVENT_FIELDS],
+        *[F.col(f"_e.{f.name}").cast(f.dataType).alias(f.name) for f in schemas.ORDER_EVENT.fields],
         "object",
         "received_at",
     )
