@@ -36,8 +36,8 @@ def _store(spark: SparkSession, root: str, work_dir: str, sinks=()) -> SilverSto
     return SilverStore(spark, f"{work_dir}/silver", t.district_index(), t.postal_index(), list(sinks))
 
 
-def _run(spark, root, work_dir, store, trigger, landed_path=None):
-    source = read_landed_stream(spark, landed_path or tables.table_path(root, "landed_orders"))
+def _run(spark, root, work_dir, store, trigger, landed_path=None, max_files_per_trigger=None):
+    source = read_landed_stream(spark, landed_path or tables.table_path(root, "landed_orders"), max_files_per_trigger)
     return run_silver_stream(store, source, f"{work_dir}/checkpoint", trigger)
 
 
@@ -46,31 +46,31 @@ def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
     return work_dir or scratch_path(spark, name)
 
 
-def stream_refresh_silver(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, landed_path: str | None = None) -> DataFrame:
+def stream_refresh_silver(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, landed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Upsert streamed landed orders into silver and refresh gold after each change."""
     work_dir = _work_dir(spark, "stream-silver", work_dir)
     gold = GoldRefreshSink(f"{work_dir}/lake", tables.employees(spark, root))
     store = _store(spark, root, work_dir, [gold])
-    _run(spark, root, work_dir, store, trigger, landed_path)
+    _run(spark, root, work_dir, store, trigger, landed_path, max_files_per_trigger)
     return store.current()
 
 
-def stream_units_by_district(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, landed_path: str | None = None) -> DataFrame:
+def stream_units_by_district(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, landed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Units per district for 2023-2024, kept current by per-batch deltas."""
     work_dir = _work_dir(spark, "stream-units", work_dir)
     sink = DistrictUnitsSink(f"{work_dir}/units_by_district")
     store = _store(spark, root, work_dir, [sink])
-    _run(spark, root, work_dir, store, trigger, landed_path)
+    _run(spark, root, work_dir, store, trigger, landed_path, max_files_per_trigger)
     return sink.totals(spark)
 
 
-def stream_customers_by_district_approx(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, landed_path: str | None = None) -> DataFrame:
+def stream_customers_by_district_approx(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, landed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Approximate distinct customers per district for 2023-2024, republished per batch."""
     work_dir = _work_dir(spark, "stream-customers", work_dir)
     path = f"{work_dir}/customers_by_district"
     sink = SnapshotSink(path, approx_customers_by_district)
     store = _store(spark, root, work_dir, [sink])
-    _run(spark, root, work_dir, store, trigger, landed_path)
+    _run(spark, root, work_dir, store, trigger, landed_path, max_files_per_trigger)
     return approx_customers_by_district(store.current())
 
 
@@ -90,7 +90,7 @@ _LISTING_SCHEMA = (
 )
 
 
-def stream_delivery_listing(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, landed_path: str | None = None) -> DataFrame:
+def stream_delivery_listing(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, landed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivery lines for streamed orders; a changed winner replaces its lines."""
     work_dir = _work_dir(spark, "stream-listing", work_dir)
     customers = tables.customers(spark, root)
@@ -100,11 +100,11 @@ def stream_delivery_listing(spark: SparkSession, root: str, work_dir: str | None
 
     sink = LatestPerOrderSink(f"{work_dir}/delivery_listing", derive, _LISTING_SCHEMA)
     store = _store(spark, root, work_dir, [sink])
-    _run(spark, root, work_dir, store, trigger, landed_path)
+    _run(spark, root, work_dir, store, trigger, landed_path, max_files_per_trigger)
     return sink.current(spark)
 
 
-def stream_order_commissions(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, landed_path: str | None = None) -> DataFrame:
+def stream_order_commissions(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, landed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-order commissions for streamed orders; a changed winner replaces its line."""
     work_dir = _work_dir(spark, "stream-commissions", work_dir)
     employees = reports.distinct_rows(tables.employees(spark, root).select("employee_id", "comission"))
@@ -116,25 +116,25 @@ def stream_order_commissions(spark: SparkSession, root: str, work_dir: str | Non
 
     sink = LatestPerOrderSink(f"{work_dir}/order_commissions", derive, "employee_id bigint, final_commission double")
     store = _store(spark, root, work_dir, [sink])
-    _run(spark, root, work_dir, store, trigger, landed_path)
+    _run(spark, root, work_dir, store, trigger, landed_path, max_files_per_trigger)
     return sink.current(spark).orderBy(F.col("final_commission").desc_nulls_last())
 
 
 # ------------------------------------------------------------------- feed
 
 
-def stream_ingest_order_feed(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, feed_path: str | None = None) -> DataFrame:
+def stream_ingest_order_feed(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, feed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Land feed events continuously; returns every event landed so far."""
     from parcela.streaming.feed_stream import FeedIngest, read_feed_stream, run_feed_stream
 
     work_dir = _work_dir(spark, "stream-feed", work_dir)
     ingest = FeedIngest(spark, f"{work_dir}/lake")
-    source = read_feed_stream(spark, feed_path or tables.table_path(root, "order_feed"))
+    source = read_feed_stream(spark, feed_path or tables.table_path(root, "order_feed"), max_files_per_trigger)
     run_feed_stream(ingest, source, f"{work_dir}/checkpoint", trigger)
     return ingest.landed()
 
 
-def stream_feed_units_by_district(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, feed_path: str | None = None) -> DataFrame:
+def stream_feed_units_by_district(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, feed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw feed to district totals in one stream.
 
     Landed history seeds the silver store once (as batch 0); each feed
@@ -162,7 +162,7 @@ def stream_feed_units_by_district(spark: SparkSession, root: str, work_dir: str
         store.process_batch(landed, batch_id + 1)
 
     ingest = FeedIngest(spark, f"{work_dir}/lake", on_events=on_events)
-    source = read_feed_stream(spark, feed_path or tables.table_path(root, "order_feed"))
+    source = read_feed_stream(spark, feed_path or tables.table_path(root, "order_feed"), max_files_per_trigger)
     run_feed_stream(ingest, source, f"{work_dir}/checkpoint", trigger)
     return units.totals(spark)
 
@@ -173,7 +173,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def feed_rate_by_minute(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, feed_path: str | None = None) -> DataFrame:
+def feed_rate_by_minute(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, feed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct chunks and characters received per UTC minute.
 
     A native streaming dedup on (connection_id, seq) keeps each chunk once
@@ -183,7 +183,7 @@ def feed_rate_by_minute(spark: SparkSession, root: str, work_dir: str | None = N
     from parcela.streaming.feed_stream import read_feed_stream
 
     work_dir = _work_dir(spark, "stream-feed-rate", work_dir)
-    source = read_feed_stream(spark, feed_path or tables.table_path(root, "order_feed"))
+    source = read_feed_stream(spark, feed_path or tables.table_path(root, "order_feed"), max_files_per_trigger)
     minute = F.timestamp_micros(F.floor(F.unix_micros("received_at") / F.lit(60_000_000)) * F.lit(60_000_000))
     rates = (
         source.dropDuplicates(["connection_id", "seq"])
