@@ -100,9 +100,17 @@ def choose_cell_size(zones_e: DataFrame, cells_per_zone: int = DEFAULT_CELLS_PER
         size *= 2.0
 
 
-def build_cell_index(zones: DataFrame, cell_size: float | None = None, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES) -> CellIndex:
-    """Cut a zone table into a cell index with per-cell clipped edge lists."""
+def build_cell_index(
+    zones: DataFrame, cell_size: float | None = None, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES, persist: bool = False
+) -> CellIndex:
+    """Cut a zone table into a cell index with per-cell clipped edge lists.
+
+    With ``persist`` the decoded layer and the index are kept for reuse by
+    later jobs; both are small and recomputed from the layer if lost.
+    """
     zones_e = with_edges(zones)
+    if persist:
+        zones_e = zones_e.persist()
     size = cell_size or choose_cell_size(zones_e)
     margin = size * 1e-6
     entries = _entries(zones_e, size)
@@ -123,6 +131,8 @@ def build_cell_index(zones: DataFrame, cell_size: float | None = None, broadcast
         .groupBy("cx", "cy")
         .agg(F.array_sort(F.collect_list("zone")).alias("candidates"))
     )
+    if persist:
+        cells = cells.persist()
     est = cells.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.aggregate("candidates", F.lit(0), lambda acc, z: acc + F.size(z["edges"]) + 1)).alias("items"),

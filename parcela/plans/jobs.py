@@ -22,6 +22,21 @@ from parcela.session import scratch_path
 from parcela.sources import lake, tables, zones
 
 
+# Cell indexes already built in this session, by layer path.  A layer is
+# small and fixed, so its index is built once and kept (persisted) for every
+# later job of the session instead of being re-derived per query.
+_INDEX_CACHE: dict[tuple[str, str], CellIndex] = {}
+
+
+def _cached_index(spark: SparkSession, path: str, load) -> CellIndex:
+    key = (spark.sparkContext.applicationId, path)
+    index = _INDEX_CACHE.get(key)
+    if index is None:
+        index = build_cell_index(load(), persist=True)
+        _INDEX_CACHE[key] = index
+    return index
+
+
 class OrderTables:
     """Lazy access to one folder of input tables and the zone indexes."""
 
@@ -42,12 +57,12 @@ class OrderTables:
 
     def district_index(self) -> CellIndex:
         if self._district_index is None:
-            self._district_index = build_cell_index(self.district_zones())
+            self._district_index = _cached_index(self.spark, tables.table_path(self.root, "district_zones"), self.district_zones)
         return self._district_index
 
     def postal_index(self) -> CellIndex:
         if self._postal_index is None:
-            self._postal_index = build_cell_index(self.postal_zones())
+            self._postal_index = _cached_index(self.spark, tables.table_path(self.root, "postal_zones"), self.postal_zones)
         return self._postal_index
 
     def silver(self, district=False, postal=False, keep_date=False, district_order_col=None) -> DataFrame:
