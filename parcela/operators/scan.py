@@ -19,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcela.session import checkpoint_root
+
 DEFAULT_BRANCHING = 256
 
 
@@ -49,67 +51,103 @@ def exclusive_scan(
     out_col: str = "prefix",
     max_key: int | None = None,
     branching: int | None = None,
+    step: Callable[[Column, Column], Column] | None = None,
+    seed: Column | DataFrame | None = None,
+    value_col: str | None = None,
 ) -> DataFrame:
     """Fold ``value`` over all earlier rows of each partition.
 
     Returns one row per distinct (partition, order key) with the
     ``payload`` columns and ``out_col``, the fold of the values of all
-    earlier keys (``identity`` for the first).  Rows repeating a key are
-    taken as copies and counted once.  ``order_col`` is a non-negative
-    integer; ``combine(a, b)`` is associative with ``a`` preceding ``b``.
-    The payload travels with its row through the first grouping level, so
-    whatever computed it runs once.
+    earlier keys.  Rows repeating a key are taken as copies and counted
+    once.  ``order_col`` is a non-negative integer; ``combine(a, b)`` is
+    associative with ``identity`` neutral and ``a`` preceding ``b``.
+
+    By default ``out_col`` is the monoid prefix.  With ``step`` and ``seed``
+    it is instead a running state: ``seed`` before a partition's first row
+    and ``step(state, value)`` after each row, which must equal applying
+    the combined values (``step(step(s, a), b) == step(s, combine(a, b))``).
+    Only that small state travels down the tree.  ``seed`` is a Column or a
+    DataFrame of (``partition_col``, ``seed``); partitions missing from it
+    start at ``identity``'s state, so give a Column default as well.
+
+    ``value`` and the payload are computed after rows meet their level-0
+    group, spread over ``spark.sql.shuffle.partitions`` tasks, and level 0
+    is checkpointed, so whatever computes them runs once.  With
+    ``value_col`` the row's own value is returned too.
     """
     branching = branching or DEFAULT_BRANCHING
     if max_key is None:
         max_key = max_order_key(df, order_col)
     levels = levels_for(max_key, branching)
     names = list(payload)
-    items = df.select(
-        F.col(partition_col).alias("_p"),
-        F.col(order_col).cast("bigint").alias("_k"),
-        value.alias("_v"),
-        F.struct(*[c.alias(n) for n, c in payload.items()]).alias("_pl"),
+    step = step or combine
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = df.withColumns({"_p": F.col(partition_col), "_k": F.col(order_col).cast("bigint")}).withColumn(
+        "_pk", F.floor(F.col("_k") / F.lit(branching)).cast("bigint")
+    )
+    keyed = keyed.repartition(n_parts, "_p", "_pk")
+    items = keyed.select(
+        "_p", "_k", "_pk", value.alias("_v"), F.struct(*[c.alias(n) for n, c in payload.items()]).alias("_pl")
     )
     groups = []
     for level in range(levels):
         fields = ["_k", "_v"] + (["_pl"] if level == 0 else [])
         ch = F.array_sort(F.collect_list(F.struct(*fields)), _by_key)
+        if level > 0:
+            items = items.withColumn("_pk", F.floor(F.col("_k") / F.lit(branching)).cast("bigint"))
         g = (
-            items.groupBy("_p", F.floor(F.col("_k") / F.lit(branching)).cast("bigint").alias("_pk"))
+            items.groupBy("_p", "_pk")
             .agg(ch.alias("_ch"))
             .withColumn("_ch", F.filter("_ch", lambda x, i: (i == 0) | (F.get(F.col("_ch"), i - 1)["_k"] != x["_k"])))
             .withColumn("_tot", F.aggregate("_ch", identity, lambda acc, c: combine(acc, c["_v"])))
         )
+        if level == 0:
+            # Level 0 holds every row and its payload and feeds both passes:
+            # write it once instead of recomputing it, cutting the lineage.
+            checkpoint_root(df.sparkSession)
+            g = g.checkpoint(eager=True)
         groups.append(g)
         items = g.select("_p", F.col("_pk").alias("_k"), F.col("_tot").alias("_v"))
 
-    prefix = groups[-1].select("_p", "_pk", identity.alias("_pre"))
+    top = groups[-1].select("_p", "_pk")
+    if seed is None:
+        state = top.withColumn("_pre", identity)
+    elif isinstance(seed, DataFrame):
+        seeds = seed.select(F.col(partition_col).alias("_p"), F.col("seed").alias("_seed"))
+        state = top.join(seeds, "_p", "left").withColumn("_pre", F.col("_seed")).drop("_seed")
+    else:
+        state = top.withColumn("_pre", seed)
     for level in range(levels - 1, -1, -1):
         g = groups[level]
-        joined = g.select("_p", "_pk", "_ch").join(prefix, ["_p", "_pk"])
+        joined = g.select("_p", "_pk", "_ch").join(state, ["_p", "_pk"])
         pre_type = joined.schema["_pre"].dataType.simpleString()
         runs = F.aggregate(
             "_ch",
             F.struct(F.col("_pre").alias("acc"), F.array().cast(f"array<{pre_type}>").alias("out")),
-            lambda st, c: F.struct(
-                combine(st["acc"], c["_v"]).alias("acc"), F.array_append(st["out"], st["acc"]).alias("out")
-            ),
+            lambda st, c: F.struct(step(st["acc"], c["_v"]).alias("acc"), F.array_append(st["out"], st["acc"]).alias("out")),
             lambda st: st["out"],
         )
+        withpre = joined.withColumn("_runs", runs)
         if level > 0:
-            rows = F.arrays_zip(F.transform("_ch", lambda c: c["_k"]).alias("k"), runs.alias("pre"))
-            prefix = joined.select("_p", F.explode(rows).alias("_e")).select(
+            rows = F.transform("_ch", lambda c, i: F.struct(c["_k"].alias("k"), F.get(F.col("_runs"), i).alias("pre")))
+            state = withpre.select("_p", F.explode(rows).alias("_e")).select(
                 "_p", F.col("_e.k").alias("_pk"), F.col("_e.pre").alias("_pre")
             )
         else:
-            withpre = joined.withColumn("_runs", runs)
-            rows = F.transform("_ch", lambda c, i: F.struct(c["_k"].alias("k"), c["_pl"].alias("pl"), F.get(F.col("_runs"), i).alias("pre")))
+            rows = F.transform(
+                "_ch",
+                lambda c, i: F.struct(
+                    c["_k"].alias("k"), c["_pl"].alias("pl"), c["_v"].alias("v"), F.get(F.col("_runs"), i).alias("pre")
+                ),
+            )
             out = withpre.select("_p", F.explode(rows).alias("_e"))
+            extra = [F.col("_e.v").alias(value_col)] if value_col else []
             return out.select(
                 F.col("_p").alias(partition_col),
                 F.col("_e.k").alias(order_col),
                 *[F.col(f"_e.pl.{n}").alias(n) for n in names],
+                *extra,
                 F.col("_e.pre").alias(out_col),
             )
     raise AssertionError("unreachable")

@@ -51,14 +51,19 @@ def _transition_udf(max_depth: int):
     def transitions(chunks: pd.Series) -> pd.Series:
         return chunks.map(lambda text: feed_lexer.transition_table(text, max_depth))
 
-    return transitions
+    # Nondeterministic only to keep Catalyst from evaluating it before the
+    # shuffle that spreads chunks over tasks; the result is deterministic.
+    return transitions.asNondeterministic()
 
 
 @F.pandas_udf(T.ArrayType(_PIECE))
-def _pieces_udf(chunks: pd.Series, starts: pd.Series) -> pd.Series:
+def _cut_pieces(chunks: pd.Series, starts: pd.Series) -> pd.Series:
     return pd.Series([feed_lexer.cut_pieces(text, int(s)) for text, s in zip(chunks, starts)])
 
 
+_pieces_udf = _cut_pieces.asNondeterministic()
+
+
 def _compose(f: Column, g: Column) -> Column:
     """Transition table of 'f then g' (OVERFLOW stays OVERFLOW)."""
     return F.transform(f, lambda s: F.when(s < 0, F.lit(-1)).otherwise(F.get(g, s)))
@@ -67,7 +72,8 @@ def _compose(f: Column, g: Column) -> Column:
 def chunk_start_states(
     feed: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, initial: DataFrame | None = None, max_seq: int | None = None
 ) -> DataFrame:
-    """Distinct chunks with ``start_state``, the lexer state at their first character.
+    """Distinct chunks with ``start_state`` and ``end_state``: the lexer state
+    at their first character and after their last.
 
     Repeated (connection_id, seq) rows are copies and count once.
     ``initial`` optionally gives a per-connection state before its first
@@ -76,28 +82,31 @@ def chunk_start_states(
     """
     k = feed_lexer.n_states(max_depth)
     identity = F.sequence(F.lit(0), F.lit(k - 1))
-    feed = feed.withColumn("_t", _transition_udf(max_depth)(F.col("chunk")))
+    seed = None if initial is None else initial.select("connection_id", F.col("state").alias("seed"))
+
+    def step(state: Column, table: Column) -> Column:
+        return F.when(state < 0, F.lit(-1)).otherwise(F.get(table, state))
+
     scanned = exclusive_scan(
         feed,
         "connection_id",
         "seq",
-        F.col("_t"),
+        _transition_udf(max_depth)(F.col("chunk")),
         _compose,
         identity,
-        payload={"received_at": F.col("received_at"), "chunk": F.col("chunk"), "_t": F.col("_t")},
+        payload={"received_at": F.col("received_at"), "chunk": F.col("chunk")},
         out_col="_pre",
         max_key=max_seq,
+        step=step,
+        seed=seed if seed is not None else F.lit(feed_lexer.OUT),
+        value_col="_t",
     )
-    if initial is not None:
-        scanned = scanned.join(initial.select("connection_id", F.col("state").alias("_init")), "connection_id", "left")
-    else:
-        scanned = scanned.withColumn("_init", F.lit(0))
-    state = F.get(F.col("_pre"), F.coalesce(F.col("_init"), F.lit(0)))
     too_deep = F.raise_error(F.lit(f"feed object nesting deeper than {max_depth} levels"))
-    out = scanned.withColumn("start_state", F.when(state >= 0, state).otherwise(too_deep).cast("int"))
+    start = F.coalesce(F.col("_pre"), F.lit(feed_lexer.OUT))
+    out = scanned.withColumn("start_state", F.when(start >= 0, start).otherwise(too_deep).cast("int"))
     end = F.get(F.col("_t"), F.col("start_state"))
     out = out.withColumn("end_state", F.when(end >= 0, end).otherwise(too_deep).cast("int"))
-    return out.drop("_pre", "_init", "_t")
+    return out.drop("_pre", "_t")
 
 
 def feed_pieces(chunks_with_state: DataFrame, max_seq: int | None = None, initial: DataFrame | None = None) -> DataFrame:
@@ -111,10 +120,11 @@ def feed_pieces(chunks_with_state: DataFrame, max_seq: int | None = None, initia
     open segment (``open_seq``, ``open_off``) and objects closed so far
     (``closed``).
     """
+    # The cut runs inside the scan, after it spreads chunks over tasks.
     pieces = _pieces_udf(F.col("chunk"), F.col("start_state"))
-    p = chunks_with_state.select("connection_id", "seq", "received_at", pieces.alias("pieces"))
-    closed_here = F.size(F.filter("pieces", lambda x: (x["kind"] == "object") & x["closed"]))
-    last_new = F.array_max(F.transform(F.filter("pieces", lambda x: x["new"]), lambda x: x["off"]))
+    p = chunks_with_state.select("connection_id", "seq", "received_at", "chunk", "start_state")
+    closed_here = F.size(F.filter(pieces, lambda x: (x["kind"] == "object") & x["closed"]))
+    last_new = F.array_max(F.transform(F.filter(pieces, lambda x: x["new"]), lambda x: x["off"]))
     value = F.struct(
         F.when(last_new.isNotNull(), F.struct(F.col("seq").alias("seq"), last_new.alias("off"))).alias("last"),
         closed_here.cast("bigint").alias("closed"),
@@ -126,6 +136,15 @@ def feed_pieces(chunks_with_state: DataFrame, max_seq: int | None = None, initia
     def combine(a: Column, b: Column) -> Column:
         return F.struct(F.coalesce(b["last"], a["last"]).alias("last"), (a["closed"] + b["closed"]).alias("closed"))
 
+    seed = None
+    if initial is not None:
+        seed = initial.select(
+            "connection_id",
+            F.struct(
+                F.when(F.col("open_seq").isNotNull(), F.struct(F.col("open_seq").alias("seq"), F.col("open_off").alias("off"))).alias("last"),
+                F.coalesce(F.col("closed"), F.lit(0)).cast("bigint").alias("closed"),
+            ).alias("seed"),
+        )
     scanned = exclusive_scan(
         p,
         "connection_id",
@@ -133,27 +152,21 @@ def feed_pieces(chunks_with_state: DataFrame, max_seq: int | None = None, initia
         value,
         combine,
         empty,
-        payload={"received_at": F.col("received_at"), "pieces": F.col("pieces")},
+        payload={"received_at": F.col("received_at"), "pieces": pieces},
         out_col="_pre",
         max_key=max_seq,
+        seed=seed,
     )
-    if initial is not None:
-        init = initial.select(
-            "connection_id", F.col("open_seq").alias("_is"), F.col("open_off").alias("_io"), F.col("closed").alias("_ic")
-        )
-        scanned = scanned.join(init, "connection_id", "left")
-    else:
-        scanned = scanned.withColumns({"_is": F.lit(None).cast("bigint"), "_io": F.lit(None).cast("int"), "_ic": F.lit(0).cast("bigint")})
-    open_seq = F.coalesce(F.col("_pre.last.seq"), F.col("_is"), F.lit(-1).cast("bigint"))
-    open_off = F.coalesce(F.col("_pre.last.off"), F.col("_io"), F.lit(0))
+    pre = F.coalesce(F.col("_pre"), empty)
+    open_seq = F.coalesce(pre["last"]["seq"], F.lit(-1).cast("bigint"))
+    open_off = F.coalesce(pre["last"]["off"], F.lit(0))
     # Objects closed earlier in the same chunk precede each piece's object.
     numbered = F.transform(
         "pieces",
         lambda x, i: F.struct(
             x.alias("piece"),
             (
-                F.coalesce(F.col("_ic"), F.lit(0))
-                + F.col("_pre.closed")
+                pre["closed"]
                 + F.size(F.filter(F.slice(F.col("pieces"), 1, i), lambda y: (y["kind"] == "object") & y["closed"]))
             ).alias("ordinal"),
         ),
