@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcela import schemas
@@ -107,14 +107,26 @@ class FeedIngest:
             if progress is not None
             else None
         )
-        with_next = pending if starts is None else pending.join(starts.select("connection_id", "next_seq"), "connection_id", "left")
+        # A pending chunk is ready when every seq from the connection's next
+        # one up to it has arrived: ready chunks lie below the first missing
+        # seq.  Joins and aggregates only, so a busy connection is not
+        # gathered into one task.
         if starts is None:
-            with_next = with_next.withColumn("next_seq", F.lit(0).cast("bigint"))
-        # Pending chunks of one connection are at most a few batches' worth.
-        rank = F.row_number().over(Window.partitionBy("connection_id").orderBy("seq"))
-        ranked = with_next.withColumn("next_seq", F.coalesce("next_seq", F.lit(0).cast("bigint"))).withColumn("_r", rank)
-        ready_flag = F.col("seq") == F.col("next_seq") + F.col("_r") - 1
-        classified = ranked.withColumn("_ready", ready_flag).checkpoint(eager=True)
+            nexts = pending.select("connection_id").distinct().withColumn("next_seq", F.lit(0).cast("bigint"))
+        else:
+            nexts = pending.select("connection_id").distinct().join(
+                starts.select("connection_id", "next_seq"), "connection_id", "left"
+            ).select("connection_id", F.coalesce("next_seq", F.lit(0).cast("bigint")).alias("next_seq"))
+        candidates = pending.select("connection_id", (F.col("seq") + 1).alias("seq")).unionByName(
+            nexts.select("connection_id", F.col("next_seq").alias("seq"))
+        )
+        missing = candidates.join(pending.select("connection_id", "seq"), ["connection_id", "seq"], "left_anti")
+        first_gap = missing.groupBy("connection_id").agg(F.min("seq").alias("_gap"))
+        classified = (
+            pending.join(first_gap, "connection_id", "left")
+            .withColumn("_ready", F.col("seq") < F.col("_gap"))
+            .checkpoint(eager=True)
+        )
         ready = classified.where("_ready").select("connection_id", "seq", "received_at", "chunk")
         still_pending = classified.where(~F.col("_ready")).select("connection_id", "seq", "received_at", "chunk")
 
@@ -145,17 +157,14 @@ class FeedIngest:
         if carried_untouched is not None:
             carry = carried_untouched.unionByName(carry)
         lake.overwrite_parquet(carry, self._path("carry", batch_id))
-        last = states.groupBy("connection_id").agg(
-            F.max(F.struct("seq", "end_state")).alias("_l"), F.count(F.lit(1)).alias("_n")
-        )
+        last = states.groupBy("connection_id").agg(F.max(F.struct("seq", "end_state")).alias("_l"))
         closed_counts = closed.where(F.col("kind") == "object").groupBy("connection_id").agg(F.count(F.lit(1)).alias("_c"))
-        prev = starts if starts is not None else None
         new_progress = (
             last.join(open_seg.select("connection_id", F.col("seg_seq").alias("open_seq"), F.col("seg_off").alias("open_off")), "connection_id", "left")
             .join(closed_counts, "connection_id", "left")
         )
-        if prev is not None:
-            new_progress = new_progress.join(prev.select("connection_id", F.col("closed").alias("_pc")), "connection_id", "left")
+        if starts is not None:
+            new_progress = new_progress.join(starts.select("connection_id", F.col("closed").alias("_pc")), "connection_id", "left")
         else:
             new_progress = new_progress.withColumn("_pc", F.lit(0).cast("bigint"))
         new_progress = new_progress.select(
@@ -166,8 +175,8 @@ class FeedIngest:
             "open_off",
             (F.coalesce("_pc", F.lit(0)) + F.coalesce("_c", F.lit(0))).cast("bigint").alias("closed"),
         )
-        if prev is not None:
-            kept = prev.join(touched, "connection_id", "left_anti")
+        if starts is not None:
+            kept = starts.join(touched, "connection_id", "left_anti")
             new_progress = kept.select(*new_progress.columns).unionByName(new_progress)
         lake.overwrite_parquet(new_progress, self._path("progress", batch_id))
         lake.overwrite_parquet(still_pending, self._path("pending", batch_id))
