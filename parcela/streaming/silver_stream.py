@@ -73,14 +73,23 @@ class SilverStore:
                 return None
             raise
 
-    def winners(self, before_batch: int | None = None) -> DataFrame | None:
-        """Current winner rows (landed columns plus enrichment) per order_id."""
+    def winners(self, before_batch: int | None = None, ids: DataFrame | None = None) -> DataFrame | None:
+        """Current winner rows (landed columns plus enrichment) per order_id.
+
+        With ``ids`` (a DataFrame of ``order_id``) only those ids are
+        resolved: the log is semi-joined first, so a micro-batch touches the
+        log rows of its own ids only.
+        """
         log = self._log()
         if log is None:
             return None
         if before_batch is not None:
             log = log.where(F.col("batch_id") < before_batch)
-        return dedupe_by_winner(log.select(*ENRICHED_COLUMNS), "order_id", WINNER_ORDER)
+        log = log.select(*ENRICHED_COLUMNS)
+        if ids is not None:
+            keys = ids.select(F.col("order_id").alias("_id")).distinct()
+            log = log.join(keys, log["order_id"].eqNullSafe(keys["_id"]), "left_semi")
+        return dedupe_by_winner(log, "order_id", WINNER_ORDER)
 
     def current(self) -> DataFrame:
         """The silver layer: one row per order_id in the silver schema."""
@@ -97,13 +106,12 @@ class SilverStore:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of landed rows into the log, then notify sinks."""
-        candidates = dedupe_by_winner(batch.select(*LANDED_COLUMNS), "order_id", WINNER_ORDER)
-        before = self.winners(before_batch=batch_id)
-        if before is None:
+        candidates = dedupe_by_winner(batch.select(*LANDED_COLUMNS), "order_id", WINNER_ORDER).checkpoint(eager=True)
+        old = self.winners(before_batch=batch_id, ids=candidates)
+        if old is None:
             replaced = None
             changed = candidates
         else:
-            old = before.join(candidates.select("order_id"), before["order_id"].eqNullSafe(candidates["order_id"]), "left_semi")
             merged = dedupe_by_winner(old.select(*LANDED_COLUMNS).unionByName(candidates), "order_id", WINNER_ORDER)
             same = [merged[c].eqNullSafe(old[c]) for c in LANDED_COLUMNS]
             cond = same[0]
