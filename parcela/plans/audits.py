@@ -158,3 +158,44 @@ def project_order_points(silver: DataFrame) -> DataFrame:
         F.when(ok, lon_to_mercator(lon)).alias("x"),
         F.when(ok, lat_to_mercator(lat)).alias("y"),
     )
+
+
+def order_corrections(landed: DataFrame) -> DataFrame:
+    """Order ids redelivered with different event values, winner against latest.
+
+    For every non-NULL order_id (exact text) whose landed rows carry more
+    than one distinct event (all columns but landed_at), compares the row
+    silver keeps (the first delivered) with the latest delivery: when the
+    latest row corrected the date or quantity, silver still shows the first
+    one.  The latest row is the greatest by landed_at, then date, then the
+    remaining columns, NULLs lowest.
+    """
+    from parcela.operators.dedupe import WINNER_ORDER
+
+    cols = [f.name for f in LANDED_ORDERS.fields]
+    event_cols = [c for c in cols if c != "landed_at"]
+    rows = landed.where(F.col("order_id").isNotNull())
+    first_key = F.struct(*[F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(c) for c in WINNER_ORDER])
+    latest_key = F.struct(*[F.col(c) for c in WINNER_ORDER])
+    per_event = rows.groupBy(*event_cols).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(first_key).alias("first"),
+        F.max(latest_key).alias("latest"),
+    )
+    per_id = per_event.groupBy("order_id").agg(
+        F.sum("n").cast("bigint").alias("landed_rows"),
+        F.count(F.lit(1)).alias("distinct_events"),
+        F.min("first").alias("first"),
+        F.max("latest").alias("latest"),
+    )
+    return per_id.where(F.col("distinct_events") > 1).select(
+        "order_id",
+        "landed_rows",
+        "distinct_events",
+        F.col("first")["landed_at"]["v"].alias("winner_landed_at"),
+        F.col("latest")["landed_at"].alias("latest_landed_at"),
+        F.col("first")["date"]["v"].alias("winner_date"),
+        F.col("latest")["date"].alias("latest_date"),
+        F.col("first")["quantity_products"]["v"].alias("winner_quantity"),
+        F.col("latest")["quantity_products"].alias("latest_quantity"),
+    )

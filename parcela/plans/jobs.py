@@ -293,6 +293,11 @@ def duplicate_order_audit(spark: SparkSession, root: str) -> DataFrame:
     return audits.duplicate_order_audit(tables.landed_orders(spark, root))
 
 
+def order_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Redelivered orders whose later copies changed the event, first kept vs latest."""
+    return audits.order_corrections(tables.landed_orders(spark, root))
+
+
 def landed_quality_summary(spark: SparkSession, root: str) -> DataFrame:
     return audits.landed_quality_summary(tables.landed_orders(spark, root))
 

@@ -505,3 +505,31 @@ CUSTOMER_ORDER_HISTORY_SQL = (
     _SILVER_ZONED
     + """SELECT order_id, "date", quantity_products, comuna AS Comuna FROM silver_zoned WHERE customer_id = 1000"""
 )
+
+ORDER_CORRECTIONS_SQL = """
+WITH ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY order_id
+               ORDER BY landed_at ASC NULLS LAST, "date" ASC NULLS LAST, latitude ASC NULLS LAST,
+                        longitude ASC NULLS LAST, customer_id ASC NULLS LAST, employee_id ASC NULLS LAST,
+                        quantity_products ASC NULLS LAST) AS first_rank,
+           row_number() OVER (PARTITION BY order_id
+               ORDER BY landed_at DESC NULLS LAST, "date" DESC NULLS LAST, latitude DESC NULLS LAST,
+                        longitude DESC NULLS LAST, customer_id DESC NULLS LAST, employee_id DESC NULLS LAST,
+                        quantity_products DESC NULLS LAST) AS latest_rank
+    FROM landed_orders WHERE order_id IS NOT NULL
+),
+counts AS (
+    SELECT order_id, count(*) AS landed_rows,
+           count(DISTINCT (latitude, longitude, "date", customer_id, employee_id, quantity_products)) AS distinct_events
+    FROM landed_orders WHERE order_id IS NOT NULL GROUP BY order_id
+)
+SELECT c.order_id, c.landed_rows, c.distinct_events,
+       f.landed_at AS winner_landed_at, l.landed_at AS latest_landed_at,
+       f."date" AS winner_date, l."date" AS latest_date,
+       f.quantity_products AS winner_quantity, l.quantity_products AS latest_quantity
+FROM counts c
+JOIN ranked f ON f.order_id = c.order_id AND f.first_rank = 1
+JOIN ranked l ON l.order_id = c.order_id AND l.latest_rank = 1
+WHERE c.distinct_events > 1
+"""

@@ -54,6 +54,7 @@ CASES = {
     "employee_year_over_year": (jobs.employee_year_over_year, reference_sql.EMPLOYEE_YEAR_OVER_YEAR_SQL),
     "customer_order_history": (jobs.customer_order_history, reference_sql.CUSTOMER_ORDER_HISTORY_SQL),
     "bronze_listing": (jobs.bronze_listing, reference_sql.BRONZE_LISTING_SQL),
+    "order_corrections": (jobs.order_corrections, reference_sql.ORDER_CORRECTIONS_SQL),
     "load_customer_dimension": (jobs.load_customer_dimension, reference_sql.LOAD_CUSTOMER_DIMENSION_SQL),
     "load_employee_dimension": (jobs.load_employee_dimension, reference_sql.LOAD_EMPLOYEE_DIMENSION_SQL),
 }
