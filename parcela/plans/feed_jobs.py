@@ -7,6 +7,9 @@ and rejects; ``ingest_order_feed`` also lands events and rejects in the lake.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,21 +51,20 @@ def land_events(spark: SparkSession, events: DataFrame, rejects: DataFrame, lake
     """
     landed_path = lake.layer_path(lake_root, "landed")
     fresh = events.select(*INGESTED_COLUMNS)
-    try:
+    if lake.path_exists(spark, landed_path):
         existing = lake.read_layer(spark, landed_path).select("connection_id", "position")
         fresh = fresh.join(existing, ["connection_id", "position"], "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
     lake.append_parquet(fresh, landed_path)
+    quarantine(spark, rejects, lake_root)
+
+
+def quarantine(spark: SparkSession, rejects: DataFrame, lake_root: str) -> None:
+    """Append rejects not yet in ``quarantine/`` (next to the landed layer)."""
     quarantine_path = lake.layer_path(lake_root, "quarantine")
     q = rejects
-    try:
+    if lake.path_exists(spark, quarantine_path):
         seen = lake.read_layer(spark, quarantine_path)
         q = q.join(seen, ["connection_id", "reason", "fragment", "received_at"], "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
     lake.append_parquet(q, quarantine_path)
 
 
@@ -89,9 +91,8 @@ def quarantine_bad_events(spark: SparkSession, root: str, lake_root: str | None
     lake_root = lake_root or scratch_path(spark, "lake")
     segments = _segments(spark, root).checkpoint(eager=True)
     _, rejects = ingest_segments(segments)
-    path = lake.layer_path(lake_root, "quarantine")
-    lake.overwrite_parquet(rejects, path)
-    return lake.read_layer(spark, path)
+    quarantine(spark, rejects, lake_root)
+    return rejects
 
 
 def orders_json(silver: DataFrame) -> DataFrame:
@@ -110,6 +111,7 @@ def export_orders_json(spark: SparkSession, root: str, lake_root: str | None = N
     """Write silver orders as JSON lines files and return (order_id, json)."""
     t = OrderTables(spark, root)
     out = orders_json(t.full_silver())
-    path = lake.layer_path(lake_root or scratch_path(spark, "lake"), "export/orders_json")
-    out.select("json").write.mode("overwrite").option("compression", "gzip").text(path)
+    base = lake.layer_path(lake_root or scratch_path(spark, "lake"), "export/orders_json")
+    path = f"{base}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    out.select("json").write.mode("errorifexists").option("compression", "gzip").text(path)
     return out

@@ -109,8 +109,7 @@ def assign_postal_code(spark: SparkSession, root: str) -> DataFrame:
 def build_silver(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Build silver, store it as a Parquet dataset and return the stored rows."""
     t = OrderTables(spark, root)
-    target = lake.layer_path(lake_root or scratch_path(spark, "lake"), "silver")
-    lake.overwrite_parquet(t.full_silver(), target)
+    target = lake.write_version(t.full_silver(), lake.layer_path(lake_root or scratch_path(spark, "lake"), "silver"))
     return lake.read_layer(spark, target, schemas.SILVER)
 
 
@@ -143,8 +142,7 @@ def refresh_gold_reports(spark: SparkSession, root: str, lake_root: str | None =
     stored copy, replace each report's folder and return a row-count manifest."""
     t = OrderTables(spark, root)
     lake_root = lake_root or scratch_path(spark, "lake")
-    silver_path = lake.layer_path(lake_root, "silver")
-    lake.overwrite_parquet(t.full_silver(), silver_path)
+    silver_path = lake.write_version(t.full_silver(), lake.layer_path(lake_root, "silver"))
     stored = lake.read_layer(spark, silver_path, schemas.SILVER)
     paths = lake.write_gold_reports(spark, reports.gold_reports(stored, t.table("employees")), lake_root)
     manifest = [(name, lake.read_layer(spark, path).count()) for name, path in paths.items()]
@@ -173,8 +171,7 @@ def delivery_listing(spark: SparkSession, root: str, lake_root: str | None = Non
     """Publish silver and both dimensions as catalog tables, then list deliveries."""
     t = OrderTables(spark, root)
     lake_root = lake_root or scratch_path(spark, "lake")
-    silver_path = lake.layer_path(lake_root, "silver")
-    lake.overwrite_parquet(t.full_silver(), silver_path)
+    silver_path = lake.write_version(t.full_silver(), lake.layer_path(lake_root, "silver"))
     silver_t = lake.publish_table(spark, "silver_data_table", silver_path, schemas.SILVER)
     customers_t = lake.load_dimension(spark, t.table("customers"), lake_root, "customers", "customers_table")
     lake.load_dimension(spark, t.table("employees"), lake_root, "employees", "employees_table")

@@ -8,15 +8,20 @@ Layout under a lake root (any Hadoop-compatible URI):
 * ``customers/``, ``employees/`` - dimension snapshots, replaced on load
 * ``gold/<report>/`` - one folder per gold report, replaced on refresh
 
-Writes are gzip Parquet.  Replacing writes use ``overwrite`` on a folder of
-their own, so a rerun on unchanged input leaves the same rows.  Catalog
-tables are external tables over those folders: re-publishing redefines the
-table and never copies or appends rows.
+Writes are gzip Parquet and never delete anything.  A layer that is
+"replaced" gets a new version folder and readers take the latest committed
+one; a micro-batch writes its rows once under ``batch_id=N``.  Catalog tables
+are external tables over those folders: re-publishing re-points the table
+and never copies or appends rows.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMPRESSION = "gzip"
 
@@ -25,6 +30,31 @@ def layer_path(lake: str, layer: str) -> str:
     return f"{lake.rstrip('/')}/{layer}"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def _committed_children(spark: SparkSession, base: str, prefix: str) -> list[str]:
+    """Names of sub-folders of ``base`` starting with ``prefix`` whose write committed."""
+    fs, hpath = _fs(spark, base)
+    if not fs.exists(hpath):
+        return []
+    names = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                names.append(name)
+    return sorted(names)
+
+
 def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append rows as gzip Parquet."""
     writer = df.write.mode("append").option("compression", COMPRESSION)
@@ -33,12 +63,59 @@ def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
-def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a dataset with these rows as gzip Parquet."""
-    writer = df.write.mode("overwrite").option("compression", COMPRESSION)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_version(df: DataFrame, base: str) -> str:
+    """Write ``df`` as a new version of the layer at ``base``; return its folder.
+
+    A layer is replaced by adding a newer version, never by deleting the old
+    one: readers take the latest committed version, so they never see a
+    half-written copy, and no existing file is removed.  Retiring old
+    versions is left to the storage's retention policy.
+    """
+    path = f"{base.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
+    return path
+
+
+def latest_version(spark: SparkSession, base: str) -> str | None:
+    names = _committed_children(spark, base, "v")
+    return f"{base.rstrip('/')}/{names[-1]}" if names else None
+
+
+def read_latest(spark: SparkSession, base: str, schema=None) -> DataFrame | None:
+    """The latest committed version of the layer at ``base`` (None if there is none)."""
+    path = latest_version(spark, base)
+    return None if path is None else read_layer(spark, path, schema)
+
+
+def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
+    """Write a micro-batch's rows under ``base/batch_id=N`` exactly once.
+
+    If a committed copy of batch N exists (a replay after a restart), the
+    batch's deterministic rows are already there and nothing is written;
+    otherwise the rows go to a fresh attempt folder.  Nothing is deleted.
+    """
+    spark = df.sparkSession
+    batch_dir = f"{base.rstrip('/')}/batch_id={batch_id}"
+    if _committed_children(spark, batch_dir, "attempt="):
+        return
+    df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(f"{batch_dir}/attempt=a{uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, base: str) -> DataFrame | None:
+    """All micro-batch rows under ``base``, one committed attempt per batch.
+
+    Adds ``batch_id``.  Returns None when no batch was written yet.
+    """
+    if not path_exists(spark, base):
+        return None
+    try:
+        df = spark.read.option("basePath", base).parquet(base)
+    except Exception as exc:
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+    first = df.groupBy("batch_id").agg(F.min("attempt").alias("_first"))
+    return df.join(first, "batch_id").where(F.col("attempt") == F.col("_first")).drop("attempt", "_first")
 
 
 def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -49,12 +126,16 @@ def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def publish_table(spark: SparkSession, name: str, path: str, schema=None) -> DataFrame:
-    """Register (or re-register) an external Parquet table over ``path``.
+    """Register (or re-point) an external Parquet table over ``path``.
 
-    Dropping an external table removes only its definition, never the files,
-    so publishing is idempotent and safe to repeat every cycle.
+    Dropping an external table removes only its definition, never files, so
+    publishing is idempotent.  A managed table of the same name is refused
+    rather than dropped, since dropping it would delete its data.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; refusing to replace it")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
     return spark.table(name)
 
@@ -67,21 +148,15 @@ def query_views(spark: SparkSession, views: dict[str, DataFrame], sql: str) -> D
 
 
 def load_dimension(spark: SparkSession, source: DataFrame, lake: str, layer: str, table: str) -> DataFrame:
-    """Copy a dimension snapshot into the lake, replacing the previous copy.
+    """Copy a dimension snapshot into the lake as the layer's new version.
 
-    The layer folder is overwritten and the catalog table re-pointed at it,
-    so loading the same snapshot twice leaves exactly one copy.
+    The catalog table is re-pointed at the new copy, so loading the same
+    snapshot twice leaves exactly one copy visible.
     """
-    path = layer_path(lake, layer)
-    overwrite_parquet(source, path)
+    path = write_version(source, layer_path(lake, layer))
     return publish_table(spark, table, path, schema=source.schema)
 
 
 def write_gold_reports(spark: SparkSession, reports: dict[str, DataFrame], lake: str) -> dict[str, str]:
-    """Store each report in its own folder under ``gold/``, replacing old output."""
-    paths = {}
-    for name, df in reports.items():
-        path = layer_path(lake, f"gold/{name}")
-        overwrite_parquet(df, path)
-        paths[name] = path
-    return paths
+    """Store each report as a new version of its own folder under ``gold/``."""
+    return {name: write_version(df, layer_path(lake, f"gold/{name}")) for name, df in reports.items()}

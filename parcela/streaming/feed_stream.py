@@ -38,15 +38,6 @@ PIECE_COLUMNS = ["connection_id", "seq", "received_at", "seg_seq", "seg_off", "k
 EVENT_COLUMNS = ["connection_id", "position", *schemas.EVENT_FIELDS, "landed_at"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-
-
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     from parcela.streaming.silver_stream import file_stream_path
 
@@ -65,13 +56,15 @@ class FeedIngest:
         self.max_depth = max_depth
         self.on_events = on_events
 
-    def _path(self, name: str, batch_id: int | None = None) -> str:
-        p = f"{self.root}/{name}"
-        return p if batch_id is None else f"{p}/batch_id={batch_id}"
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        lake.write_batch(df, self._path(name), batch_id)
 
     def _snapshot(self, name: str, before: int) -> DataFrame | None:
         """The full snapshot written by the latest batch before ``before``."""
-        df = _read_or_none(self.spark, self._path(name))
+        df = lake.read_batches(self.spark, self._path(name))
         if df is None:
             return None
         df = df.where(F.col("batch_id") < before)
@@ -81,18 +74,17 @@ class FeedIngest:
         return df.where(F.col("batch_id") == last).drop("batch_id")
 
     def landed(self) -> DataFrame:
-        df = _read_or_none(self.spark, self._path("landed"))
+        df = lake.read_batches(self.spark, self._path("landed"))
         if df is None:
             return self.spark.createDataFrame([], "connection_id bigint, position int, " + ", ".join(
                 f"{f.name} {f.dataType.simpleString()}" for f in schemas.ORDER_EVENT.fields) + ", landed_at timestamp")
         return df.select(*EVENT_COLUMNS)
 
     def quarantine(self) -> DataFrame | None:
-        df = _read_or_none(self.spark, self._path("quarantine"))
+        df = lake.read_batches(self.spark, self._path("quarantine"))
         return None if df is None else df.drop("batch_id")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
         new = batch.select("connection_id", "seq", "received_at", "chunk").dropDuplicates(["connection_id", "seq"])
         progress = self._snapshot("progress", batch_id)
         pending_prev = self._snapshot("pending", batch_id)
@@ -149,14 +141,14 @@ class FeedIngest:
         parsed = feed.parse_order_events(feed.objects_of(closed))
         events = feed.landed_events(parsed).select(*EVENT_COLUMNS)
         rejects = feed.quarantine_fragments(closed, parsed)
-        lake.overwrite_parquet(events, self._path("landed", batch_id))
-        lake.overwrite_parquet(rejects, self._path("quarantine", batch_id))
+        self._write(events, "landed", batch_id)
+        self._write(rejects, "quarantine", batch_id)
 
         open_seg = segments.where(~F.col("closed")).select("connection_id", "seg_seq", "seg_off", "kind")
         carry = pieces.join(open_seg, ["connection_id", "seg_seq", "seg_off", "kind"], "left_semi")
         if carried_untouched is not None:
             carry = carried_untouched.unionByName(carry)
-        lake.overwrite_parquet(carry, self._path("carry", batch_id))
+        self._write(carry, "carry", batch_id)
         last = states.groupBy("connection_id").agg(F.max(F.struct("seq", "end_state")).alias("_l"))
         closed_counts = closed.where(F.col("kind") == "object").groupBy("connection_id").agg(F.count(F.lit(1)).alias("_c"))
         new_progress = (
@@ -178,10 +170,11 @@ class FeedIngest:
         if starts is not None:
             kept = starts.join(touched, "connection_id", "left_anti")
             new_progress = kept.select(*new_progress.columns).unionByName(new_progress)
-        lake.overwrite_parquet(new_progress, self._path("progress", batch_id))
-        lake.overwrite_parquet(still_pending, self._path("pending", batch_id))
+        self._write(new_progress, "progress", batch_id)
+        self._write(still_pending, "pending", batch_id)
         if self.on_events is not None:
-            self.on_events(lake.read_layer(spark, self._path("landed", batch_id)), batch_id)
+            landed = lake.read_batches(self.spark, self._path("landed"))
+            self.on_events(landed.where(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
 
 
 def run_feed_stream(ingest: FeedIngest, source: DataFrame, checkpoint: str, trigger: str | None = None):

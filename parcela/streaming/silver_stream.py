@@ -66,12 +66,7 @@ class SilverStore:
         return f"{self.root.rstrip('/')}/log"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+        return lake.read_batches(self.spark, self.log_path)
 
     def winners(self, before_batch: int | None = None, ids: DataFrame | None = None) -> DataFrame | None:
         """Current winner rows (landed columns plus enrichment) per order_id.
@@ -122,7 +117,7 @@ class SilverStore:
         changed = self.enrich(changed).checkpoint(eager=True)
         if replaced is not None:
             replaced = replaced.checkpoint(eager=True)
-        lake.overwrite_parquet(changed, f"{self.log_path}/batch_id={batch_id}")
+        lake.write_batch(changed, self.log_path, batch_id)
         for sink in self.sinks:
             sink.apply(self, changed, replaced, batch_id)
 
@@ -161,8 +156,7 @@ class GoldRefreshSink:
 
         if changed.isEmpty():
             return
-        silver_path = lake.layer_path(self.lake_root, "silver")
-        lake.overwrite_parquet(store.current(), silver_path)
+        silver_path = lake.write_version(store.current(), lake.layer_path(self.lake_root, "silver"))
         stored = lake.read_layer(store.spark, silver_path, schemas.SILVER)
         lake.write_gold_reports(store.spark, reports.gold_reports(stored, self.employees), self.lake_root)
 
@@ -194,16 +188,13 @@ class DistrictUnitsSink:
         if replaced is not None:
             parts = parts.unionByName(self._contrib(replaced, -1))
         deltas = parts.groupBy("Comuna").agg(F.sum("units").alias("units"), F.sum("valued").alias("valued"), F.sum("orders").alias("orders"))
-        lake.overwrite_parquet(deltas, f"{self.root}/deltas/batch_id={batch_id}")
-        lake.overwrite_parquet(self.totals(store.spark), f"{self.root}/current")
+        lake.write_batch(deltas, f"{self.root}/deltas", batch_id)
+        lake.write_version(self.totals(store.spark), f"{self.root}/current")
 
     def totals(self, spark: SparkSession) -> DataFrame:
-        try:
-            d = spark.read.parquet(f"{self.root}/deltas")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return spark.createDataFrame([], "Comuna string, total_quantity_products_sells bigint")
-            raise
+        d = lake.read_batches(spark, f"{self.root}/deltas")
+        if d is None:
+            return spark.createDataFrame([], "Comuna string, total_quantity_products_sells bigint")
         agg = d.groupBy("Comuna").agg(F.sum("units").alias("u"), F.sum("valued").alias("v"), F.sum("orders").alias("n"))
         return (
             agg.where(F.col("n") > 0)
@@ -220,7 +211,7 @@ class SnapshotSink:
         self.report = report
 
     def apply(self, store: SilverStore, changed: DataFrame, replaced, batch_id: int) -> None:
-        lake.overwrite_parquet(self.report(store.current()), self.path)
+        lake.write_version(self.report(store.current()), self.path)
 
 
 class LatestPerOrderSink:
@@ -245,15 +236,12 @@ class LatestPerOrderSink:
             "_oid", *[F.lit(None).cast(f.dataType).alias(f.name) for f in derived.schema.fields if f.name not in ("_oid", "_present")], F.lit(False).alias("_present")
         )
         out = derived.unionByName(tomb_rows).withColumn("batch_id", F.lit(batch_id))
-        lake.overwrite_parquet(out.drop("batch_id"), f"{self.root}/log/batch_id={batch_id}")
+        lake.write_batch(out.drop("batch_id"), f"{self.root}/log", batch_id)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        try:
-            log = spark.read.parquet(f"{self.root}/log")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return spark.createDataFrame([], self.schema)
-            raise
+        log = lake.read_batches(spark, f"{self.root}/log")
+        if log is None:
+            return spark.createDataFrame([], self.schema)
         latest = log.groupBy("_oid").agg(F.max("batch_id").alias("_b"))
         cur = log.join(latest, log["_oid"].eqNullSafe(latest["_oid"]) & (log["batch_id"] == latest["_b"]), "left_semi")
         return cur.where(F.col("_present")).drop("_oid", "_present", "batch_id")

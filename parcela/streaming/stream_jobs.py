@@ -148,9 +148,9 @@ def stream_feed_units_by_district(spark: SparkSession, root: str, work_dir: str
     units = DistrictUnitsSink(f"{work_dir}/units_by_district")
     store = _store(spark, root, work_dir, [units])
     seeded = f"{work_dir}/seeded"
-    if not _exists(spark, seeded):
+    if not lake.path_exists(spark, seeded):
         store.process_batch(tables.landed_orders(spark, root), 0)
-        lake.overwrite_parquet(spark.range(1), seeded)
+        spark.range(1).write.mode("errorifexists").parquet(seeded)
 
     def on_events(events: DataFrame, batch_id: int) -> None:
         landed = events.select(
@@ -167,12 +167,6 @@ def stream_feed_units_by_district(spark: SparkSession, root: str, work_dir: str
     return units.totals(spark)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def feed_rate_by_minute(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, feed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct chunks and characters received per UTC minute.
 
@@ -193,14 +187,15 @@ def feed_rate_by_minute(spark: SparkSession, root: str, work_dir: str | None = N
     out_path = f"{work_dir}/feed_rate_by_minute"
 
     def publish(df: DataFrame, batch_id: int) -> None:
-        lake.overwrite_parquet(df, out_path)
+        lake.write_version(df, out_path)
 
     writer = rates.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", f"{work_dir}/checkpoint")
     if trigger:
         writer.trigger(processingTime=trigger).start()
-        return lake.read_layer(spark, out_path) if _exists(spark, out_path) else spark.createDataFrame([], "window_start timestamp, chunks bigint, characters bigint")
+        current = lake.read_latest(spark, out_path)
+        return current if current is not None else spark.createDataFrame([], "window_start timestamp, chunks bigint, characters bigint")
     writer.trigger(availableNow=True).start().awaitTermination()
-    return lake.read_layer(spark, out_path)
+    return lake.read_latest(spark, out_path)
 
 
 # ------------------------------------------------------------ refresh cycle
@@ -241,8 +236,7 @@ def run_refresh_cycle(
         landed_all = t.table("landed_orders").unionByName(ingested)
         bronze = lake.publish_table(spark, "bronze_data_table", tables.table_path(root, "landed_orders"), schemas.LANDED_ORDERS)
         silver = silver_ops.build_silver(landed_all, t.district_index(), t.postal_index())
-        silver_path = lake.layer_path(lake_root, "silver")
-        lake.overwrite_parquet(silver, silver_path)
+        silver_path = lake.write_version(silver, lake.layer_path(lake_root, "silver"))
         silver_t = lake.publish_table(spark, "silver_data_table", silver_path, schemas.SILVER)
         customers_t = lake.load_dimension(spark, t.table("customers"), lake_root, "customers", "customers_table")
         employees_t = lake.load_dimension(spark, t.table("employees"), lake_root, "employees", "employees_table")

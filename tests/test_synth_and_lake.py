@@ -62,9 +62,9 @@ def test_publish_is_idempotent_and_visible_from_new_session(spark, sf001):
 
 def test_gold_refresh_rerun_leaves_reports_unchanged(spark, sf001, workdir):
     first = rows(jobs.refresh_gold_reports(spark, sf001, workdir))
-    stored = rows(lake.read_layer(spark, f"{workdir}/gold/units_by_district"))
+    stored = rows(lake.read_latest(spark, f"{workdir}/gold/units_by_district"))
     assert rows(jobs.refresh_gold_reports(spark, sf001, workdir)) == first
-    assert rows(lake.read_layer(spark, f"{workdir}/gold/units_by_district")) == stored
+    assert rows(lake.read_latest(spark, f"{workdir}/gold/units_by_district")) == stored
 
 
 def test_silver_plan_keeps_orders_in_the_jvm(spark, sf001):
