@@ -533,3 +533,61 @@ JOIN ranked f ON f.order_id = c.order_id AND f.first_rank = 1
 JOIN ranked l ON l.order_id = c.order_id AND l.latest_rank = 1
 WHERE c.distinct_events > 1
 """
+
+# Shape counts and bounding box of each district feature, from its WKT.
+READ_DISTRICT_LAYER_SQL = r"""
+WITH z AS (
+    SELECT feature_index AS zone_order, identificacion AS label, ST_AsText(geometry) AS wkt FROM district_zones
+),
+r AS (
+    SELECT zone_order, unnest(regexp_extract_all(wkt, '\(([^()]*)\)', 1)) AS ring FROM z
+),
+c AS (
+    SELECT zone_order,
+           CAST(string_split(trim(pt), ' ')[1] AS DOUBLE) AS x,
+           CAST(string_split(trim(pt), ' ')[2] AS DOUBLE) AS y
+    FROM (SELECT zone_order, unnest(string_split(ring, ',')) AS pt FROM r)
+)
+SELECT z.zone_order, z.label,
+       CAST(len(regexp_extract_all(z.wkt, '\(\(')) AS INTEGER) AS parts,
+       CAST(len(regexp_extract_all(z.wkt, '\(([^()]*)\)', 1)) AS INTEGER) AS rings,
+       CAST((SELECT count(*) FROM c WHERE c.zone_order = z.zone_order) AS INTEGER) AS vertices,
+       (SELECT min(x) FROM c WHERE c.zone_order = z.zone_order) AS min_lon,
+       (SELECT min(y) FROM c WHERE c.zone_order = z.zone_order) AS min_lat,
+       (SELECT max(x) FROM c WHERE c.zone_order = z.zone_order) AS max_lon,
+       (SELECT max(y) FROM c WHERE c.zone_order = z.zone_order) AS max_lat
+FROM z
+"""
+
+# Defect checks of both layers on their stored positions.
+ZONE_LAYER_VALIDATION_SQL = r"""
+WITH dz AS (
+    SELECT feature_index AS zone_order, identificacion AS label,
+           list_transform(regexp_extract_all(ST_AsText(geometry), '\(([^()]*)\)', 1),
+                          lambda ring: list_transform(string_split(ring, ','), lambda p: trim(p))) AS rings
+    FROM district_zones
+),
+pz AS (
+    SELECT feature_index AS zone_order, codigo_postal AS label,
+           CASE json_extract_string(geometry, '$.type')
+               WHEN 'Polygon' THEN CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][])
+               WHEN 'MultiPolygon' THEN flatten(CAST(json_extract(geometry, '$.coordinates') AS DOUBLE[][][][]))
+           END AS rings
+    FROM postal_zones
+),
+layers AS (
+    SELECT 'district' AS layer, zone_order, label,
+           list_bool_and(list_transform(rings, lambda r: len(r) > 0 AND r[1] = r[len(r)])) AS closed,
+           list_min(list_transform(rings, lambda r: len(r))) AS min_ring_points
+    FROM dz
+    UNION ALL
+    SELECT 'postal', zone_order, label,
+           list_bool_and(list_transform(rings, lambda r: len(r) > 0 AND r[1] = r[len(r)])),
+           list_min(list_transform(rings, lambda r: len(r)))
+    FROM pz
+)
+SELECT layer, zone_order, coalesce(closed, false) AS closed, CAST(min_ring_points AS INTEGER) AS min_ring_points,
+       label IS NOT NULL AND trim(regexp_replace(label, '\s', ' ', 'g')) <> '' AS labelled,
+       label IS NOT NULL AND count(*) OVER (PARTITION BY layer, label) > 1 AS duplicate_label
+FROM layers
+"""

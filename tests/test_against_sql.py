@@ -55,6 +55,8 @@ CASES = {
     "customer_order_history": (jobs.customer_order_history, reference_sql.CUSTOMER_ORDER_HISTORY_SQL),
     "bronze_listing": (jobs.bronze_listing, reference_sql.BRONZE_LISTING_SQL),
     "order_corrections": (jobs.order_corrections, reference_sql.ORDER_CORRECTIONS_SQL),
+    "read_district_layer": (jobs.read_district_layer, reference_sql.READ_DISTRICT_LAYER_SQL),
+    "zone_layer_validation": (jobs.zone_layer_validation, reference_sql.ZONE_LAYER_VALIDATION_SQL),
     "load_customer_dimension": (jobs.load_customer_dimension, reference_sql.LOAD_CUSTOMER_DIMENSION_SQL),
     "load_employee_dimension": (jobs.load_employee_dimension, reference_sql.LOAD_EMPLOYEE_DIMENSION_SQL),
 }
