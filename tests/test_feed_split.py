@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pyarrow.parquet as pq
 import pytest
 
 from feed_reference import connection_texts, split_connection
