@@ -132,9 +132,14 @@ _VALID_DATE = (
     """ AND try_strptime("date", '%Y-%m-%d %H:%M:%S') IS NOT NULL)"""
 )
 
+# Timestamps are returned as naive UTC values, as Spark returns them.
+_UTC = "CAST(timezone('UTC', {c}) AS TIMESTAMP)"
+
 DEDUPE_ORDERS_SQL = (
     _PLAIN
-    + "SELECT latitude, longitude, \"date\", customer_id, employee_id, quantity_products, order_id, landed_at FROM silver"
+    + "SELECT latitude, longitude, \"date\", customer_id, employee_id, quantity_products, order_id, "
+    + _UTC.format(c="landed_at")
+    + " AS landed_at FROM silver"
 )
 
 SPLIT_ORDER_DATE_SQL = """
@@ -190,7 +195,11 @@ BUILD_SILVER_SQL = (
 FROM silver_zoned"""
 )
 
-BRONZE_LISTING_SQL = "SELECT * FROM landed_orders"
+BRONZE_LISTING_SQL = (
+    "SELECT latitude, longitude, \"date\", customer_id, employee_id, quantity_products, order_id, "
+    + _UTC.format(c="landed_at")
+    + " AS landed_at FROM landed_orders"
+)
 LOAD_CUSTOMER_DIMENSION_SQL = "SELECT customer_id, name, phone, address FROM customers"
 LOAD_EMPLOYEE_DIMENSION_SQL = "SELECT employee_id, comission FROM employees"
 
@@ -525,7 +534,8 @@ counts AS (
     FROM landed_orders WHERE order_id IS NOT NULL GROUP BY order_id
 )
 SELECT c.order_id, c.landed_rows, c.distinct_events,
-       f.landed_at AS winner_landed_at, l.landed_at AS latest_landed_at,
+       CAST(timezone('UTC', f.landed_at) AS TIMESTAMP) AS winner_landed_at,
+       CAST(timezone('UTC', l.landed_at) AS TIMESTAMP) AS latest_landed_at,
        f."date" AS winner_date, l."date" AS latest_date,
        f.quantity_products AS winner_quantity, l.quantity_products AS latest_quantity
 FROM counts c
