@@ -50,7 +50,10 @@ class OrderTables:
         return tables.read_table(self.spark, self.root, name)
 
     def district_zones(self) -> DataFrame:
-        return zones.read_district_layer(self.table("district_zones"))
+        path = tables.table_path(self.root, "district_zones")
+        column = zones.district_geometry_column(path)
+        raw = tables.scan_parquet(self.spark, path) if column != "geometry" else self.table("district_zones")
+        return zones.read_district_layer(raw, geometry_col=column)
 
     def postal_zones(self) -> DataFrame:
         return zones.read_postal_layer(self.table("postal_zones"))

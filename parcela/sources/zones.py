@@ -46,6 +46,40 @@ def _coords_to_parts(coords: Column) -> Column:
     )
 
 
+def geoparquet_metadata(path: str) -> dict:
+    """The ``geo`` footer metadata of a GeoParquet file, or {} when unreadable.
+
+    Reads only the footer of one file on the driver (metadata, not rows);
+    paths the local Arrow filesystem cannot open simply give {}.
+    """
+    import json
+
+    try:
+        import pyarrow.parquet as pq
+
+        meta = pq.read_metadata(path).metadata or {}
+        return json.loads(meta.get(b"geo", b"{}"))
+    except (OSError, ValueError, ImportError):
+        return {}
+
+
+def district_geometry_column(path: str, default: str = "geometry") -> str:
+    """Geometry column named by a GeoParquet footer; rejects a non lon/lat CRS.
+
+    GeoParquet's default CRS is OGC:CRS84 (lon/lat).  A declared CRS other
+    than lon/lat degrees raises, since district WKB is used unconverted.
+    """
+    geo = geoparquet_metadata(path)
+    column = geo.get("primary_column", default)
+    crs = (geo.get("columns", {}).get(column, {}) or {}).get("crs")
+    if crs is not None:
+        ident = crs.get("id", {}) if isinstance(crs, dict) else {}
+        name = f"{ident.get('authority', '')}:{ident.get('code', '')}" if ident else str(crs)
+        if name not in ("OGC:CRS84", "EPSG:4326"):
+            raise ValueError(f"district layer CRS {name} is not longitude/latitude degrees")
+    return column
+
+
 def read_district_layer(raw: DataFrame, order_col="feature_index", label_col="identificacion", geometry_col="geometry") -> DataFrame:
     """District layer (WKB, lon/lat) -> zone table."""
     coords = F.from_json(wkb_to_coordinates_json(F.col(geometry_col)), _COORDS_4)

@@ -124,3 +124,23 @@ def test_wkb_byte_orders_and_multipolygon():
     assert len(parts) == 2 and parts[1][0][0] == [5.0, 5.0]
     with pytest.raises(WkbError):
         decode_wkb_polygons(struct.pack("<BIdd", 1, 1, 0.0, 0.0))
+
+
+def test_geoparquet_footer_names_the_geometry_column(sf001, tmp_path):
+    from parcela.sources.zones import district_geometry_column, geoparquet_metadata
+
+    assert geoparquet_metadata(f"{sf001}/district_zones.parquet")["primary_column"] == "geometry"
+    assert district_geometry_column(f"{sf001}/district_zones.parquet") == "geometry"
+    assert district_geometry_column(str(tmp_path / "missing.parquet")) == "geometry"
+
+    import json
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    # A made-up layer declaring a projected CRS, which must be refused.
+    geo = {"primary_column": "shape", "columns": {"shape": {"encoding": "WKB", "crs": {"id": {"authority": "EPSG", "code": 3116}}}}}
+    table = pa.table({"shape": pa.array([b""], pa.binary())}).replace_schema_metadata({"geo": json.dumps(geo)})
+    pq.write_table(table, tmp_path / "projected.parquet")
+    with pytest.raises(ValueError):
+        district_geometry_column(str(tmp_path / "projected.parquet"))
