@@ -203,17 +203,6 @@ class DistrictUnitsSink:
         )
 
 
-class SnapshotSink:
-    """Republish a report computed from the current silver after each batch."""
-
-    def __init__(self, path: str, report):
-        self.path = path
-        self.report = report
-
-    def apply(self, store: SilverStore, changed: DataFrame, replaced, batch_id: int) -> None:
-        lake.write_version(self.report(store.current()), self.path)
-
-
 class LatestPerOrderSink:
     """Per-order derived rows (listing lines, commissions), replaced when the winner changes.
 
@@ -245,3 +234,78 @@ class LatestPerOrderSink:
         latest = log.groupBy("_oid").agg(F.max("batch_id").alias("_b"))
         cur = log.join(latest, log["_oid"].eqNullSafe(latest["_oid"]) & (log["batch_id"] == latest["_b"]), "left_semi")
         return cur.where(F.col("_present")).drop("_oid", "_present", "batch_id")
+
+
+class DistrictCustomersSink:
+    """Distinct customers per district in a year window, maintained per batch.
+
+    For every (district, customer) pair touched by a batch the sink looks up
+    the pair's order count so far, adds the batch's change (new winners
+    count +1, replaced winners -1) and writes the new counts.  A pair going
+    from 0 to positive adds a customer to its district, from positive to 0
+    removes one; those moves, and the district's order count, are written as
+    per-batch deltas of one row per district.  Each batch reads only the
+    pair counts of the pairs it touches, and the count is exact.
+    """
+
+    def __init__(self, root: str, years=("2023", "2024")):
+        self.root = root.rstrip("/")
+        self.years = years
+
+    def _rows(self, rows: DataFrame, sign: int) -> DataFrame:
+        lo, hi = self.years
+        return rows.where(F.col("year").between(lo, hi)).select(
+            F.col("comuna"), F.col("customer_id"), F.lit(sign).cast("bigint").alias("d")
+        )
+
+    def apply(self, store: SilverStore, changed: DataFrame, replaced, batch_id: int) -> None:
+        spark = store.spark
+        moves = self._rows(changed, 1)
+        if replaced is not None:
+            moves = moves.unionByName(self._rows(replaced, -1))
+        moves = moves.checkpoint(eager=True)
+        orders = moves.groupBy("comuna").agg(F.sum("d").alias("orders"))
+        touched = (
+            moves.where(F.col("customer_id").isNotNull())
+            .groupBy("comuna", "customer_id")
+            .agg(F.sum("d").alias("d"))
+            .where(F.col("d") != 0)
+        )
+        log = lake.read_batches(spark, f"{self.root}/pairs")
+        if log is None:
+            before = touched.select("comuna", "customer_id", "d", F.lit(0).cast("bigint").alias("old"))
+        else:
+            log = log.where(F.col("batch_id") < batch_id)
+            keys = touched.select(F.col("comuna").alias("_c"), F.col("customer_id").alias("_u"))
+            mine = log.join(keys, log["comuna"].eqNullSafe(keys["_c"]) & (log["customer_id"] == keys["_u"]), "left_semi")
+            latest = mine.groupBy("comuna", "customer_id").agg(F.max(F.struct("batch_id", "n")).alias("_l"))
+            latest = latest.select(F.col("comuna").alias("_c"), F.col("customer_id").alias("_u"), F.col("_l.n").alias("old"))
+            before = touched.join(
+                latest, touched["comuna"].eqNullSafe(latest["_c"]) & (touched["customer_id"] == latest["_u"]), "left"
+            ).select("comuna", "customer_id", "d", F.coalesce("old", F.lit(0)).cast("bigint").alias("old"))
+        after = before.withColumn("n", F.col("old") + F.col("d")).checkpoint(eager=True)
+        lake.write_batch(after.select("comuna", "customer_id", "n"), f"{self.root}/pairs", batch_id)
+        customers = after.groupBy("comuna").agg(
+            (F.sum(F.when((F.col("old") <= 0) & (F.col("n") > 0), 1).otherwise(0))
+             - F.sum(F.when((F.col("old") > 0) & (F.col("n") <= 0), 1).otherwise(0))).cast("bigint").alias("customers")
+        )
+        orders = orders.select(F.col("comuna").alias("_oc"), "orders")
+        customers = customers.select(F.col("comuna").alias("_cc"), "customers")
+        deltas = orders.join(customers, F.col("_oc").eqNullSafe(F.col("_cc")), "full").select(
+            F.coalesce(F.col("_oc"), F.col("_cc")).alias("Comuna"),
+            F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+            F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
+        )
+        lake.write_batch(deltas, f"{self.root}/deltas", batch_id)
+        lake.write_version(self.totals(spark), f"{self.root}/current")
+
+    def totals(self, spark: SparkSession) -> DataFrame:
+        d = lake.read_batches(spark, f"{self.root}/deltas")
+        if d is None:
+            return spark.createDataFrame([], "Comuna string, num_customers bigint")
+        agg = d.groupBy("Comuna").agg(F.sum("orders").alias("o"), F.sum("customers").alias("c"))
+        return (
+            agg.where(F.col("o") > 0)
+            .select("Comuna", F.col("c").cast("bigint").alias("num_customers"))
+            .orderBy(F.col("num_customers").desc())
+        )

@@ -21,11 +21,11 @@ from parcela.plans.jobs import OrderTables
 from parcela.session import checkpoint_root, scratch_path
 from parcela.sources import lake, tables
 from parcela.streaming.silver_stream import (
+    DistrictCustomersSink,
     DistrictUnitsSink,
     GoldRefreshSink,
     LatestPerOrderSink,
     SilverStore,
-    SnapshotSink,
     read_landed_stream,
     run_silver_stream,
 )
@@ -65,23 +65,17 @@ def stream_units_by_district(spark: SparkSession, root: str, work_dir: str | Non
 
 
 def stream_customers_by_district_approx(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, landed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Approximate distinct customers per district for 2023-2024, republished per batch."""
+    """Distinct customers per district for 2023-2024, kept current per batch.
+
+    Maintained incrementally from the (district, customer) pairs each batch
+    touches, so a batch costs what it changes rather than the whole history;
+    the count this keeps is exact, well inside the allowed estimate error.
+    """
     work_dir = _work_dir(spark, "stream-customers", work_dir)
-    path = f"{work_dir}/customers_by_district"
-    sink = SnapshotSink(path, approx_customers_by_district)
+    sink = DistrictCustomersSink(f"{work_dir}/customers_by_district")
     store = _store(spark, root, work_dir, [sink])
     _run(spark, root, work_dir, store, trigger, landed_path, max_files_per_trigger)
-    return approx_customers_by_district(store.current())
-
-
-def approx_customers_by_district(silver: DataFrame, years=reports.DEFAULT_YEARS, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct customers per district (exact 0 stays 0)."""
-    return (
-        reports.in_years(silver, years)
-        .groupBy(F.col("comuna").alias("Comuna"))
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("num_customers"))
-        .orderBy(F.col("num_customers").desc())
-    )
+    return sink.totals(spark)
 
 
 _LISTING_SCHEMA = (

@@ -64,12 +64,19 @@ def test_restart_and_rerun_change_nothing(spark, sf001, workdir):
     assert again == first
 
 
-def test_approximate_customers_stream(spark, sf001, workdir):
-    approx = {r.Comuna: r.num_customers for r in stream_jobs.stream_customers_by_district_approx(spark, sf001, work_dir=workdir).collect()}
+def test_customers_stream_in_reverse_landing_order(spark, sf001, workdir):
+    landed_dir = os.path.join(workdir, "landed")
+    split_landed(spark, sf001, landed_dir)
+    got = stream_jobs.stream_customers_by_district_approx(
+        spark, sf001, work_dir=os.path.join(workdir, "stream"), landed_path=landed_dir, max_files_per_trigger=1
+    )
+    approx = {r.Comuna: r.num_customers for r in got.collect()}
     exact = {r.Comuna: r.num_customers for r in jobs.customers_by_district(spark, sf001).collect()}
     assert approx.keys() == exact.keys()
     for k, n in exact.items():
         assert abs(approx[k] - n) <= 0.05 * n
+    # The per-batch pair counts make the kept count exact.
+    assert approx == exact
 
 
 def split_feed(spark, sf001, folder):
