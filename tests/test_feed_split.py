@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from feed_reference import connection_texts, split_connection
 from parcela import schemas
@@ -95,3 +98,34 @@ def test_ingest_lands_once(spark, sf001, workdir):
     landed = spark.read.parquet(f"{workdir}/landed")
     assert landed.count() == first
     assert landed.select("connection_id", "position").distinct().count() == first
+
+
+# Made-up string values with the characters that matter to the splitter.
+_text = st.text(alphabet='ab {}"\\,:\n', max_size=12)
+
+
+@st.composite
+def connection_text(draw):
+    parts = []
+    for _ in range(draw(st.integers(1, 6))):
+        if draw(st.booleans()):
+            parts.append(draw(st.sampled_from(["", " ", "\n", "HEARTBEAT", " x} "])))
+        value = json.dumps(draw(_text))
+        nested = draw(st.booleans())
+        body = f'"order_id": {value}, "n": {{"k": {json.dumps(draw(_text))}}}' if nested else f'"order_id": {value}'
+        parts.append("{" + body + "}")
+    if draw(st.booleans()):
+        parts.append('{"order_id": "cut')
+    return "".join(parts)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(connection_text(), min_size=1, max_size=3), st.integers(1, 40), st.randoms(use_true_random=False))
+def test_random_chunking_matches_reference(spark, texts, width, rnd):
+    chunks = []
+    for conn, text in enumerate(texts, start=1):
+        pieces = [text[i : i + width] for i in range(0, len(text), width)] or [""]
+        chunks += [(conn, seq, piece) for seq, piece in enumerate(pieces)]
+    chunks += rnd.sample(chunks, k=min(3, len(chunks)))
+    rnd.shuffle(chunks)
+    check(spark, feed_df(spark, chunks))
