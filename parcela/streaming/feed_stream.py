@@ -75,6 +75,9 @@ class FeedIngest:
 
     def landed(self) -> DataFrame:
         df = lake.read_batches(self.spark, self._path("landed"))
+        final = self._final("landed")
+        if df is not None and final is not None:
+            return df.select(*EVENT_COLUMNS).unionByName(final.select(*EVENT_COLUMNS))
         if df is None:
             return self.spark.createDataFrame([], "connection_id bigint, position int, " + ", ".join(
                 f"{f.name} {f.dataType.simpleString()}" for f in schemas.ORDER_EVENT.fields) + ", landed_at timestamp")
@@ -82,7 +85,66 @@ class FeedIngest:
 
     def quarantine(self) -> DataFrame | None:
         df = lake.read_batches(self.spark, self._path("quarantine"))
-        return None if df is None else df.drop("batch_id")
+        if df is None:
+            return None
+        df = df.drop("batch_id")
+        final = self._final("quarantine")
+        return df if final is None else df.unionByName(final.select(*df.columns))
+
+    def _cut(self, ready: DataFrame, starts: DataFrame | None, carried: DataFrame | None):
+        """Cut ready chunks, continuing each connection from its progress."""
+        initial_state = None if starts is None else starts.select("connection_id", "state")
+        initial_seg = None if starts is None else starts.select("connection_id", "open_seq", "open_off", "closed")
+        max_seq = ready.agg(F.max("seq")).first()[0] or 0
+        states = feed.chunk_start_states(ready, self.max_depth, initial=initial_state, max_seq=max_seq).checkpoint(eager=True)
+        touched = ready.select("connection_id").distinct()
+        pieces = feed.feed_pieces(states, max_seq=max_seq, initial=initial_seg).select(*PIECE_COLUMNS)
+        carried_untouched = None
+        if carried is not None:
+            carried = carried.select(*PIECE_COLUMNS)
+            pieces = carried.join(touched, "connection_id", "left_semi").unionByName(pieces)
+            carried_untouched = carried.join(touched, "connection_id", "left_anti")
+        pieces = pieces.checkpoint(eager=True)
+        segments = feed.feed_segments(pieces).checkpoint(eager=True)
+        return pieces, segments, states, touched, carried_untouched
+
+    def finish(self) -> None:
+        """Declare the input complete and settle what the stream still holds.
+
+        Chunks waiting behind a gap are cut as if the gap were not there (as
+        the batch ingest does), their closed objects land, and each
+        connection's last open segment is quarantined: an object as
+        'unterminated', text after the last object as 'stray_text'.  The
+        result is written as a new version of ``final/``, tagged with the
+        last micro-batch it follows; a later micro-batch makes it obsolete.
+        """
+        progress_all = lake.read_batches(self.spark, self._path("progress"))
+        if progress_all is None:
+            return
+        last = progress_all.agg(F.max("batch_id")).first()[0]
+        after = last + 1
+        starts = self._snapshot("progress", after)
+        pending = self._snapshot("pending", after)
+        carried = self._snapshot("carry", after)
+        if pending is None:
+            pending = self.spark.createDataFrame([], "connection_id bigint, seq bigint, received_at timestamp, chunk string")
+        pieces, segments, _, _, carried_untouched = self._cut(pending, starts, carried)
+        if carried_untouched is not None:
+            segments = segments.unionByName(feed.feed_segments(carried_untouched))
+        parsed = feed.parse_order_events(feed.objects_of(segments.where(F.col("closed"))))
+        events = feed.landed_events(parsed).select(*EVENT_COLUMNS)
+        rejects = feed.quarantine_fragments(segments, parsed)
+        lake.write_version(events.withColumn("after_batch", F.lit(last)), self._path("final/landed"))
+        lake.write_version(rejects.withColumn("after_batch", F.lit(last)), self._path("final/quarantine"))
+
+    def _final(self, name: str) -> DataFrame | None:
+        """The settled rows of ``finish`` if no micro-batch came after it."""
+        df = lake.read_latest(self.spark, self._path(f"final/{name}"))
+        progress = lake.read_batches(self.spark, self._path("progress"))
+        if df is None or progress is None:
+            return None
+        last = progress.agg(F.max("batch_id")).first()[0]
+        return df.where(F.col("after_batch") == last).drop("after_batch")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         new = batch.select("connection_id", "seq", "received_at", "chunk").dropDuplicates(["connection_id", "seq"])
@@ -123,19 +185,7 @@ class FeedIngest:
         still_pending = classified.where(~F.col("_ready")).select("connection_id", "seq", "received_at", "chunk")
 
         carried = self._snapshot("carry", batch_id)
-        initial_state = None if starts is None else starts.select("connection_id", "state")
-        initial_seg = None if starts is None else starts.select("connection_id", "open_seq", "open_off", "closed")
-        max_seq = ready.agg(F.max("seq")).first()[0] or 0
-        states = feed.chunk_start_states(ready, self.max_depth, initial=initial_state, max_seq=max_seq).checkpoint(eager=True)
-        touched = ready.select("connection_id").distinct()
-        pieces = feed.feed_pieces(states, max_seq=max_seq, initial=initial_seg).select(*PIECE_COLUMNS)
-        carried_untouched = None
-        if carried is not None:
-            carried = carried.select(*PIECE_COLUMNS)
-            pieces = carried.join(touched, "connection_id", "left_semi").unionByName(pieces)
-            carried_untouched = carried.join(touched, "connection_id", "left_anti")
-        pieces = pieces.checkpoint(eager=True)
-        segments = feed.feed_segments(pieces).checkpoint(eager=True)
+        pieces, segments, states, touched, carried_untouched = self._cut(ready, starts, carried)
 
         closed = segments.where(F.col("closed"))
         parsed = feed.parse_order_events(feed.objects_of(closed))

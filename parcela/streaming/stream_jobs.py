@@ -117,14 +117,29 @@ def stream_order_commissions(spark: SparkSession, root: str, work_dir: str | Non
 # ------------------------------------------------------------------- feed
 
 
-def stream_ingest_order_feed(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, feed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Land feed events continuously; returns every event landed so far."""
+def stream_ingest_order_feed(
+    spark: SparkSession,
+    root: str,
+    work_dir: str | None = None,
+    trigger: str | None = None,
+    feed_path: str | None = None,
+    max_files_per_trigger: int | None = None,
+    finish: bool = False,
+) -> DataFrame:
+    """Land feed events continuously; returns every event landed so far.
+
+    With ``finish`` (and no trigger) the input is declared complete once the
+    available files are processed: chunks held behind gaps are cut and the
+    connections' open fragments are quarantined, as the batch ingest does.
+    """
     from parcela.streaming.feed_stream import FeedIngest, read_feed_stream, run_feed_stream
 
     work_dir = _work_dir(spark, "stream-feed", work_dir)
     ingest = FeedIngest(spark, f"{work_dir}/lake")
     source = read_feed_stream(spark, feed_path or tables.table_path(root, "order_feed"), max_files_per_trigger)
     run_feed_stream(ingest, source, f"{work_dir}/checkpoint", trigger)
+    if finish and not trigger:
+        ingest.finish()
     return ingest.landed()
 
 

@@ -117,3 +117,28 @@ def test_feed_to_district_totals(spark, sf001, workdir):
     union = t.table("landed_orders").unionByName(events)
     expected = reports.units_by_district(silver_ops.silver_orders(union, t.district_index()))
     assert rows(got) == rows(expected)
+
+
+def test_finish_settles_gaps_and_open_fragments(spark, sf001, workdir):
+    from parcela.streaming.feed_stream import FeedIngest
+
+    feed_dir = os.path.join(workdir, "feed")
+    fd = spark.read.schema(schemas.ORDER_FEED).parquet(f"{sf001}/order_feed.parquet")
+    # Seq 5 never arrives: a permanent gap the batch ingest simply ignores.
+    _single_file(fd.where(F.col("seq") < 5), feed_dir, "part0.parquet")
+    _single_file(fd.where(F.col("seq") > 5), feed_dir, "part1.parquet")
+    gapped = fd.where(F.col("seq") != 5)
+    gapped_dir = os.path.join(workdir, "gapped")
+    _single_file(gapped, gapped_dir, "gapped.parquet")
+    work = os.path.join(workdir, "stream")
+    got = stream_jobs.stream_ingest_order_feed(
+        spark, sf001, work_dir=work, feed_path=feed_dir, max_files_per_trigger=1, finish=True
+    )
+    expected_root = os.path.join(workdir, "tables")
+    os.makedirs(expected_root)
+    os.rename(os.path.join(gapped_dir, "gapped.parquet"), os.path.join(expected_root, "order_feed.parquet"))
+    expected = feed_jobs.ingest_order_feed(spark, expected_root, os.path.join(workdir, "lake"))
+    assert rows(got) == rows(expected)
+    stream_rejects = FeedIngest(spark, f"{work}/lake").quarantine()
+    batch_rejects = feed_jobs.quarantine_bad_events(spark, expected_root, os.path.join(workdir, "lake2"))
+    assert rows(stream_rejects) == rows(batch_rejects)
