@@ -124,13 +124,15 @@ def stream_ingest_order_feed(
     trigger: str | None = None,
     feed_path: str | None = None,
     max_files_per_trigger: int | None = None,
-    finish: bool = False,
+    finish: bool = True,
 ) -> DataFrame:
     """Land feed events continuously; returns every event landed so far.
 
-    With ``finish`` (and no trigger) the input is declared complete once the
-    available files are processed: chunks held behind gaps are cut and the
-    connections' open fragments are quarantined, as the batch ingest does.
+    Run once (no trigger) with ``finish``, the available input is then
+    settled: chunks held behind gaps are cut and the connections' open
+    fragments are quarantined, as the batch ingest does.  A later run that
+    brings more chunks supersedes that settlement, so finishing after every
+    run-once pass is safe.
     """
     from parcela.streaming.feed_stream import FeedIngest, read_feed_stream, run_feed_stream
 
