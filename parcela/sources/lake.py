@@ -101,6 +101,41 @@ def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
     df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(f"{batch_dir}/attempt=a{uuid.uuid4().hex}")
 
 
+def committed_batches(spark: SparkSession, base: str) -> list[int]:
+    """Batch ids under ``base`` with a committed attempt, ascending."""
+    ids = []
+    for name in _committed_dirs(spark, base, "batch_id="):
+        ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def _committed_dirs(spark: SparkSession, base: str, prefix: str) -> list[str]:
+    fs, hpath = _fs(spark, base)
+    if not fs.exists(hpath):
+        return []
+    return [
+        status.getPath().getName()
+        for status in fs.listStatus(hpath)
+        if status.isDirectory()
+        and status.getPath().getName().startswith(prefix)
+        and _committed_children(spark, f"{base.rstrip('/')}/{status.getPath().getName()}", "attempt=")
+    ]
+
+
+def read_batch(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:
+    """The rows of one committed micro-batch (None when it wrote no rows)."""
+    batch_dir = f"{base.rstrip('/')}/batch_id={batch_id}"
+    attempts = _committed_children(spark, batch_dir, "attempt=")
+    if not attempts:
+        return None
+    try:
+        return spark.read.parquet(f"{batch_dir}/{attempts[0]}")
+    except Exception as exc:
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def read_batches(spark: SparkSession, base: str) -> DataFrame | None:
     """All micro-batch rows under ``base``, one committed attempt per batch.
 

@@ -63,15 +63,16 @@ class FeedIngest:
         lake.write_batch(df, self._path(name), batch_id)
 
     def _snapshot(self, name: str, before: int) -> DataFrame | None:
-        """The full snapshot written by the latest batch before ``before``."""
-        df = lake.read_batches(self.spark, self._path(name))
-        if df is None:
-            return None
-        df = df.where(F.col("batch_id") < before)
-        last = df.agg(F.max("batch_id")).first()[0]
-        if last is None:
+        """The full snapshot written by the latest batch before ``before``.
+
+        The latest committed batch is found from the folder listing, so an
+        empty snapshot (nothing pending, say) is not mistaken for a missing
+        one.  None when that snapshot is empty or no batch wrote one.
+        """
+        ids = [b for b in lake.committed_batches(self.spark, self._path(name)) if b < before]
+        if not ids:
             return None
-        return df.where(F.col("batch_id") == last).drop("batch_id")
+        return lake.read_batch(self.spark, self._path(name), ids[-1])
 
     def landed(self) -> DataFrame:
         df = lake.read_batches(self.spark, self._path("landed"))
@@ -118,10 +119,10 @@ class FeedIngest:
         result is written as a new version of ``final/``, tagged with the
         last micro-batch it follows; a later micro-batch makes it obsolete.
         """
-        progress_all = lake.read_batches(self.spark, self._path("progress"))
-        if progress_all is None:
+        done = lake.committed_batches(self.spark, self._path("progress"))
+        if not done:
             return
-        last = progress_all.agg(F.max("batch_id")).first()[0]
+        last = done[-1]
         after = last + 1
         starts = self._snapshot("progress", after)
         pending = self._snapshot("pending", after)
@@ -140,11 +141,10 @@ class FeedIngest:
     def _final(self, name: str) -> DataFrame | None:
         """The settled rows of ``finish`` if no micro-batch came after it."""
         df = lake.read_latest(self.spark, self._path(f"final/{name}"))
-        progress = lake.read_batches(self.spark, self._path("progress"))
-        if df is None or progress is None:
+        done = lake.committed_batches(self.spark, self._path("progress"))
+        if df is None or not done:
             return None
-        last = progress.agg(F.max("batch_id")).first()[0]
-        return df.where(F.col("after_batch") == last).drop("after_batch")
+        return df.where(F.col("after_batch") == done[-1]).drop("after_batch")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         new = batch.select("connection_id", "seq", "received_at", "chunk").dropDuplicates(["connection_id", "seq"])
