@@ -14,6 +14,8 @@ GeoJSON is parsed with Spark's own JSON functions.
 
 from __future__ import annotations
 
+import functools
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +65,7 @@ def geoparquet_metadata(path: str) -> dict:
         return {}
 
 
+@functools.lru_cache(maxsize=64)
 def district_geometry_column(path: str, default: str = "geometry") -> str:
     """Geometry column named by a GeoParquet footer; rejects a non lon/lat CRS.
 
