@@ -54,6 +54,7 @@ def exclusive_scan(
     step: Callable[[Column, Column], Column] | None = None,
     seed: Column | DataFrame | None = None,
     value_col: str | None = None,
+    seed_default: Column | None = None,
 ) -> DataFrame:
     """Fold ``value`` over all earlier rows of each partition.
 
@@ -69,7 +70,7 @@ def exclusive_scan(
     the combined values (``step(step(s, a), b) == step(s, combine(a, b))``).
     Only that small state travels down the tree.  ``seed`` is a Column or a
     DataFrame of (``partition_col``, ``seed``); partitions missing from it
-    start at ``identity``'s state, so give a Column default as well.
+    start at ``seed_default`` (``identity`` when not given).
 
     ``value`` and the payload are computed after rows meet their level-0
     group, spread over ``spark.sql.shuffle.partitions`` tasks, and level 0
@@ -115,7 +116,8 @@ def exclusive_scan(
         state = top.withColumn("_pre", identity)
     elif isinstance(seed, DataFrame):
         seeds = seed.select(F.col(partition_col).alias("_p"), F.col("seed").alias("_seed"))
-        state = top.join(seeds, "_p", "left").withColumn("_pre", F.col("_seed")).drop("_seed")
+        default = seed_default if seed_default is not None else identity
+        state = top.join(seeds, "_p", "left").withColumn("_pre", F.coalesce(F.col("_seed"), default)).drop("_seed")
     else:
         state = top.withColumn("_pre", seed)
     for level in range(levels - 1, -1, -1):

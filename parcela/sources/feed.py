@@ -100,6 +100,7 @@ def chunk_start_states(
         step=step,
         seed=seed if seed is not None else F.lit(feed_lexer.OUT),
         value_col="_t",
+        seed_default=F.lit(feed_lexer.OUT),
     )
     too_deep = F.raise_error(F.lit(f"feed object nesting deeper than {max_depth} levels"))
     start = F.coalesce(F.col("_pre"), F.lit(feed_lexer.OUT))
@@ -156,6 +157,7 @@ def feed_pieces(chunks_with_state: DataFrame, max_seq: int | None = None, initia
         out_col="_pre",
         max_key=max_seq,
         seed=seed,
+        seed_default=empty,
     )
     pre = F.coalesce(F.col("_pre"), empty)
     open_seq = F.coalesce(pre["last"]["seq"], F.lit(-1).cast("bigint"))

@@ -142,3 +142,24 @@ def test_finish_settles_gaps_and_open_fragments(spark, sf001, workdir):
     stream_rejects = FeedIngest(spark, f"{work}/lake").quarantine()
     batch_rejects = feed_jobs.quarantine_bad_events(spark, expected_root, os.path.join(workdir, "lake2"))
     assert rows(stream_rejects) == rows(batch_rejects)
+
+
+def test_connection_first_seen_in_a_later_batch(spark, workdir):
+    from test_feed_split import CHUNKS, feed_df
+
+    folder = os.path.join(workdir, "feed")
+    # Connection 1 starts in the first file; connection 2 (several chunks)
+    # appears only in the second one.
+    # Connection 3 splits an object across its two chunks.
+    chunks = CHUNKS + [(3, 0, '{"order_id": "x", "quantity_pro'), (3, 1, 'ducts": 4}')]
+    first = [c for c in chunks if c[0] == 1 and c[1] <= 1]
+    second = [c for c in chunks if c not in first]
+    _single_file(feed_df(spark, first), folder, "part0.parquet")
+    _single_file(feed_df(spark, second), folder, "part1.parquet")
+    tables = os.path.join(workdir, "tables")
+    _single_file(feed_df(spark, chunks), tables, "order_feed.parquet")
+    got = stream_jobs.stream_ingest_order_feed(
+        spark, tables, work_dir=os.path.join(workdir, "stream"), feed_path=folder, max_files_per_trigger=1
+    )
+    expected = feed_jobs.ingest_order_feed(spark, tables, os.path.join(workdir, "lake"))
+    assert rows(got) == rows(expected)
