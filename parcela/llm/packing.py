@@ -49,9 +49,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, longest:
         encode = encoder(tokenizer_path).encode
         for batch in slices(batches):
             ids, parts, starts, raw = [], [], [], []
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for doc_id, tokens in zip(batch.column(0).to_pylist(), encode(texts)):
-                tokens += end
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                tokens = encode(text or "") + end
                 for part, at in enumerate(range(0, len(tokens), 4 * longest)):
                     ids.append(doc_id)
                     parts.append(part)

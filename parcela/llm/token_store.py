@@ -166,8 +166,8 @@ def write_store(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
         keys, lengths = [], []
         with system.open_output_stream(f"{root}/{name}") as out:
             for batch in slices(batches):
-                for ids in text_encoder.encode([text or "" for text in batch.column(1).to_pylist()]):
-                    ids = np.frombuffer(ids + end, "<u4")
+                for text in batch.column(1).to_pylist():
+                    ids = np.frombuffer(text_encoder.encode(text or "") + end, "<u4")
                     lengths.append(len(ids))
                     out.write(ids.astype(f"<u{width}").tobytes())
                 keys += batch.column(0).to_pylist()
