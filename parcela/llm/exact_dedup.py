@@ -47,7 +47,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     distinct = texts.select(F.explode("chunks").alias("chunk")).select(F.xxhash64("chunk").alias("id"), "chunk").distinct()
     shared = settle(distinct.groupBy("id").count().where("count > 1").select("id"), "shared-identifiers")
-    unsure = recipes.select("recipe").distinct().select("recipe", F.explode("recipe").alias("id")).join(shared, "id", "left_semi").select("recipe").distinct()
+    listed = recipes.select("recipe").distinct().select("recipe", F.explode("recipe").alias("id"))
+    unsure = settle(listed.join(shared, "id", "left_semi").select("recipe").distinct(), "unsure-recipes")
     marked = recipes.join(unsure.withColumn("unsure", F.lit(True)), "recipe", "left").withColumn("exact", F.when(F.col("unsure"), F.col("text_sha256")).otherwise(""))
     groups = marked.groupBy(*_SAME).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return marked.join(groups, list(_SAME)).select(
