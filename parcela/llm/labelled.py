@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcela.llm.common import settle
@@ -18,8 +18,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     marks = labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     marks = settle(marks, "labels")
     sizes = {row["label"]: row["count"] for row in marks.groupBy("label").count().collect()}
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = settle(marks.withColumn("place", place).where(F.col("place") <= per_class).drop("place"), "sampled-labels")
+    taken = [marks.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
+    chosen = settle(taken[0].union(taken[1]), "sampled-labels")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     weights = {k: max(1.0, n / per_class) for k, n in sizes.items()}
     return settle(texts.join(chosen, "doc_id"), "labelled-sample"), weights

@@ -23,7 +23,8 @@ LONGEST_KEPT = 48
 # them: both families cut these between the letters and the mark.
 _PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
-_SPACED = re.compile(r"[ \n]?[^ \n]+")
+# Marks where to cut a text; a text that holds it is encoded whole.
+_CUT = "\0"
 
 
 class _Forms(dict):
@@ -83,11 +84,11 @@ class TextEncoder(dict):
             self.clear()
         words = text.split()
         # Only single spaces and line ends between words keep them independent.
-        if " ".join(words) != text.replace("\n", " "):
+        if " ".join(words) != text.replace("\n", " ") or _CUT in text:
             return self._whole(text)
         if not self._drops_spaces:
             # A word takes the space or line end before it.
-            words = _SPACED.findall(text)
+            words = text.replace(" ", _CUT + " ").replace("\n", _CUT + "\n").split(_CUT)
         return b"".join(map(self.__getitem__, words))
 
 
