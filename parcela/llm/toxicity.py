@@ -5,6 +5,10 @@ each sentence a probability from the words in it, a document's probability is
 their noisy-or (at least one sentence is toxic), and the weights are fitted
 so that the documents' probabilities meet their labels.  The same sentence
 probabilities then locate the offending sentences.
+
+Sentences without any word that speaks for toxic documents have probability
+zero, however many there are.  Toxic labels that no sentence explains are met
+by a leak, the same small chance for every document.
 """
 
 from __future__ import annotations
@@ -45,29 +49,31 @@ def word_features(word: str) -> list[str]:
 
 @dataclass
 class ToxicityModel:
-    """Sentence log-odds: ``bias`` plus the weights of the sentence's distinct features."""
+    """Sentence log-odds: ``bias`` plus the weights of the sentence's distinct features; ``leak`` is every document's."""
 
     weights: dict[str, float]
     bias: float
+    leak: float
 
     def __post_init__(self):
         self._openings = {feature.rstrip("*")[: STEMS[0]] for feature in self.weights}
 
-    def odds(self, sentence: str) -> float:
+    def odds(self, sentence: str) -> float | None:
+        """Log-odds of a sentence, or None if it has no known feature."""
         words = {word for word in _WORD.findall(sentence.lower()) if word[: STEMS[0]] in self._openings}
-        features = {feature for word in words for feature in word_features(word)}
-        return self.bias + sum(self.weights.get(feature, 0.0) for feature in sorted(features))
+        features = {feature for word in words for feature in word_features(word)} & self.weights.keys()
+        return self.bias + sum(self.weights[feature] for feature in sorted(features)) if features else None
 
     def score(self, text: str, threshold: float = 0.5) -> tuple[float, list[dict]]:
         """The document's probability, and the sentences whose own reaches ``threshold``."""
         openings = self._openings
+        silence, offending = np.logaddexp(0.0, self.leak), []
         if not any(word[: STEMS[0]] in openings for word in _WORD.findall(text.lower())):
-            # No sentence has a known feature: all have the bias alone.
-            silence = len(_SENTENCE.findall(text)) * np.logaddexp(0.0, self.bias)
-            return float(-np.expm1(-silence)), []
-        silence, offending = 0.0, []
+            return float(-np.expm1(-silence)), offending
         for match in _SENTENCE.finditer(text):
             odds = self.odds(match[0])
+            if odds is None:
+                continue
             silence += np.logaddexp(0.0, odds)
             chance = float(1 / (1 + np.exp(-odds)))
             if chance >= threshold:
@@ -95,7 +101,7 @@ def _vocabulary(sample: DataFrame, sizes: dict[int, int]) -> list[str]:
 
 
 def _bags(sample: DataFrame, vocabulary: list[str]) -> pd.DataFrame:
-    """Each sampled document's label, its sentences with known features, and the number of others."""
+    """Each sampled document's label and its sentences with known features."""
     index = {feature: k for k, feature in enumerate(vocabulary)}
 
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -103,14 +109,14 @@ def _bags(sample: DataFrame, vocabulary: list[str]) -> pd.DataFrame:
             rows = []
             for text, label in zip(frame["text"], frame["label"]):
                 known = [sorted(index[f] for f in _features_of(match) if f in index) for match in _SENTENCE.findall(text)]
-                rows.append((label, known.count([]), [features for features in known if features]))
-            yield pd.DataFrame(rows, columns=["label", "plain", "sentences"])
+                rows.append((label, [features for features in known if features]))
+            yield pd.DataFrame(rows, columns=["label", "sentences"])
 
-    return sample.mapInPandas(split, "label int, plain int, sentences array<array<int>>").toPandas()
+    return sample.mapInPandas(split, "label int, sentences array<array<int>>").toPandas()
 
 
-def fit_noisy_or(bags: pd.DataFrame, importance: np.ndarray, size: int, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Fit feature weights and bias to the documents' labels by Adam.
+def fit_noisy_or(bags: pd.DataFrame, importance: np.ndarray, size: int, steps: int = 400) -> tuple[np.ndarray, float, float]:
+    """Fit feature weights, bias and leak to the documents' labels by Adam.
 
     Clean documents lose ``silence``, the sum of their sentences' softplus;
     toxic ones lose ``-log(1 - exp(-silence))``.
@@ -118,22 +124,22 @@ def fit_noisy_or(bags: pd.DataFrame, importance: np.ndarray, size: int, steps: i
     labels = bags["label"].to_numpy()
     known = [np.asarray(features, "i8") for sentences in bags["sentences"] for features in sentences]
     of = np.concatenate([np.repeat(np.arange(len(bags)), [len(s) for s in bags["sentences"]]), np.arange(len(bags))])
-    copies = np.concatenate([np.ones(len(known)), bags["plain"].to_numpy()])
     row = np.repeat(np.arange(len(known)), [len(features) for features in known])
     column = np.concatenate(known) if known else np.empty(0, "i8")
-    theta, share = np.zeros(size + 1), importance / importance.sum()
-    theta[size] = -4.0
+    theta, share = np.zeros(size + 2), importance / importance.sum()
+    # After the weights come the bias and the leak, which acts as one more sentence of each document.
+    theta[size:] = -4.0
     first, second = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        odds = np.clip(np.bincount(row, theta[column], len(of)) + theta[size], -30, 30)
-        silence = np.bincount(of, copies * np.logaddexp(0.0, odds), len(labels))
+        odds = np.clip(np.append(np.bincount(row, theta[column], len(known)) + theta[size], np.full(len(bags), theta[size + 1])), -30, 30)
+        silence = np.bincount(of, np.logaddexp(0.0, odds), len(labels))
         pull = share * np.where(labels == 1, -1 / np.expm1(np.clip(silence, 1e-9, 500)), 1.0)
-        slope = pull[of] * copies / (1 + np.exp(-odds))
-        gradient = np.append(np.bincount(column, slope[row], size) + RIDGE * theta[:size], slope.sum())
+        slope = pull[of] / (1 + np.exp(-odds))
+        gradient = np.concatenate([np.bincount(column, slope[row], size) + RIDGE * theta[:size], [slope[: len(known)].sum(), slope[len(known) :].sum()]])
         first = 0.9 * first + 0.1 * gradient
         second = 0.999 * second + 0.001 * gradient**2
         theta -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    return theta[:size], float(theta[size])
+    return theta[:size], float(theta[size]), float(theta[size + 1])
 
 
 def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
@@ -145,18 +151,18 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     sample, stands_for = labelled_sample(docs, labels, "toxic", per_class)
     sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     if len(sizes) < 2:
-        return ToxicityModel({}, -20.0)
+        return ToxicityModel({}, -20.0, -20.0)
     vocabulary = _vocabulary(sample, sizes)
     bags = _bags(sample, vocabulary)
-    weights, bias = fit_noisy_or(bags, bags["label"].map(stands_for).to_numpy(), len(vocabulary))
-    return ToxicityModel({feature: float(weight) for feature, weight in zip(vocabulary, weights)}, bias)
+    weights, bias, leak = fit_noisy_or(bags, bags["label"].map(stands_for).to_numpy(), len(vocabulary))
+    return ToxicityModel({feature: float(weight) for feature, weight in zip(vocabulary, weights)}, bias, leak)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id, score, predicted (1 from 0.5) and the offending sentences of each row.
 
     ``sentences`` lists start, end (in characters), score and text.  Null and
-    empty texts have no sentence and score 0.  Repeated rows score alike.
+    empty texts have no sentence and score the leak.  Repeated rows score alike.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
