@@ -7,6 +7,7 @@ accepts exactly JSON plus the NaN and Infinity number tokens the feed uses.
 from __future__ import annotations
 
 import json
+import re
 import math
 
 import numpy as np
@@ -76,12 +77,7 @@ def parse_event_text(text: str):
 
 def _utf8_safe(v):
     """Lone surrogates from \\u escapes cannot travel as UTF-8; keep them as U+FFFD."""
-    if isinstance(v, str):
-        try:
-            v.encode("utf-8")
-        except UnicodeEncodeError:
-            return v.encode("utf-8", "replace").decode("utf-8")
-    return v
+    return re.sub("[\ud800-\udfff]", "\ufffd", v) if isinstance(v, str) else v
 
 
 

@@ -89,13 +89,15 @@ def choose_cell_size(zones_e: DataFrame, cells_per_zone: int = DEFAULT_CELLS_PER
         typical = largest if largest and largest > 0 else 1.0
     size = typical / cells_per_zone
     while True:
-        entries = zones_e.agg(
+        found = zones_e.agg(
+            F.count("*").alias("zones"),
             F.sum(
                 (_cell_of(F.col("max_x"), size) - _cell_of(F.col("min_x"), size) + 1)
                 * (_cell_of(F.col("max_y"), size) - _cell_of(F.col("min_y"), size) + 1)
-            ).alias("n")
-        ).first()["n"] or 0
-        if entries <= MAX_INDEX_ENTRIES:
+            ).alias("n"),
+        ).first()
+        # A zone fills one cell at least, and four once cells are as large as it.
+        if (found["n"] or 0) <= max(MAX_INDEX_ENTRIES, 4 * found["zones"]):
             return size
         size *= 2.0
 

@@ -22,19 +22,21 @@ from parcela.session import scratch_path
 from parcela.sources import lake, tables, zones
 
 
-# Cell indexes already built in this session, by layer path.  A layer is
-# small and fixed, so its index is built once and kept (persisted) for every
-# later job of the session instead of being re-derived per query.
-_INDEX_CACHE: dict[tuple[str, str], CellIndex] = {}
+# Cell indexes already built in this session, by layer path, each with the
+# version of the layer that it was built from.  Every later job of the session
+# uses the kept (persisted) index until the layer's files change.
+_INDEX_CACHE: dict[tuple[str, str], tuple[tuple, CellIndex]] = {}
 
 
 def _cached_index(spark: SparkSession, path: str, load) -> CellIndex:
     key = (spark.sparkContext.applicationId, path)
-    index = _INDEX_CACHE.get(key)
-    if index is None:
-        index = build_cell_index(load(), persist=True)
-        _INDEX_CACHE[key] = index
-    return index
+    version = lake.path_version(spark, path)
+    known = _INDEX_CACHE.get(key)
+    if known is None or known[0] != version:
+        if known is not None:
+            known[1].cells.unpersist()
+        known = _INDEX_CACHE[key] = (version, build_cell_index(load(), persist=True))
+    return known[1]
 
 
 class OrderTables:

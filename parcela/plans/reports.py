@@ -32,11 +32,8 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- gold reports
 
 
-def order_commissions(silver: DataFrame, employees: DataFrame) -> DataFrame:
-    """Commission per silver order: units x the employee's rate, largest first.
-
-    Inner join on employee_id, so NULL and unknown employees drop out.
-    """
+def _commissions(silver: DataFrame, employees: DataFrame) -> DataFrame:
+    """Commission per silver order, in no order; NULL and unknown employees drop out."""
     emp = distinct_rows(employees.select("employee_id", "comission"))
     return (
         silver.select("employee_id", "quantity_products")
@@ -45,10 +42,17 @@ def order_commissions(silver: DataFrame, employees: DataFrame) -> DataFrame:
             "employee_id",
             (F.col("quantity_products").cast("double") * F.col("comission")).alias("final_commission"),
         )
-        .orderBy(F.col("final_commission").desc_nulls_last())
     )
 
 
+def order_commissions(silver: DataFrame, employees: DataFrame) -> DataFrame:
+    """Commission per silver order: units x the employee's rate, largest first.
+
+    Inner join on employee_id, so NULL and unknown employees drop out.
+    """
+    return _commissions(silver, employees).orderBy(F.col("final_commission").desc_nulls_last())
+
+
 def units_by_customer(silver: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
     """Units per customer in the year window, largest first (NULL id is a group)."""
     return (
@@ -170,7 +174,7 @@ def units_by_district_named(silver: DataFrame, names: DataFrame, years=DEFAULT_Y
 def commission_by_employee(silver: DataFrame, employees: DataFrame) -> DataFrame:
     """Orders and total commission per employee over all years."""
     return (
-        order_commissions(silver, employees)
+        _commissions(silver, employees)
         .groupBy("employee_id")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("final_commission").alias("total_commission"))
         .orderBy(F.col("total_commission").desc_nulls_last())

@@ -21,8 +21,6 @@ MAX_POINT_TRIES = 1000
 FIRST_ROUND_TRIES = 16
 _MASK_53 = (1 << 53) - 1
 _MASK_48 = (1 << 48) - 1
-# Odd multiplier: multiplication by it modulo 2^48 is a bijection, so ids stay unique.
-_ID_MULTIPLIER = 0x5DEECE66D
 
 
 def _h(seed: int, tag: str, *cols: Column) -> Column:
@@ -128,7 +126,8 @@ def _uuid4(seed: int, sid: Column) -> Column:
     time_mid = hex_of(F.shiftrightunsigned(h1, 16).bitwiseAND(F.lit(0xFFFF)), 4)
     version = F.concat(F.lit("4"), hex_of(h1.bitwiseAND(F.lit(0xFFF)), 3))
     variant = hex_of(F.lit(0x8000).bitwiseOR(h2.bitwiseAND(F.lit(0x3FFF))), 4)
-    node = hex_of((sid * F.lit(_ID_MULTIPLIER) + F.shiftrightunsigned(h2, 16)).bitwiseAND(F.lit(_MASK_48)), 12)
+    # The last part is the sample_id under a mask of the seed: no two are equal, and none overflows.
+    node = hex_of(sid.bitwiseXOR(_h(seed, "uuid-node")).bitwiseAND(F.lit(_MASK_48)), 12)
     return F.concat_ws("-", time_low, time_mid, version, variant, node)
 
 

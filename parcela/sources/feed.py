@@ -32,7 +32,7 @@ from parcela import schemas
 from parcela.functions import feed_lexer, wire
 from parcela.operators.scan import exclusive_scan, max_order_key
 
-# Deepest object nesting the splitter tracks; deeper nesting fails the job.
+# Object nesting that the splitter's tables cover at first; they grow with the feed.
 DEFAULT_MAX_DEPTH = 8
 
 _PIECE = T.StructType(
@@ -78,16 +78,29 @@ def chunk_start_states(
     Repeated (connection_id, seq) rows are copies and count once.
     ``initial`` optionally gives a per-connection state before its first
     chunk (``connection_id``, ``state``); otherwise connections start
-    between objects.  Nesting deeper than ``max_depth`` raises.
+    between objects.  Where objects nest deeper than ``max_depth``, the scan
+    runs again with tables for twice the depth.
     """
+    while True:
+        scanned = _scan_states(feed, max_depth, initial, max_seq)
+        start = F.coalesce(F.col("_pre"), F.lit(feed_lexer.OUT))
+        # Beyond the table's depth a state is negative, or has no entry.
+        reached = F.when(start >= 0, F.coalesce(F.get(F.col("_t"), start), F.lit(-1))).otherwise(-1)
+        if not scanned.where(reached < 0).take(1):
+            return scanned.withColumns({"start_state": start.cast("int"), "end_state": reached.cast("int")}).drop("_pre", "_t")
+        max_depth *= 2
+
+
+def _scan_states(feed: DataFrame, max_depth: int, initial: DataFrame | None, max_seq: int | None) -> DataFrame:
+    """Chunks with ``_pre``, the state before them, and ``_t``, their transition table."""
     k = feed_lexer.n_states(max_depth)
     identity = F.sequence(F.lit(0), F.lit(k - 1))
     seed = None if initial is None else initial.select("connection_id", F.col("state").alias("seed"))
 
     def step(state: Column, table: Column) -> Column:
-        return F.when(state < 0, F.lit(-1)).otherwise(F.get(table, state))
+        return F.when(state < 0, F.lit(-1)).otherwise(F.coalesce(F.get(table, state), F.lit(-1)))
 
-    scanned = exclusive_scan(
+    return exclusive_scan(
         feed,
         "connection_id",
         "seq",
@@ -102,12 +115,6 @@ def chunk_start_states(
         value_col="_t",
         seed_default=F.lit(feed_lexer.OUT),
     )
-    too_deep = F.raise_error(F.lit(f"feed object nesting deeper than {max_depth} levels"))
-    start = F.coalesce(F.col("_pre"), F.lit(feed_lexer.OUT))
-    out = scanned.withColumn("start_state", F.when(start >= 0, start).otherwise(too_deep).cast("int"))
-    end = F.get(F.col("_t"), F.col("start_state"))
-    out = out.withColumn("end_state", F.when(end >= 0, end).otherwise(too_deep).cast("int"))
-    return out.drop("_pre", "_t")
 
 
 def feed_pieces(chunks_with_state: DataFrame, max_seq: int | None = None, initial: DataFrame | None = None) -> DataFrame:

@@ -41,6 +41,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def path_version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Modification time and length of a file or folder: they change when it is replaced."""
+    fs, hpath = _fs(spark, path)
+    return fs.getFileStatus(hpath).getModificationTime(), fs.getContentSummary(hpath).getLength()
+
+
 def _committed_children(spark: SparkSession, base: str, prefix: str) -> list[str]:
     """Names of sub-folders of ``base`` starting with ``prefix`` whose write committed."""
     fs, hpath = _fs(spark, base)
@@ -141,16 +147,17 @@ def read_batches(spark: SparkSession, base: str) -> DataFrame | None:
 
     Adds ``batch_id``.  Returns None when no batch was written yet.
     """
-    if not path_exists(spark, base):
+    # An attempt without _SUCCESS may hold part of its rows: a retry has them all.
+    folders = [f"{base.rstrip('/')}/batch_id={batch}" for batch in committed_batches(spark, base)]
+    paths = [f"{folder}/{_committed_children(spark, folder, 'attempt=')[0]}" for folder in folders]
+    if not paths:
         return None
     try:
-        df = spark.read.option("basePath", base).parquet(base)
+        return spark.read.option("basePath", base).parquet(*paths).drop("attempt")
     except Exception as exc:
-        if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
-    first = df.groupBy("batch_id").agg(F.min("attempt").alias("_first"))
-    return df.join(first, "batch_id").where(F.col("attempt") == F.col("_first")).drop("attempt", "_first")
 
 
 def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -175,13 +182,6 @@ def publish_table(spark: SparkSession, name: str, path: str, schema=None) -> Dat
     return spark.table(name)
 
 
-def query_views(spark: SparkSession, views: dict[str, DataFrame], sql: str) -> DataFrame:
-    """Name DataFrames as temporary views and run SQL over them."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
-
-
 def load_dimension(spark: SparkSession, source: DataFrame, lake: str, layer: str, table: str) -> DataFrame:
     """Copy a dimension snapshot into the lake as the layer's new version.
 
