@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
+INT64_MIN, INT64_MAX = -(2**63), 2**63 - 1
 EVENT_FIELDS = ("latitude", "longitude", "date", "customer_id", "employee_id", "quantity_products", "order_id")
 
 
@@ -35,14 +36,29 @@ def _to_float32(v) -> float:
         return float(np.float32(f))
 
 
-def parse_event_text(text: str):
+def _unquoted(v):
+    """The number that a string spells in full, else the value itself."""
+    if not isinstance(v, str) or v != v.strip():
+        return v
+    try:
+        number = json.loads(v)
+    except (ValueError, RecursionError):
+        return v
+    return number if _is_number(number) else v
+
+
+def parse_event_text(text: str, wide: bool = False):
     """Type one object by field name; None when it is not a valid event.
 
     latitude/longitude: any JSON number, NaN or Infinity, rounded to float.
     customer_id, employee_id, quantity_products: JSON integers in the signed
     32-bit range.  date, order_id: strings.  Missing keys and null give
     None; other keys are ignored.
+
+    With ``wide``, customer and employee ids may take 64 bits, and numbers
+    may come as strings that hold nothing else.
     """
+    number = _unquoted if wide else lambda v: v
     try:
         obj = json.loads(text)
     except (ValueError, RecursionError):
@@ -51,7 +67,7 @@ def parse_event_text(text: str):
         return None
     out = {}
     for key in ("latitude", "longitude"):
-        v = obj.get(key)
+        v = number(obj.get(key))
         if v is None:
             out[key] = None
         elif _is_number(v):
@@ -59,10 +75,11 @@ def parse_event_text(text: str):
         else:
             return None
     for key in ("customer_id", "employee_id", "quantity_products"):
-        v = obj.get(key)
+        v = number(obj.get(key))
+        low, high = (INT64_MIN, INT64_MAX) if wide and key != "quantity_products" else (INT32_MIN, INT32_MAX)
         if v is None:
             out[key] = None
-        elif _is_int(v) and INT32_MIN <= v <= INT32_MAX:
+        elif _is_int(v) and low <= v <= high:
             out[key] = v
         else:
             return None
@@ -96,7 +113,7 @@ def _float_text(v):
     return repr(v)
 
 
-def parse_event_frame(texts: pd.Series) -> pd.DataFrame:
+def parse_event_frame(texts: pd.Series, wide: bool = False) -> pd.DataFrame:
     """Type a batch of object texts: ``valid`` plus the seven fields.
 
     Coordinates come back as exact text (see ``_float_text``); integers and
@@ -104,7 +121,7 @@ def parse_event_frame(texts: pd.Series) -> pd.DataFrame:
     """
     rows = []
     for text in texts:
-        ev = parse_event_text(text) if text is not None else None
+        ev = parse_event_text(text, wide) if text is not None else None
         if ev is None:
             rows.append((False,) + (None,) * len(EVENT_FIELDS))
         else:

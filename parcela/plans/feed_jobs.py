@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,64 +24,63 @@ from parcela.sources import feed, lake, tables
 INGESTED_COLUMNS = ["connection_id", "position", *schemas.EVENT_FIELDS, "landed_at"]
 
 
-def _segments(spark: SparkSession, root: str) -> DataFrame:
-    return feed.split_feed_segments(tables.order_feed(spark, root))
+class TypedFeed:
+    """One folder's feed, cut into segments and typed; each step runs once."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        checkpoint_root(spark)
+        self.spark = spark
+        self.path = tables.table_path(root, "order_feed")
+        self.table = tables.order_feed(spark, root)
 
-def split_feed_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Complete top-level JSON objects of every connection, in order."""
-    return feed.objects_of(_segments(spark, root))
+    @cached_property
+    def segments(self) -> DataFrame:
+        return feed.split_feed_segments(self.table).checkpoint()
 
+    @cached_property
+    def parsed(self) -> DataFrame:
+        return feed.parse_order_events(feed.objects_of(self.segments)).checkpoint()
 
-def parse_order_events(spark: SparkSession, root: str) -> DataFrame:
-    """Every feed object typed against the event schema, with a validity flag."""
-    parsed = feed.parse_order_events(feed.objects_of(_segments(spark, root)))
-    return parsed.select("connection_id", "position", "valid", *schemas.EVENT_FIELDS)
+    def events(self) -> DataFrame:
+        return feed.landed_events(self.parsed).select(*INGESTED_COLUMNS)
 
+    def rejects(self) -> DataFrame:
+        return feed.quarantine_fragments(self.segments, self.parsed)
 
-def ingest_segments(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid events and rejected fragments of already-cut feed segments."""
-    parsed = feed.parse_order_events(feed.objects_of(segments))
-    return feed.landed_events(parsed), feed.quarantine_fragments(segments, parsed)
+    def recovered(self) -> DataFrame:
+        """Events among the rejected objects when ids may be wide and numbers come as text."""
+        rejected = self.parsed.where(~F.col("valid")).select("connection_id", "position", "object", "received_at")
+        return feed.landed_events(feed.parse_order_events(rejected, wide=True))
 
+    def layer(self, lake_root: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The lake layer ``name``, written anew only if the feed changed.
 
-def land_events(spark: SparkSession, events: DataFrame, rejects: DataFrame, lake_root: str) -> None:
-    """Append new events to ``landed/`` and rejects to ``quarantine/``.
+        A chunk that arrives late may join texts that were cut before and
+        move every later object of its connection, so a grown feed replaces
+        the layer instead of adding to it.
+        """
+        return lake.refresh_layer(self.spark, lake.layer_path(lake_root, name), self.path, build)
 
-    Events are keyed by (connection_id, position): an event already landed
-    is not appended again, so re-running an ingest adds nothing.
-    """
-    landed_path = lake.layer_path(lake_root, "landed")
-    fresh = events.select(*INGESTED_COLUMNS)
-    if lake.path_exists(spark, landed_path):
-        existing = lake.read_layer(spark, landed_path).select("connection_id", "position")
-        fresh = fresh.join(existing, ["connection_id", "position"], "left_anti")
-    lake.append_parquet(fresh, landed_path)
-    quarantine(spark, rejects, lake_root)
+
+def split_feed_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Complete top-level JSON objects of every connection, in order."""
+    return feed.objects_of(feed.split_feed_segments(tables.order_feed(spark, root)))
 
 
-def quarantine(spark: SparkSession, rejects: DataFrame, lake_root: str) -> None:
-    """Append rejects not yet in ``quarantine/`` (next to the landed layer)."""
-    quarantine_path = lake.layer_path(lake_root, "quarantine")
-    q = rejects
-    if lake.path_exists(spark, quarantine_path):
-        seen = lake.read_layer(spark, quarantine_path)
-        q = q.join(seen, ["connection_id", "reason", "fragment", "received_at"], "left_anti")
-    lake.append_parquet(q, quarantine_path)
+def parse_order_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed object typed against the event schema, with a validity flag."""
+    parsed = feed.parse_order_events(split_feed_objects(spark, root))
+    return parsed.select("connection_id", "position", "valid", *schemas.EVENT_FIELDS)
 
 
 def ingest_order_feed(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Cut and type the feed, land valid events and quarantine the rest.
 
-    Segments are cut once and checkpointed, so events and rejects come from
-    the same pass.  Returns the valid events.
+    Returns the landed events.  Running again on the same feed writes nothing.
     """
-    checkpoint_root(spark)
-    lake_root = lake_root or scratch_path(spark, "lake")
-    segments = _segments(spark, root).checkpoint(eager=True)
-    events, rejects = ingest_segments(segments)
-    land_events(spark, events, rejects, lake_root)
-    return events.select(*INGESTED_COLUMNS)
+    typed, lake_root = TypedFeed(spark, root), lake_root or scratch_path(spark, "lake")
+    typed.layer(lake_root, "quarantine", typed.rejects)
+    return typed.layer(lake_root, "landed", typed.events)
 
 
 def quarantine_bad_events(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
@@ -87,12 +88,39 @@ def quarantine_bad_events(spark: SparkSession, root: str, lake_root: str | None
 
     Rejects are also written to ``quarantine/`` next to the landed layer.
     """
-    checkpoint_root(spark)
+    typed = TypedFeed(spark, root)
+    return typed.layer(lake_root or scratch_path(spark, "lake"), "quarantine", typed.rejects)
+
+
+def recover_rejected_events(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Orders rejected only because numbers came as text or ids exceed 32 bits.
+
+    They are kept in a layer of their own, ``recovered/``.
+    """
+    typed = TypedFeed(spark, root)
+    return typed.layer(lake_root or scratch_path(spark, "lake"), "recovered", typed.recovered)
+
+
+def as_landed(events: DataFrame) -> DataFrame:
+    """Ingested events in the shape of the landed orders."""
+    return events.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.LANDED_ORDERS.fields])
+
+
+def publish_bronze_layer(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Publish the landed orders and all ingested feed events as ``bronze_layer``.
+
+    The catalog gets one table for each of the two and a view that unites
+    them, so publishing copies no landed order.
+    """
     lake_root = lake_root or scratch_path(spark, "lake")
-    segments = _segments(spark, root).checkpoint(eager=True)
-    _, rejects = ingest_segments(segments)
-    quarantine(spark, rejects, lake_root)
-    return rejects
+    ingest_order_feed(spark, root, lake_root)
+    ingested = lake.latest_version(spark, lake.layer_path(lake_root, "landed"))
+    lake.publish_table(spark, "bronze_data_table", tables.table_path(root, "landed_orders"), schemas.LANDED_ORDERS)
+    lake.publish_table(spark, "ingested_events_table", ingested)
+    columns = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.LANDED_ORDERS.fields]
+    both = [f"SELECT {', '.join(columns)} FROM {table}" for table in ("bronze_data_table", "ingested_events_table")]
+    spark.sql(f"CREATE OR REPLACE VIEW bronze_layer AS {' UNION ALL '.join(both)}")
+    return spark.table("bronze_layer")
 
 
 def orders_json(silver: DataFrame) -> DataFrame:
@@ -109,8 +137,9 @@ def orders_json(silver: DataFrame) -> DataFrame:
 
 def export_orders_json(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     """Write silver orders as JSON lines files and return (order_id, json)."""
+    checkpoint_root(spark)
     t = OrderTables(spark, root)
-    out = orders_json(t.full_silver())
+    out = orders_json(t.full_silver()).checkpoint()
     base = lake.layer_path(lake_root or scratch_path(spark, "lake"), "export/orders_json")
     path = f"{base}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     out.select("json").write.mode("errorifexists").option("compression", "gzip").text(path)

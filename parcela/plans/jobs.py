@@ -17,7 +17,7 @@ from parcela import schemas
 from parcela.operators import silver as silver_ops
 from parcela.operators.dedupe import dedupe_orders as dedupe_landed
 from parcela.operators.spatial import CellIndex, build_cell_index, containing_zones
-from parcela.plans import audits, reports
+from parcela.plans import audits, compaction, demand, reports
 from parcela.session import scratch_path
 from parcela.sources import lake, tables, zones
 
@@ -53,7 +53,7 @@ class OrderTables:
 
     def district_zones(self) -> DataFrame:
         path = tables.table_path(self.root, "district_zones")
-        column = zones.district_geometry_column(path)
+        column = zones.district_geometry_column(self.spark, path)
         raw = tables.scan_parquet(self.spark, path) if column != "geometry" else self.table("district_zones")
         return zones.read_district_layer(raw, geometry_col=column)
 
@@ -143,12 +143,14 @@ def customers_by_district(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_gold_reports(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
-    """Build silver once, store it, compute the five gold reports from the
-    stored copy, replace each report's folder and return a row-count manifest."""
+    """Build the orders once, store them, compute the five gold reports from the
+    stored copy, replace each report's folder and return a row-count manifest.
+
+    No report uses the postal code, so it is not looked up."""
     t = OrderTables(spark, root)
     lake_root = lake_root or scratch_path(spark, "lake")
-    silver_path = lake.write_version(t.full_silver(), lake.layer_path(lake_root, "silver"))
-    stored = lake.read_layer(spark, silver_path, schemas.SILVER)
+    orders = t.silver(district=True)
+    stored = lake.read_layer(spark, lake.write_version(orders, lake.layer_path(lake_root, "gold_input")), orders.schema)
     paths = lake.write_gold_reports(spark, reports.gold_reports(stored, t.table("employees")), lake_root)
     manifest = [(name, lake.read_layer(spark, path).count()) for name, path in paths.items()]
     return spark.createDataFrame(manifest, "report string, row_count bigint")
@@ -162,6 +164,12 @@ def bronze_listing(spark: SparkSession, root: str) -> DataFrame:
     return lake.publish_table(spark, "bronze_data_table", tables.table_path(root, "landed_orders"), schemas.LANDED_ORDERS)
 
 
+def compact_bronze_layer(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
+    """Rewrite the landed orders into few files for each landing day; rows and files per day."""
+    base = lake.layer_path(lake_root or scratch_path(spark, "lake"), "bronze_by_day")
+    return compaction.compact_by_day(tables.landed_orders(spark, root), base)
+
+
 def load_customer_dimension(spark: SparkSession, root: str, lake_root: str | None = None) -> DataFrame:
     lake_root = lake_root or scratch_path(spark, "lake")
     return lake.load_dimension(spark, tables.customers(spark, root), lake_root, "customers", "customers_table")
@@ -260,6 +268,25 @@ def new_customers_by_month(spark: SparkSession, root: str) -> DataFrame:
     return reports.new_customers_by_month(OrderTables(spark, root).silver(keep_date=True))
 
 
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_retention(OrderTables(spark, root).silver(keep_date=True))
+
+
+def district_month_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.district_month_share(OrderTables(spark, root).silver(district=True))
+
+
+def order_heat_tiles(spark: SparkSession, root: str, zooms: tuple[int, int] = (10, 16)) -> DataFrame:
+    return demand.order_heat_tiles(OrderTables(spark, root).silver(), *zooms)
+
+
+def place_delivery_hubs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Positions of ``k`` hubs near the orders inside the city, with the orders of each."""
+    t = OrderTables(spark, root)
+    inside = t.silver(district=True, district_order_col="zone_order").where(F.col("zone_order").isNotNull())
+    return demand.place_delivery_hubs(inside, k)
+
+
 def employee_year_over_year(spark: SparkSession, root: str) -> DataFrame:
     return reports.employee_year_over_year(OrderTables(spark, root).silver())
 

@@ -601,3 +601,35 @@ SELECT layer, zone_order, coalesce(closed, false) AS closed, CAST(min_ring_point
        label IS NOT NULL AND count(*) OVER (PARTITION BY layer, label) > 1 AS duplicate_label
 FROM layers
 """
+
+DISTRICT_MONTH_SHARE_SQL = (
+    _SILVER_ZONED
+    + """SELECT comuna AS Comuna, year, month, units, units / nullif(sum(units) OVER (PARTITION BY year, month), 0) AS share FROM (
+    SELECT comuna, year, month, CAST(sum(quantity_products) AS BIGINT) AS units FROM silver_zoned GROUP BY comuna, year, month)"""
+)
+
+CUSTOMER_RETENTION_SQL = (
+    _PLAIN
+    + f""", active AS (
+    SELECT DISTINCT customer_id, date_trunc('month', strptime("date", '%Y-%m-%d %H:%M:%S')) AS month
+    FROM silver WHERE customer_id IS NOT NULL AND {_VALID_DATE}),
+cohorts AS (SELECT customer_id, min(month) AS cohort FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS size FROM cohorts GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(datediff('month', cohort, month) AS INTEGER) AS months_since,
+       count(*) AS customers, count(*) / any_value(size) AS retention
+FROM active JOIN cohorts USING (customer_id) JOIN sizes USING (cohort) GROUP BY cohort, month"""
+)
+
+ORDER_HEAT_TILES_SQL = (
+    _PLAIN
+    + """, points AS (
+    SELECT CAST(longitude AS DOUBLE) AS lon, radians(CAST(latitude AS DOUBLE)) AS phi, quantity_products FROM silver
+    WHERE longitude >= -180 AND longitude < 180 AND latitude > -85.05 AND latitude < 85.05)
+SELECT CAST(zoom AS INTEGER) AS zoom, CAST(floor(2 ** zoom * (lon + 180) / 360) AS INTEGER) AS tile_x,
+       CAST(floor(2 ** zoom * (1 - ln(tan(phi) + 1 / cos(phi)) / pi()) / 2) AS INTEGER) AS tile_y,
+       count(*) AS orders, CAST(sum(quantity_products) AS BIGINT) AS units
+FROM points, range(10, 17) AS zooms(zoom) GROUP BY ALL"""
+)
+
+COMPACT_BRONZE_LAYER_SQL = """SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_day, count(*) AS row_count, 1 AS files
+FROM landed_orders GROUP BY landing_day"""

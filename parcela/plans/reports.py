@@ -330,6 +330,33 @@ def new_customers_by_month(silver_with_date: DataFrame) -> DataFrame:
     return first.groupBy(F.substring("first_order", 1, 7).alias("month")).agg(F.count(F.lit(1)).alias("new_customers"))
 
 
+def district_month_share(silver: DataFrame) -> DataFrame:
+    """Each district's share of its month's units over all years."""
+    per = units_by_district_month(silver).drop("orders")
+    # One row per (district, month): the window sorts a small table.
+    total = F.sum("units").over(Window.partitionBy("year", "month"))
+    return per.withColumn("share", F.when(total != 0, F.col("units") / total))
+
+
+def customer_retention(silver_with_date: DataFrame) -> DataFrame:
+    """What part of each month's new customers ordered again in later months.
+
+    A customer belongs to the month of the first order with a valid date.
+    """
+    month = F.substring(valid_event_time("date"), 1, 7)
+    active = silver_with_date.select("customer_id", month.alias("month")).dropna().distinct()
+    # At most one row per customer and month is left, so no customer is hot.
+    active = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+
+    def number(month_text: str):
+        return F.substring(month_text, 1, 4).cast("int") * 12 + F.substring(month_text, 6, 2).cast("int")
+
+    since = (number("month") - number("cohort_month")).alias("months_since")
+    counts = active.groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("customers"))
+    # Everyone of a cohort orders in its first month.
+    return counts.withColumn("retention", F.col("customers") / F.max("customers").over(Window.partitionBy("cohort_month")))
+
+
 def employee_year_over_year(silver: DataFrame) -> DataFrame:
     """Each employee's units in 2024 against 2023."""
     def units_in(year: str):

@@ -84,6 +84,9 @@ ORDER_EVENT = T.StructType(
     ]
 )
 
+# The same event with ids as wide as the landed orders store them.
+WIDE_ORDER_EVENT = T.StructType([LANDED_ORDERS[f.name] for f in ORDER_EVENT.fields])
+
 EVENT_FIELDS = [f.name for f in ORDER_EVENT.fields]
 
 SILVER = T.StructType(

@@ -236,13 +236,8 @@ def split_feed_segments(feed: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) ->
     return feed_segments(feed_pieces(chunk_start_states(feed, max_depth, max_seq=max_seq), max_seq=max_seq))
 
 
-def split_feed_objects(feed: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
-    """Complete top-level objects: connection_id, position, object, received_at."""
-    seg = split_feed_segments(feed, max_depth)
-    return objects_of(seg)
-
-
 def objects_of(segments: DataFrame) -> DataFrame:
+    """Complete top-level objects: connection_id, position, object, received_at."""
     return segments.where((F.col("kind") == "object") & F.col("closed")).select(
         "connection_id", "position", F.col("text").alias("object"), F.col("closed_at").alias("received_at")
     )
@@ -251,28 +246,28 @@ def objects_of(segments: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- event typing
 
 
-_PARSED = T.StructType(
-    [T.StructField("valid", T.BooleanType())]
-    + [
-        T.StructField(f.name, T.StringType() if f.name in ("latitude", "longitude") else f.dataType)
-        for f in schemas.ORDER_EVENT.fields
-    ]
-)
+def _parse_udf(event: T.StructType, wide: bool):
+    fields = [T.StructField(f.name, T.StringType() if f.name in ("latitude", "longitude") else f.dataType) for f in event.fields]
 
+    @F.pandas_udf(T.StructType([T.StructField("valid", T.BooleanType()), *fields]))
+    def parse(texts: pd.Series) -> pd.DataFrame:
+        return wire.parse_event_frame(texts, wide)
 
-@F.pandas_udf(_PARSED)
-def _parse_udf(texts: pd.Series) -> pd.DataFrame:
-    return wire.parse_event_frame(texts)
+    return parse
 
 
-def parse_order_events(objects: DataFrame) -> DataFrame:
-    """Type every object: connection_id, position, valid and the seven fields."""
-    parsed = objects.withColumn("_e", _parse_udf(F.col("object")))
+def parse_order_events(objects: DataFrame, wide: bool = False) -> DataFrame:
+    """Type every object: connection_id, position, valid and the seven fields.
+
+    ``wide`` also accepts 64-bit ids and numbers sent as text.
+    """
+    event = schemas.WIDE_ORDER_EVENT if wide else schemas.ORDER_EVENT
+    parsed = objects.withColumn("_e", _parse_udf(event, wide)(F.col("object")))
     return parsed.select(
         "connection_id",
         "position",
         F.col("_e.valid").alias("valid"),
-        *[F.col(f"_e.{f.name}").cast(f.dataType).alias(f.name) for f in schemas.ORDER_EVENT.fields],
+        *[F.col(f"_e.{f.name}").cast(f.dataType).alias(f.name) for f in event.fields],
         "object",
         "received_at",
     )

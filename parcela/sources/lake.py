@@ -2,8 +2,10 @@
 
 Layout under a lake root (any Hadoop-compatible URI):
 
-* ``landed/``       - bronze: typed order events, appended
-* ``quarantine/``   - feed text that yields no event, appended
+* ``landed/``       - bronze: typed order events of the whole feed, replaced when it grows
+* ``quarantine/``   - feed text that yields no event, replaced likewise
+* ``recovered/``    - rejected events that wider typing rules accept
+* ``bronze_by_day/`` - landed orders compacted by landing day
 * ``silver/``       - silver orders
 * ``customers/``, ``employees/`` - dimension snapshots, replaced on load
 * ``gold/<report>/`` - one folder per gold report, replaced on refresh
@@ -19,9 +21,10 @@ from __future__ import annotations
 
 import time
 import uuid
+import zlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 COMPRESSION = "gzip"
 
@@ -61,27 +64,48 @@ def _committed_children(spark: SparkSession, base: str, prefix: str) -> list[str
     return sorted(names)
 
 
-def append_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append rows as gzip Parquet."""
-    writer = df.write.mode("append").option("compression", COMPRESSION)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def write_version(df: DataFrame, base: str) -> str:
+def write_version(df: DataFrame, base: str, tag: str | None = None) -> str:
     """Write ``df`` as a new version of the layer at ``base``; return its folder.
 
     A layer is replaced by adding a newer version, never by deleting the old
     one: readers take the latest committed version, so they never see a
     half-written copy, and no existing file is removed.  Retiring old
-    versions is left to the storage's retention policy.
+    versions is left to the storage's retention policy.  ``tag`` ends the
+    folder's name, for ``refresh_layer`` to find.
     """
-    path = f"{base.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = f"{base.rstrip('/')}/v{time.time_ns():020d}-{tag or uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(path)
     return path
 
 
+def write_checked_version(df: DataFrame, base: str, partition_by: list[str], check: Callable[[DataFrame], None]) -> DataFrame:
+    """Write a new version that readers take only once ``check`` has passed it.
+
+    The write leaves out the commit marker.  ``check`` gets the rows as
+    written and raises if they are wrong; the older version then stays the
+    latest one.
+    """
+    spark = df.sparkSession
+    path = f"{base.rstrip('/')}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists").option("compression", COMPRESSION).partitionBy(*partition_by)
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    written = read_layer(spark, path, df.schema)
+    check(written)
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(marker, True).close()
+    return written
+
+
+def refresh_layer(spark: SparkSession, base: str, source: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The layer at ``base``, built anew if the files at ``source`` changed since its latest version."""
+    modified, length = path_version(spark, source)
+    tag = f"{zlib.crc32(source.encode()):08x}-{modified:x}-{length:x}"
+    latest = latest_version(spark, base)
+    if latest is None or not latest.endswith(tag):
+        latest = write_version(build(), base, tag)
+    return read_layer(spark, latest)
+
+
 def latest_version(spark: SparkSession, base: str) -> str | None:
     names = _committed_children(spark, base, "v")
     return f"{base.rstrip('/')}/{names[-1]}" if names else None

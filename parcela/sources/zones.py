@@ -14,10 +14,10 @@ GeoJSON is parsed with Spark's own JSON functions.
 
 from __future__ import annotations
 
-import functools
+import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,31 +48,35 @@ def _coords_to_parts(coords: Column) -> Column:
     )
 
 
-def geoparquet_metadata(path: str) -> dict:
-    """The ``geo`` footer metadata of a GeoParquet file, or {} when unreadable.
+def geoparquet_metadata(spark: SparkSession, path: str) -> dict:
+    """The ``geo`` footer metadata of a GeoParquet file, or {} where it has none.
 
-    Reads only the footer of one file on the driver (metadata, not rows);
-    paths the local Arrow filesystem cannot open simply give {}.
+    Reads the footer of one file (metadata, not rows) through Hadoop's file
+    systems, so any path that Spark reads will do.  Of a folder, the first
+    Parquet file speaks for all.
     """
-    import json
-
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    fs = file.getFileSystem(conf)
+    if fs.getFileStatus(file).isDirectory():
+        inside = sorted(s.getPath().toString() for s in fs.listStatus(file) if s.getPath().getName().endswith(".parquet"))
+        if not inside:
+            return {}
+        file = jvm.org.apache.hadoop.fs.Path(inside[0])
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(file, conf))
     try:
-        import pyarrow.parquet as pq
-
-        meta = pq.read_metadata(path).metadata or {}
-        return json.loads(meta.get(b"geo", b"{}"))
-    except (OSError, ValueError, ImportError):
-        return {}
+        return json.loads(reader.getFooter().getFileMetaData().getKeyValueMetaData().get("geo") or "{}")
+    finally:
+        reader.close()
 
 
-@functools.lru_cache(maxsize=64)
-def district_geometry_column(path: str, default: str = "geometry") -> str:
+def district_geometry_column(spark: SparkSession, path: str, default: str = "geometry") -> str:
     """Geometry column named by a GeoParquet footer; rejects a non lon/lat CRS.
 
     GeoParquet's default CRS is OGC:CRS84 (lon/lat).  A declared CRS other
     than lon/lat degrees raises, since district WKB is used unconverted.
     """
-    geo = geoparquet_metadata(path)
+    geo = geoparquet_metadata(spark, path)
     column = geo.get("primary_column", default)
     crs = (geo.get("columns", {}).get(column, {}) or {}).get("crs")
     if crs is not None:

@@ -146,6 +146,10 @@ class FeedIngest:
             return None
         return df.where(F.col("after_batch") == done[-1]).drop("after_batch")
 
+    def settled_events(self) -> DataFrame | None:
+        """Events that only ``finish`` landed: those behind gaps that are still open."""
+        return self._final("landed")
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         new = batch.select("connection_id", "seq", "received_at", "chunk").dropDuplicates(["connection_id", "seq"])
         progress = self._snapshot("progress", batch_id)

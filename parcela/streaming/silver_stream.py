@@ -53,12 +53,15 @@ def read_landed_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 
 @dataclass
 class SilverStore:
-    """Log-structured silver layer under ``root``."""
+    """Log-structured silver layer under ``root``.
+
+    Without an index for a zone layer, that layer's label stays NULL.
+    """
 
     spark: SparkSession
     root: str
-    district_index: CellIndex
-    postal_index: CellIndex
+    district_index: CellIndex | None
+    postal_index: CellIndex | None
     sinks: list = field(default_factory=list)
 
     @property
@@ -95,8 +98,11 @@ class SilverStore:
 
     def enrich(self, landed: DataFrame) -> DataFrame:
         df = silver_ops.split_order_date(landed)
-        df = silver_ops.assign_district(df, self.district_index)
-        df = silver_ops.assign_postal_code(df, self.postal_index)
+        df = df.withColumns({"comuna": F.lit(None).cast("string"), "codigo_postal": F.lit(None).cast("string")})
+        if self.district_index is not None:
+            df = silver_ops.assign_district(df, self.district_index)
+        if self.postal_index is not None:
+            df = silver_ops.assign_postal_code(df, self.postal_index)
         return df.select(*ENRICHED_COLUMNS)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:

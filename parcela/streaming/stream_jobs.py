@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcela import schemas
-from parcela.plans import reports
+from parcela.operators import silver as silver_ops
+from parcela.plans import feed_jobs, reports
+from parcela.plans.feed_jobs import as_landed
 from parcela.plans.jobs import OrderTables
 from parcela.session import checkpoint_root, scratch_path
 from parcela.sources import lake, tables
 from parcela.streaming.silver_stream import (
+    LANDED_COLUMNS,
     DistrictCustomersSink,
     DistrictUnitsSink,
     GoldRefreshSink,
@@ -31,9 +34,10 @@ from parcela.streaming.silver_stream import (
 )
 
 
-def _store(spark: SparkSession, root: str, work_dir: str, sinks=()) -> SilverStore:
+def _store(spark: SparkSession, root: str, work_dir: str, sinks=(), district: bool = True, postal: bool = False) -> SilverStore:
+    """A silver store with the zone lookups that its sinks use."""
     t = OrderTables(spark, root)
-    return SilverStore(spark, f"{work_dir}/silver", t.district_index(), t.postal_index(), list(sinks))
+    return SilverStore(spark, f"{work_dir}/silver", t.district_index() if district else None, t.postal_index() if postal else None, list(sinks))
 
 
 def _run(spark, root, work_dir, store, trigger, landed_path=None, max_files_per_trigger=None):
@@ -50,7 +54,7 @@ def stream_refresh_silver(spark: SparkSession, root: str, work_dir: str | None =
     """Upsert streamed landed orders into silver and refresh gold after each change."""
     work_dir = _work_dir(spark, "stream-silver", work_dir)
     gold = GoldRefreshSink(f"{work_dir}/lake", tables.employees(spark, root))
-    store = _store(spark, root, work_dir, [gold])
+    store = _store(spark, root, work_dir, [gold], postal=True)
     _run(spark, root, work_dir, store, trigger, landed_path, max_files_per_trigger)
     return store.current()
 
@@ -93,7 +97,7 @@ def stream_delivery_listing(spark: SparkSession, root: str, work_dir: str | None
         return reports.delivery_listing(silver, customers).withColumn("_oid", F.col("Numero_de_orden"))
 
     sink = LatestPerOrderSink(f"{work_dir}/delivery_listing", derive, _LISTING_SCHEMA)
-    store = _store(spark, root, work_dir, [sink])
+    store = _store(spark, root, work_dir, [sink], postal=True)
     _run(spark, root, work_dir, store, trigger, landed_path, max_files_per_trigger)
     return sink.current(spark)
 
@@ -109,7 +113,7 @@ def stream_order_commissions(spark: SparkSession, root: str, work_dir: str | Non
         )
 
     sink = LatestPerOrderSink(f"{work_dir}/order_commissions", derive, "employee_id bigint, final_commission double")
-    store = _store(spark, root, work_dir, [sink])
+    store = _store(spark, root, work_dir, [sink], district=False)
     _run(spark, root, work_dir, store, trigger, landed_path, max_files_per_trigger)
     return sink.current(spark).orderBy(F.col("final_commission").desc_nulls_last())
 
@@ -152,6 +156,10 @@ def stream_feed_units_by_district(spark: SparkSession, root: str, work_dir: str
     micro-batch lands its events and merges them into silver, where an
     order already landed only counts once under the winner rule, and the
     district totals move by the resulting deltas.
+
+    Run once, events behind a gap that has not filled count as well.  They
+    are added to the returned totals and not to the stored state, so a chunk
+    that fills the gap later can still change them.
     """
     from parcela.streaming.feed_stream import FeedIngest, read_feed_stream, run_feed_stream
 
@@ -164,18 +172,19 @@ def stream_feed_units_by_district(spark: SparkSession, root: str, work_dir: str
         spark.range(1).write.mode("errorifexists").parquet(seeded)
 
     def on_events(events: DataFrame, batch_id: int) -> None:
-        landed = events.select(
-            "latitude", "longitude", "date",
-            F.col("customer_id").cast("bigint").alias("customer_id"),
-            F.col("employee_id").cast("bigint").alias("employee_id"),
-            "quantity_products", "order_id", "landed_at",
-        )
-        store.process_batch(landed, batch_id + 1)
+        store.process_batch(as_landed(events), batch_id + 1)
 
     ingest = FeedIngest(spark, f"{work_dir}/lake", on_events=on_events)
     source = read_feed_stream(spark, feed_path or tables.table_path(root, "order_feed"), max_files_per_trigger)
     run_feed_stream(ingest, source, f"{work_dir}/checkpoint", trigger)
-    return units.totals(spark)
+    if trigger:
+        return units.totals(spark)
+    ingest.finish()
+    settled = ingest.settled_events()
+    if settled is None or settled.isEmpty():
+        return units.totals(spark)
+    landed = store.winners().select(*LANDED_COLUMNS).unionByName(as_landed(settled))
+    return reports.units_by_district(silver_ops.silver_orders(landed, store.district_index))
 
 
 def feed_rate_by_minute(spark: SparkSession, root: str, work_dir: str | None = None, trigger: str | None = None, feed_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -221,40 +230,29 @@ def run_refresh_cycle(
 ) -> DataFrame:
     """Repeat ingest, silver, dimension load, publishing and gold refresh.
 
-    Each cycle lands new feed events (keyed, so nothing lands twice), builds
-    silver over the landed table plus everything ingested, loads both
+    Each cycle ingests the feed if it changed, publishes it with the landed
+    orders as the bronze layer, builds silver over that layer, loads both
     dimensions, publishes the catalog tables and replaces the gold reports.
     Cycles start every ``interval_seconds``; ``cycles=None`` runs until
     stopped.  Returns the last cycle's manifest (step, rows).
     """
-    from parcela.operators import silver as silver_ops
-    from parcela.plans import feed_jobs
-
     checkpoint_root(spark)
     lake_root = lake_root or scratch_path(spark, "lake")
-    t = OrderTables(spark, root)
     done = 0
     manifest = []
     while cycles is None or done < cycles:
         started = time.monotonic()
-        feed_jobs.ingest_order_feed(spark, root, lake_root)
-        ingested = lake.read_layer(spark, lake.layer_path(lake_root, "landed")).select(
-            "latitude", "longitude", "date",
-            F.col("customer_id").cast("bigint").alias("customer_id"),
-            F.col("employee_id").cast("bigint").alias("employee_id"),
-            "quantity_products", "order_id", "landed_at",
-        )
-        landed_all = t.table("landed_orders").unionByName(ingested)
-        bronze = lake.publish_table(spark, "bronze_data_table", tables.table_path(root, "landed_orders"), schemas.LANDED_ORDERS)
-        silver = silver_ops.build_silver(landed_all, t.district_index(), t.postal_index())
+        t = OrderTables(spark, root)
+        bronze = feed_jobs.publish_bronze_layer(spark, root, lake_root)
+        silver = silver_ops.build_silver(bronze, t.district_index(), t.postal_index())
         silver_path = lake.write_version(silver, lake.layer_path(lake_root, "silver"))
         silver_t = lake.publish_table(spark, "silver_data_table", silver_path, schemas.SILVER)
         customers_t = lake.load_dimension(spark, t.table("customers"), lake_root, "customers", "customers_table")
         employees_t = lake.load_dimension(spark, t.table("employees"), lake_root, "employees", "employees_table")
         paths = lake.write_gold_reports(spark, reports.gold_reports(silver_t, employees_t), lake_root)
         manifest = [
-            ("bronze_data_table", bronze.count()),
-            ("ingested_events", ingested.count()),
+            ("bronze_layer", bronze.count()),
+            ("ingested_events_table", spark.table("ingested_events_table").count()),
             ("silver_data_table", silver_t.count()),
             ("customers_table", customers_t.count()),
             ("employees_table", employees_t.count()),

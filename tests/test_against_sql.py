@@ -54,6 +54,10 @@ CASES = {
     "employee_year_over_year": (jobs.employee_year_over_year, reference_sql.EMPLOYEE_YEAR_OVER_YEAR_SQL),
     "customer_order_history": (jobs.customer_order_history, reference_sql.CUSTOMER_ORDER_HISTORY_SQL),
     "bronze_listing": (jobs.bronze_listing, reference_sql.BRONZE_LISTING_SQL),
+    "district_month_share": (jobs.district_month_share, reference_sql.DISTRICT_MONTH_SHARE_SQL),
+    "customer_retention": (jobs.customer_retention, reference_sql.CUSTOMER_RETENTION_SQL),
+    "order_heat_tiles": (jobs.order_heat_tiles, reference_sql.ORDER_HEAT_TILES_SQL),
+    "compact_bronze_layer": (jobs.compact_bronze_layer, reference_sql.COMPACT_BRONZE_LAYER_SQL),
     "order_corrections": (jobs.order_corrections, reference_sql.ORDER_CORRECTIONS_SQL),
     "read_district_layer": (jobs.read_district_layer, reference_sql.READ_DISTRICT_LAYER_SQL),
     "zone_layer_validation": (jobs.zone_layer_validation, reference_sql.ZONE_LAYER_VALIDATION_SQL),

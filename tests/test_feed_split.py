@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from conftest import rows
 from feed_reference import connection_texts, split_connection
 from parcela import schemas
 from parcela.plans import feed_jobs
-from parcela.sources import feed
+from parcela.sources import feed, lake
 
 T0 = dt.datetime(2024, 12, 22, 2, 0, 0)
 
@@ -95,7 +97,8 @@ def test_feed_table(spark, data_dir, table_dir):
 def test_ingest_lands_once(spark, sf001, workdir):
     first = feed_jobs.ingest_order_feed(spark, sf001, workdir).count()
     feed_jobs.ingest_order_feed(spark, sf001, workdir)
-    landed = spark.read.parquet(f"{workdir}/landed")
+    assert len(os.listdir(f"{workdir}/landed")) == 1
+    landed = lake.read_latest(spark, f"{workdir}/landed")
     assert landed.count() == first
     assert landed.select("connection_id", "position").distinct().count() == first
 
@@ -132,7 +135,7 @@ def test_random_chunking_matches_reference(spark, texts, width, rnd):
 
 
 def test_objects_may_nest_to_any_depth(spark):
-    from parcela.sources import feed
+    from parcela.sources import feed, lake
 
     # Made-up chunks: one object 50 levels deep, cut while it is deep, and one after it.
     text = '{"a":' * 50 + "1" + "}" * 50 + '{"b":2}'
@@ -140,3 +143,43 @@ def test_objects_may_nest_to_any_depth(spark):
     table = spark.createDataFrame(rows, "connection_id long, seq long, received_at timestamp, chunk string")
     found = [r["object"] for r in feed.split_feed_objects(table).orderBy("position").collect()]
     assert found == [text[:-7], text[-7:]]
+
+
+def test_late_chunk_replaces_the_landed_layer(spark, workdir):
+    root, lake_root = f"{workdir}/tables", f"{workdir}/lake"
+    path = f"{root}/order_feed.parquet"
+    late = [c for c in CHUNKS if c[:2] == (1, 1)]
+    feed_df(spark, [c for c in CHUNKS if c not in late]).write.parquet(path)
+    feed_jobs.ingest_order_feed(spark, root, lake_root)
+    feed_df(spark, late).write.mode("append").parquet(path)
+    grown = feed_jobs.ingest_order_feed(spark, root, lake_root)
+    afresh = f"{workdir}/afresh"
+    assert rows(grown) == rows(feed_jobs.ingest_order_feed(spark, root, afresh))
+    assert rows(lake.read_latest(spark, f"{lake_root}/quarantine")) == rows(lake.read_latest(spark, f"{afresh}/quarantine"))
+
+
+def test_bronze_layer_holds_landed_orders_and_events(spark, sf001, workdir):
+    landed = spark.read.parquet(f"{sf001}/landed_orders.parquet").count()
+    events = feed_jobs.ingest_order_feed(spark, sf001, workdir).count()
+    for _ in range(2):
+        assert feed_jobs.publish_bronze_layer(spark, sf001, workdir).count() == landed + events
+    assert spark.newSession().table("bronze_layer").count() == landed + events
+
+
+def test_recovered_events(spark, workdir):
+    # Made-up events: each line is one object, with whether wider typing accepts it.
+    objects = [
+        ('{"order_id": "a", "customer_id": 99999999999, "latitude": "6.5"}', True),
+        ('{"order_id": "b", "quantity_products": "7"}', True),
+        ('{"order_id": "c", "quantity_products": " 7"}', False),
+        ('{"order_id": "d", "quantity_products": 99999999999}', False),
+        ('{"order_id": "e", "employee_id": "null"}', False),
+        ('{"order_id": "f", "employee_id": "1.0"}', False),
+        ('{"order_id": "g", "employee_id": ""}', False),
+        ('{"order_id": "h", "longitude": "NaN"}', True),
+        ('{"order_id": "i", "employee_id": 4}', False),
+    ]
+    feed_df(spark, [(1, k, text) for k, (text, _) in enumerate(objects)]).write.parquet(f"{workdir}/order_feed.parquet")
+    found = feed_jobs.recover_rejected_events(spark, workdir, f"{workdir}/lake")
+    assert found.schema["customer_id"].dataType.simpleString() == "bigint"
+    assert sorted(r["position"] for r in found.collect()) == [k for k, (_, wide) in enumerate(objects) if wide]

@@ -126,12 +126,11 @@ def test_wkb_byte_orders_and_multipolygon():
         decode_wkb_polygons(struct.pack("<BIdd", 1, 1, 0.0, 0.0))
 
 
-def test_geoparquet_footer_names_the_geometry_column(sf001, tmp_path):
+def test_geoparquet_footer_names_the_geometry_column(spark, sf001, tmp_path):
     from parcela.sources.zones import district_geometry_column, geoparquet_metadata
 
-    assert geoparquet_metadata(f"{sf001}/district_zones.parquet")["primary_column"] == "geometry"
-    assert district_geometry_column(f"{sf001}/district_zones.parquet") == "geometry"
-    assert district_geometry_column(str(tmp_path / "missing.parquet")) == "geometry"
+    assert geoparquet_metadata(spark, f"{sf001}/district_zones.parquet")["primary_column"] == "geometry"
+    assert district_geometry_column(spark, f"{sf001}/district_zones.parquet") == "geometry"
 
     import json
 
@@ -143,4 +142,4 @@ def test_geoparquet_footer_names_the_geometry_column(sf001, tmp_path):
     table = pa.table({"shape": pa.array([b""], pa.binary())}).replace_schema_metadata({"geo": json.dumps(geo)})
     pq.write_table(table, tmp_path / "projected.parquet")
     with pytest.raises(ValueError):
-        district_geometry_column(str(tmp_path / "projected.parquet"))
+        district_geometry_column(spark, f"file:{tmp_path}/projected.parquet")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 import tempfile
 
 from conftest import rows
@@ -163,3 +164,23 @@ def test_connection_first_seen_in_a_later_batch(spark, workdir):
     )
     expected = feed_jobs.ingest_order_feed(spark, tables, os.path.join(workdir, "lake"))
     assert rows(got) == rows(expected)
+
+
+def test_district_totals_count_events_behind_a_gap(spark, sf001, workdir):
+    from parcela.operators import silver as silver_ops
+    from parcela.plans import reports
+
+    # Only the tables that the job needs are there; chunk 5 comes later.
+    root = os.path.join(workdir, "tables")
+    os.makedirs(root)
+    for name in ("landed_orders", "district_zones"):
+        shutil.copy(f"{sf001}/{name}.parquet", root)
+    feed = spark.read.schema(schemas.ORDER_FEED).parquet(f"{sf001}/order_feed.parquet")
+    path = os.path.join(root, "order_feed.parquet")
+    for rest in (feed.where("seq <> 5"), feed.where("seq = 5")):
+        rest.write.mode("append").parquet(path)
+        got = stream_jobs.stream_feed_units_by_district(spark, root, work_dir=os.path.join(workdir, "stream"))
+        events = feed_jobs.as_landed(feed_jobs.ingest_order_feed(spark, root, os.path.join(workdir, "lake")))
+        t = jobs.OrderTables(spark, root)
+        expected = reports.units_by_district(silver_ops.silver_orders(t.table("landed_orders").unionByName(events), t.district_index()))
+        assert rows(got) == rows(expected)
