@@ -184,3 +184,10 @@ def test_district_totals_count_events_behind_a_gap(spark, sf001, workdir):
         t = jobs.OrderTables(spark, root)
         expected = reports.units_by_district(silver_ops.silver_orders(t.table("landed_orders").unionByName(events), t.district_index()))
         assert rows(got) == rows(expected)
+
+
+def test_refresh_cycle_builds_silver_from_the_whole_bronze_layer(spark, sf001, workdir):
+    steps = {r["step"]: r["rows"] for r in stream_jobs.run_refresh_cycle(spark, sf001, workdir).collect()}
+    bronze = spark.table("bronze_layer")
+    assert steps["bronze_layer"] == bronze.count() > spark.table("bronze_data_table").count()
+    assert steps["silver_data_table"] == bronze.select("order_id").distinct().count()
