@@ -75,8 +75,8 @@ class SilverStore:
         """Current winner rows (landed columns plus enrichment) per order_id.
 
         With ``ids`` (a DataFrame of ``order_id``) only those ids are
-        resolved: the log is semi-joined first, so a micro-batch touches the
-        log rows of its own ids only.
+        resolved: the whole log is read, and its rows of other ids are
+        dropped before anything is shuffled by id.
         """
         log = self._log()
         if log is None:
@@ -113,6 +113,8 @@ class SilverStore:
             replaced = None
             changed = candidates
         else:
+            # Read the log once: the winners are compared, merged and handed to the sinks.
+            old = old.checkpoint(eager=True)
             merged = dedupe_by_winner(old.select(*LANDED_COLUMNS).unionByName(candidates), "order_id", WINNER_ORDER)
             same = [merged[c].eqNullSafe(old[c]) for c in LANDED_COLUMNS]
             cond = same[0]
@@ -162,9 +164,12 @@ class GoldRefreshSink:
 
         if changed.isEmpty():
             return
-        silver_path = lake.write_version(store.current(), lake.layer_path(self.lake_root, "silver"))
-        stored = lake.read_layer(store.spark, silver_path, schemas.SILVER)
-        lake.write_gold_reports(store.spark, reports.gold_reports(stored, self.employees), self.lake_root)
+        # The store's log is the durable copy; the reports share one that lasts as long as they are written.
+        silver = store.current().persist()
+        try:
+            lake.write_gold_reports(store.spark, reports.gold_reports(silver, self.employees), self.lake_root)
+        finally:
+            silver.unpersist()
 
 
 class DistrictUnitsSink:
