@@ -44,11 +44,6 @@ def date_parts(date="date") -> dict[str, Column]:
     }
 
 
-def year_text(date="date") -> Column:
-    """Characters 1-4 of token 0, the silver ``year``."""
-    return F.substring(date_token(date, 0), 1, 4)
-
-
 def is_event_time(date="date") -> Column:
     """True when the text is exactly ``yyyy-MM-dd HH:mm:ss`` naming a real time.
 
@@ -63,9 +58,3 @@ def valid_event_time(date="date") -> Column:
     """The date text when it is a valid event time, else NULL."""
     c = _col(date)
     return F.when(is_event_time(c), c)
-
-
-def year_in(year_col, years) -> Column:
-    """Inclusive text range on the silver year, e.g. ('2023', '2024')."""
-    lo, hi = years
-    return _col(year_col).between(F.lit(lo), F.lit(hi))

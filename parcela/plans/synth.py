@@ -7,11 +7,14 @@ and any number of rows can be generated in parallel from ``spark.range``.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcela.functions.geometry import contains_point
 from parcela.operators.spatial import with_edges
+from parcela.session import checkpoint_root
 
 # Inclusive event-time range of stand-in orders, as UTC epoch seconds:
 # 2021-01-01 00:00:00 and 2024-06-21 00:00:00.
@@ -38,15 +41,23 @@ def _pick(seed: int, tag: str, n: Column, *cols: Column) -> Column:
 
 
 def _numbered(df: DataFrame, key: str) -> tuple[DataFrame, int]:
-    """Distinct non-NULL keys numbered densely 0..k-1 in key order.
+    """Distinct non-NULL keys numbered densely 0..k-1 in key order, and k.
 
-    ``zipWithIndex`` numbers rows from per-partition counts, so no single
-    task sees all keys; the sort makes the numbering independent of the
-    input's partitioning.
+    Rows are numbered within their partition of the sorted keys, and each
+    partition starts where the ones before it end, so no single task sees all
+    keys; the sort makes the numbering independent of the input's partitioning.
     """
-    ids = df.where(F.col(key).isNotNull()).select(key).distinct().orderBy(key)
-    indexed = ids.rdd.zipWithIndex().map(lambda r: (r[0][0], r[1])).toDF(f"{key} bigint, _idx bigint")
-    return indexed, ids.count()
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    ids = df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias(key)).distinct().orderBy(key).checkpoint(eager=True)
+    # The upper bits of the generated id hold the partition, the lower 33 the row in it.
+    at = F.monotonically_increasing_id()
+    placed = ids.select(key, F.shiftright(at, 33).alias("_part"), at.bitwiseAND(F.lit((1 << 33) - 1)).alias("_at"))
+    sizes = placed.groupBy("_part").count().orderBy("_part").collect()
+    starts = [0, *itertools.accumulate(row["count"] for row in sizes)]
+    # One row for each partition.
+    offsets = spark.createDataFrame([(row["_part"], start) for row, start in zip(sizes, starts)], "_part bigint, _start bigint")
+    return placed.join(F.broadcast(offsets), "_part").select(key, (F.col("_start") + F.col("_at")).alias("_idx")), starts[-1]
 
 
 def sample_points_in_zones(spark: SparkSession, zones: DataFrame, n: int = 10000, seed: int = 0) -> DataFrame:
@@ -86,19 +97,22 @@ def sample_points_in_zones(spark: SparkSession, zones: DataFrame, n: int = 10000
     return out
 
 
+def _with_keys(samples: DataFrame, customers: DataFrame, employees: DataFrame, seed: int) -> DataFrame:
+    """``samples`` with a customer_id and an employee_id drawn for each sample_id."""
+    for keys, key, tag in ((customers, "customer_id", "customer"), (employees, "employee_id", "employee")):
+        numbered, count = _numbered(keys, key)
+        samples = samples.withColumn("_idx", _pick(seed, tag, F.lit(max(count, 1)), F.col("sample_id"))).join(numbered, "_idx").drop("_idx")
+    return samples
+
+
 def sample_dimension_keys(spark: SparkSession, customers: DataFrame, employees: DataFrame, n: int = 10000, seed: int = 0) -> DataFrame:
     """``n`` (customer_id, employee_id) pairs drawn uniformly with replacement.
 
     Keys are the distinct non-NULL ids, so repeated snapshot rows do not
-    raise an id's chance.
+    raise an id's chance.  Without any key on one side there are no pairs.
     """
-    cust, n_cust = _numbered(customers, "customer_id")
-    emp, n_emp = _numbered(employees, "employee_id")
-    sid = F.col("sample_id")
-    base = spark.range(n).withColumnRenamed("id", "sample_id")
-    c = base.withColumn("_idx", _pick(seed, "customer", F.lit(n_cust), sid)).join(cust, "_idx").drop("_idx")
-    e = base.withColumn("_idx", _pick(seed, "employee", F.lit(n_emp), sid)).join(emp, "_idx").drop("_idx")
-    return c.join(e, "sample_id").select("sample_id", "customer_id", "employee_id")
+    samples = spark.range(n).withColumnRenamed("id", "sample_id")
+    return _with_keys(samples, customers, employees, seed).select("sample_id", "customer_id", "employee_id")
 
 
 def _event_time_text(seconds: Column) -> Column:
@@ -134,11 +148,10 @@ def _uuid4(seed: int, sid: Column) -> Column:
 def synthesize_orders(spark: SparkSession, zones: DataFrame, customers: DataFrame, employees: DataFrame, n: int = 10000, seed: int = 0) -> DataFrame:
     """``n`` stand-in orders shaped like landed orders."""
     points = sample_points_in_zones(spark, zones, n, seed)
-    keys = sample_dimension_keys(spark, customers, employees, n, seed)
     sid = F.col("sample_id")
     span = LAST_EVENT_SECOND - FIRST_EVENT_SECOND + 1
     seconds = F.lit(FIRST_EVENT_SECOND) + _pick(seed, "date", F.lit(span), sid)
-    return points.join(keys, "sample_id").select(
+    return _with_keys(points, customers, employees, seed).select(
         "sample_id",
         F.col("latitude").cast("float").alias("latitude"),
         F.col("longitude").cast("float").alias("longitude"),
