@@ -207,7 +207,9 @@ def read_store(catalog: DataFrame) -> DataFrame:
         return out
 
     schema = "file string, doc_id long, start long, n_tokens long, ids_crc32 long"
-    found = settle(catalog.groupBy("file").applyInPandas(read, schema), "token-store")
+    # Rows of the catalog are small and the shards behind them are not: spread by shard, not by bytes.
+    spread = catalog.repartition(max(1, catalog.select("file").distinct().count()), "file")
+    found = settle(spread.groupBy("file").applyInPandas(read, schema), "token-store")
     shards = found.groupBy("file").agg(F.min("doc_id").alias("first"), F.max(F.col("doc_id").isNull()).alias("unkeyed"), F.sum("n_tokens").alias("tokens"))
     # One row for each shard file.
     before = Window.orderBy(F.col("unkeyed").desc(), "first").rowsBetween(Window.unboundedPreceding, -1)
