@@ -1,11 +1,14 @@
 """Find licence texts and notices with a generalised suffix automaton.
 
-The automaton holds every run of words of all licence templates.  Reading a
-document word by word, it knows at each place the longest run ending there
-that stands in some template (the matching statistics).  Long matches of one
-template are chained in order, and a template whose words are mostly covered
-by a chain labels the document.  Fixed phrases are found by the same reading:
-a phrase ends wherever the current match ends with it.
+The automaton holds every run of words of all templates: whole licence texts
+and the usual notices.  Reading a document word by word, it knows at each
+place the longest run ending there that stands in some template (the matching
+statistics).  Long matches of one template are chained in order.  A chain
+counts if it covers a whole notice or a part of a longer text, and words it
+skips, in the document or in the template, count against it.  Where chains of
+several templates lie over each other, the best one labels the span.  Fixed
+phrases are found by the same reading: a phrase ends wherever the current
+match ends with it.
 """
 
 from __future__ import annotations
@@ -13,6 +16,9 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cache
+from importlib.resources import files
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,7 +37,7 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# The usual notices of public licences, by label.
+# The usual notices of public licences, by label.  The whole texts are in the folder ``licence_texts``.
 TEMPLATES = [
     ("mit", "Released under the MIT License."),
     (
@@ -53,37 +59,99 @@ TEMPLATES = [
         "following conditions are met",
     ),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0."),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("mpl-2", "Released under the Mozilla Public License, version 2.0."),
+    ("isc", "Released under the ISC License."),
+    ("bsd", "Released under the BSD License."),
+    ("gpl-2", "This work is licensed under the GNU General Public License, version 2."),
+    ("agpl-3", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("lgpl-3", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("lgpl-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    (
+        "agpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation",
+    ),
+    (
+        "lgpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation",
+    ),
+    (
+        "lgpl",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation",
+    ),
+    (
+        "lgpl-3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+        "any later version",
+    ),
+    (
+        "epl-2",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at https://www.eclipse.org/legal/epl-2.0",
+    ),
+    (
+        "epl-1",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 "
+        "which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+    ),
 ]
 
-# Shortest match that a chain takes, the part of a template a chain must cover,
+CREATIVE_COMMONS = {
+    "by": "Attribution",
+    "by-sa": "Attribution-ShareAlike",
+    "by-nc": "Attribution-NonCommercial",
+    "by-nd": "Attribution-NoDerivatives",
+    "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+for _code, _name in CREATIVE_COMMONS.items():
+    for _version in ("4.0 International", "3.0 Unported", "2.5 Generic", "2.0 Generic"):
+        # Before 4.0 the name was NoDerivs.
+        _full = f"Creative Commons {_name if _version[0] == '4' else _name.replace('Derivatives', 'Derivs')} {_version}"
+        TEMPLATES += [(f"cc-{_code}", f"This work is licensed under a {_full} License."), (f"cc-{_code}", _full)]
+        TEMPLATES += [(f"cc-{_code}", f"Licensed under CC {_code.upper()} {_version[:3]}."), (f"cc-{_code}", f"CC {_code.upper()} {_version[:3]}")]
+
+# Shortest match that a chain takes, the share of matched words it must reach,
 # and the words that may lie between two matches of a chain.
 LEAST_MATCH = 3
 LEAST_COVER = 0.8
 LARGEST_GAP = 8
+# Words of a template that are enough to tell that it is quoted; shorter ones must be there whole.
+LEAST_PART = 20
+
+
+def licence_texts() -> list[tuple[str, str]]:
+    """Label and text of each file of whole licence texts."""
+    found = sorted(files(__package__).joinpath("licence_texts").iterdir(), key=lambda file: file.name)
+    return [(file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in found if file.name.endswith(".txt")]
 
 
 def words_of(text: str) -> list[str]:
     return WORD.findall(text.translate(_LOWER))
 
 
-@dataclass
+@dataclass(slots=True)
 class _State:
     length: int
     link: int
-    ends: set[tuple[int, int]] = field(default_factory=set)
     step: dict[str, int] = field(default_factory=dict)
+    # Where the state's runs end in the templates: a range of the scanner's list of places.
+    first: int = 0
+    past: int = 0
 
 
 class LicenceScanner:
     """Suffix automaton of the templates and phrases, and the scan that reads documents with it."""
 
-    def __init__(self, templates: list[tuple[str, str]] = TEMPLATES, phrases: dict[str, str] = PHRASES):
-        self.templates = [(label, words_of(text)) for label, text in templates]
+    def __init__(self, templates: list[tuple[str, str]] | None = None, phrases: dict[str, str] = PHRASES):
+        """Without ``templates``, all notices and whole texts are looked for."""
+        self.templates = [(label, words_of(text)) for label, text in (TEMPLATES + licence_texts() if templates is None else templates)]
         self.phrases = [(words_of(text), label) for text, label in phrases.items()]
         self._states = [_State(0, -1)]
+        self._own: dict[int, list[tuple[int, int]]] = {}
         for number, (_, words) in enumerate(self.templates):
             self._add(words, number)
         for words, _ in self.phrases:
@@ -96,7 +164,7 @@ class LicenceScanner:
         for place, word in enumerate(words):
             last = self._extend(last, word)
             if number is not None:
-                self._states[last].ends.add((number, place))
+                self._own.setdefault(last, []).append((number, place))
 
     def _extend(self, last: int, word: str) -> int:
         states = self._states
@@ -116,7 +184,7 @@ class LicenceScanner:
     def _split(self, at: int, word: str, target: int) -> int:
         """Give the runs of ``target`` that are no longer than those of ``at`` plus ``word`` a state of their own."""
         states = self._states
-        states.append(_State(states[at].length + 1, states[target].link, set(), dict(states[target].step)))
+        states.append(_State(states[at].length + 1, states[target].link, dict(states[target].step)))
         clone = len(states) - 1
         while at != -1 and states[at].step.get(word) == target:
             states[at].step[word] = clone
@@ -125,11 +193,22 @@ class LicenceScanner:
         return clone
 
     def _finish(self) -> None:
-        """Hand the places where runs end down the suffix links, and mark where phrases end."""
+        """List the places where runs end so that each state's are a range, and mark where phrases end."""
         by_length = sorted(range(1, len(self._states)), key=lambda k: -self._states[k].length)
+        longer: list[list[int]] = [[] for _ in self._states]
         for k in by_length:
-            self._states[self._states[k].link].ends |= self._states[k].ends
-        self._states[0].ends = set()
+            longer[self._states[k].link].append(k)
+        self._places: list[tuple[int, int]] = []
+        waiting = [(k, False) for k in longer[0]]
+        while waiting:
+            k, done = waiting.pop()
+            if done:
+                self._states[k].past = len(self._places)
+                continue
+            self._states[k].first = len(self._places)
+            self._places += self._own.get(k, [])
+            waiting.append((k, True))
+            waiting += [(other, False) for other in longer[k]]
         self._phrase_ends: list[list[tuple[int, int]]] = [[] for _ in self._states]
         own = {}
         for number, (words, _) in enumerate(self.phrases):
@@ -140,6 +219,8 @@ class LicenceScanner:
         for k in reversed(by_length):
             self._phrase_ends[k] = self._phrase_ends[self._states[k].link] + own.get(k, [])
         self._vocabulary = frozenset(self._states[0].step)
+        # The fewest matched words that can label a span.
+        self._least = min((LEAST_COVER * min(len(words), LEAST_PART) for _, words in self.templates), default=0)
 
     def statistics(self, words: list[str]) -> Iterator[tuple[int, int, int]]:
         """Place, state and length of the longest template run ending at each word that is in any template."""
@@ -161,7 +242,8 @@ class LicenceScanner:
         """Phrase places and template spans of a text.
 
         ``phrases`` lists (start, end, label) and ``spans`` lists (start, end,
-        label, cover), all in words with ``end`` exclusive.
+        label, cover), all in words with ``end`` exclusive.  ``labels`` are the
+        licences of the spans and of the phrases outside them.
         """
         words = words_of(text)
         phrases, matches = [], []
@@ -170,57 +252,92 @@ class LicenceScanner:
             for size, number in self._phrase_ends[state]:
                 if size <= length:
                     phrases.append((place - size + 1, place + 1, self.phrases[number][1]))
-            if previous and (place != previous[0] + 1 or length != previous[2] + 1):
-                matches.append(previous)
+            if previous and previous[2] >= LEAST_MATCH:
+                # A match also ends for the templates that the next word leaves behind.
+                before, now = self._states[previous[1]], self._states[state]
+                if place != previous[0] + 1 or length != previous[2] + 1 or now.past - now.first < before.past - before.first:
+                    matches.append(previous)
             previous = (place, state, length)
-        if previous:
+        if previous and previous[2] >= LEAST_MATCH:
             matches.append(previous)
-        return {"words": len(words), "phrases": phrases, "spans": self._chain(matches)}
-
-    def _chain(self, matches: list[tuple[int, int, int]]) -> list[tuple[int, int, str, float]]:
-        """Chain the longest matches of each template in order; keep the chains that cover enough of it."""
-        open_: dict[int, list[int]] = {}
-        spans = []
+        spans, taken = self._best(self._chains(matches), len(words))
+        # A phrase inside a quoted notice is a part of that notice's own name.
+        labels = {span[2] for span in spans} | {label for start, end, label in phrases if 0 in taken[start:end]}
+        return {"words": len(words), "phrases": phrases, "spans": spans, "labels": sorted(labels)}
 
-        def close(number: int) -> None:
-            start, end, _, covered = open_.pop(number)
-            label, words = self.templates[number]
-            if covered >= LEAST_COVER * len(words):
-                spans.append((start, end, label, covered / len(words)))
+    def _chains(self, matches: list[tuple[int, int, int]]) -> list[tuple[int, bool, int, int, str, float]]:
+        """Chains of matches that cover enough: score, whether of a whole template, start, end, label and cover.
 
-        for place, state, length in matches:
-            if length < LEAST_MATCH:
-                continue
-            # Where a run stands twice in a template, its later place can follow more.
-            for number, last in sorted(self._states[state].ends):
-                first, start = last - length + 1, place - length + 1
-                chain = open_.get(number)
-                if chain and start <= chain[1] + LARGEST_GAP and last > chain[2]:
-                    # Words that both matches hold count once, in the text as in the template.
-                    new = min(last - max(first - 1, chain[2]), place + 1 - max(start, chain[1]))
-                    if new > 0:
-                        open_[number] = [chain[0], place + 1, last, chain[3] + new]
+        The score is the number of matched words less the skipped ones.
+        """
+        chains = []
+        # Start and end in the text, first place in the template, covered words and score of the best chain up to a template's place.
+        open_: dict[tuple[int, int], tuple[int, int, int, int, int]] = {}
+        reach = 0
+        for k, (place, state, length) in enumerate(matches):
+            start, end = place - length + 1, place + 1
+            if start > reach + LARGEST_GAP:
+                open_ = {}
+                # A short match far from any other cannot label anything.
+                if length < self._least and (k + 1 == len(matches) or matches[k + 1][0] - matches[k + 1][2] + 1 > end + LARGEST_GAP):
                     continue
-                if chain:
-                    if place + 1 <= chain[1] + LARGEST_GAP and length <= chain[3]:
-                        continue
-                    close(number)
-                open_[number] = [start, place + 1, last, length]
-        for number in list(open_):
-            close(number)
-        return sorted(spans)
+            reach = end
+            ended = []
+            for number, last in self._places[self._states[state].first : self._states[state].past]:
+                label, words = self.templates[number]
+                part = min(len(words), LEAST_PART)
+                first = last - length + 1
+                best = (start, end, first, length, length)
+                low = first - 1 - LARGEST_GAP
+                near = range(low, last) if last - low < len(open_) else [at for other, at in open_ if other == number and low <= at < last]
+                for at in near:
+                    chain = open_.get((number, at))
+                    if chain and chain[1] + LARGEST_GAP >= start:
+                        # Words that both matches hold count once, in the text as in the template.
+                        covered = chain[3] + min(last - max(first - 1, at), end - max(start, chain[1]))
+                        score = 2 * covered - max(end - chain[0], last + 1 - chain[2])
+                        if covered > chain[3] and score > max(best[4], chain[4]):
+                            best = (chain[0], end, chain[2], covered, score)
+                ended.append(((number, last), best))
+                size = max(end - best[0], last + 1 - best[2], part)
+                if best[3] >= LEAST_COVER * size:
+                    chains.append((2 * best[3] - size, best[3] >= LEAST_COVER * len(words), best[0], end, label, best[3] / size))
+            open_.update(ended)
+        return chains
+
+    def _best(self, chains: list[tuple[int, bool, int, int, str, float]], size: int) -> tuple[list[tuple[int, int, str, float]], bytearray]:
+        """The best chain of each span, and a mark for each word that is in one.
+
+        A whole notice goes before an equal part of a longer text.  Licences
+        that share the very words of a span all label it, unless the document
+        quotes one of them elsewhere in words of its own.
+        """
+        taken, spans = bytearray(size), []
+        chains.sort(key=lambda c: (-c[0], not c[1], c[2:]))
+        for (_, _, start, end), equal in groupby(chains, key=lambda c: c[:4]):
+            if 2 * taken.count(1, start, end) < end - start:
+                taken[start:end] = b"\1" * (end - start)
+                spans.append((start, end, {label: cover for *_, label, cover in equal}))
+        sure = {label for *_, labels in spans if len(labels) == 1 for label in labels}
+        return sorted((start, end, label, labels[label]) for start, end, labels in spans for label in (labels.keys() & sure or labels)), taken
+
+
+@cache
+def _all_licences() -> LicenceScanner:
+    return LicenceScanner()
 
 
 def scan_licences(docs: DataFrame, scanner: LicenceScanner | None = None) -> DataFrame:
     """Licence phrases and template spans of each row.
 
     Returns doc_id, n_words, phrases (start, end, label), spans (start, end,
-    label, cover) and score, the best cover of any span, or 1 if a phrase is
-    there.  Null and empty texts have no words and score 0.
+    label, cover), labels (of the spans and of the phrases outside them) and
+    score, the best cover of any span, or 1 if a phrase is there.  Null and empty texts have no words and score 0.
     """
-    scanner = scanner or LicenceScanner()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each Python process builds the large automaton once; it is not sent with the tasks.
+        reader = scanner or _all_licences()
         place = [("start", pa.int64()), ("end", pa.int64()), ("label", pa.string())]
         phrases, spans = pa.list_(pa.struct(place)), pa.list_(pa.struct([*place, ("cover", pa.float64())]))
 
@@ -228,18 +345,19 @@ def scan_licences(docs: DataFrame, scanner: LicenceScanner | None = None) -> Dat
             return [dict(zip(names, row)) for row in rows]
 
         for batch in slices(batches):
-            found = [scanner.scan(text or "") for text in batch.column(1).to_pylist()]
+            found = [reader.scan(text or "") for text in batch.column(1).to_pylist()]
             columns = [
                 batch.column(0),
                 pa.array([f["words"] for f in found], pa.int64()),
                 pa.array([structs(f["phrases"], ("start", "end", "label")) for f in found], phrases),
                 pa.array([structs(f["spans"], ("start", "end", "label", "cover")) for f in found], spans),
+                pa.array([f["labels"] for f in found], pa.list_(pa.string())),
                 pa.array([1.0 if f["phrases"] else max((span[3] for span in f["spans"]), default=0.0) for f in found]),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "phrases", "spans", "score"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "phrases", "spans", "labels", "score"])
 
     schema = (
         "doc_id long, n_words long, phrases array<struct<start:long,end:long,label:string>>, "
-        "spans array<struct<start:long,end:long,label:string,cover:double>>, score double"
+        "spans array<struct<start:long,end:long,label:string,cover:double>>, labels array<string>, score double"
     )
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, schema)

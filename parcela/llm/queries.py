@@ -99,7 +99,7 @@ def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
         F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.array_union(named, F.col("spans.label"))), ",").alias("labels"),
+        F.array_join("labels", ",").alias("labels"),
         "score",
         "spans",
     )

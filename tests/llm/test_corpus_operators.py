@@ -222,6 +222,36 @@ def test_licence_templates_are_covered():
     assert scanner.scan("the license of this work is under the table")["spans"] == []
 
 
+def _licences(text: str) -> set[str]:
+    return {span[2] for span in licences.LicenceScanner().scan("Some words before. " + text + " And after.")["spans"]}
+
+
+def test_only_the_named_licence_labels_a_notice():
+    work, program = "This work is licensed under a Creative Commons {} License.", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation."
+    assert _licences(work.format("Attribution-NonCommercial 4.0 International")) == {"cc-by-nc"}
+    assert _licences(work.format("Attribution-NoDerivs 3.0 Unported")) == {"cc-by-nd"}
+    assert _licences(work.format("Attribution 4.0 International")) == {"cc-by"}
+    assert [_licences(program.format(name)) for name in ("General", "Affero General", "Lesser General")] == [{"gpl"}, {"agpl"}, {"lgpl"}]
+
+
+def test_a_phrase_inside_a_notice_does_not_label_it():
+    scanner = licences.LicenceScanner()
+    assert scanner.scan("Licensed under CC BY-NC-ND 4.0.")["labels"] == ["cc-by-nc-nd"]
+    assert scanner.scan("Use it under the MIT License")["labels"] == ["mit"]
+
+
+def test_licence_texts_and_their_parts_are_found():
+    scanner = licences.LicenceScanner()
+    for label, text in licences.licence_texts():
+        assert [span[2] for span in scanner.scan(text)["spans"]] == [label]
+        # A part that licences share is labelled with all of them.
+        words = text.split()
+        assert label in {span[2] for span in scanner.scan(" ".join(words[len(words) // 2 :][:60]))["spans"]}
+        # A few words changed here and there do not hide the text.
+        changed = " ".join("changed" if k % 40 == 39 else word for k, word in enumerate(words))
+        assert {span[2] for span in scanner.scan(changed)["spans"]} == {label}
+
+
 def test_toxicity_finds_documents_and_sentences(spark, odd):
     rng = np.random.default_rng(4)
     clean = ["river", "stone", "cloud", "garden", "window", "paper"]
