@@ -1,22 +1,22 @@
 """Language identification with interpolated Kneser-Ney character models.
 
-Every language has a model of four-character sequences, counted over all
+Every language has a model of four-character sequences, counted over the
 documents to learn from.  A document is given the language whose model needs
 the fewest nats per character (the length-normalised cross-entropy).  The
 models sit side by side in arrays sorted by the hashed sequence, so a batch
 of texts is scored by binary search.
 
-Two calibrations use a bounded sample of the documents: how the differences
-between cross-entropies turn into a probability, and how high the best
-cross-entropy may be before the text is rejected as being in none of the
-languages.
+Two calibrations use a fold of documents that is not counted: how the
+differences between cross-entropies turn into a probability (from a bounded
+sample), and how high each language's cross-entropy may be before a text is
+rejected as being in none of the languages (from all of the fold).
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -24,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcela.llm.common import slices
+from parcela.llm.common import fold_of, slices
 
 ORDER = 4
 UNDETERMINED = "und"
-# Documents that set the two calibrations, and the share of them not to reject.
+# One fold in so many sets the calibrations; so many of its documents set the probabilities.
+CALIBRATION_FOLDS = 9
 CALIBRATION_DOCUMENTS = 2_000
+# The share of each language's documents not to reject.
 ACCEPTED = 0.995
 
 _BETWEEN = re.compile(r"[\W\d_]+")
@@ -136,12 +138,12 @@ class CharacterModel:
 
 @dataclass
 class LanguageModel:
-    """The languages' models, the sharpness of their comparison, and the highest cross-entropy accepted."""
+    """The languages' models, the sharpness of their comparison, and the highest cross-entropy accepted for each."""
 
     languages: list[str]
     models: list[CharacterModel]
     sharpness: float = 1.0
-    limit: float = np.inf
+    limits: np.ndarray = field(default_factory=lambda: np.empty(0))
 
     def cross_entropies(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Nats per character, one row per text and one column per language, and the texts' lengths."""
@@ -176,24 +178,53 @@ def _calibrate(model: LanguageModel, sample: pd.DataFrame) -> None:
         return -np.log(0.01 + 0.99 * model.chances(entropies, counts)[np.arange(len(truth)), truth]).mean()
 
     model.sharpness = min((0.25 * 2**k for k in range(10)), key=surprise)
-    model.limit = float(np.quantile(entropies.min(axis=1), ACCEPTED))
+
+
+def _limits(model: LanguageModel, apart: DataFrame) -> np.ndarray:
+    """The highest cross-entropy to accept for each language, from all documents ``apart`` that are found to be in theirs."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            entropies, counts = model.cross_entropies(batch.column(0).to_pylist())
+            found = np.array(model.languages, object)[entropies.argmin(axis=1)]
+            right = np.flatnonzero((counts > 0) & (found == np.array(batch.column(1).to_pylist(), object)))
+            # Rounded up, so that few distinct values are counted however many documents there are.
+            best = np.ceil(entropies[right].min(axis=1) * 1000) / 1000
+            yield pa.RecordBatch.from_arrays([pa.array(found[right], pa.string()), pa.array(best)], ["lang", "best"])
+
+    scored = apart.select("text", "lang").mapInArrow(score, "lang string, best double")
+    reach = F.percentile("best", F.lit(ACCEPTED)).alias("reach")
+    # Fewer documents than one to reject cannot show how far a language's texts reach.
+    shown = scored.groupBy("lang").agg(reach, F.count("*").alias("documents")).where(F.col("documents") >= round(1 / (1 - ACCEPTED)))
+    limits = {row["lang"]: row["reach"] for row in shown.collect()}
+    return np.array([limits.get(lang, np.inf) for lang in model.languages])
 
 
 def train(docs: DataFrame) -> LanguageModel:
     """Learn from the text and lang of all rows of ``docs`` that have both.
 
-    The driver receives the distinct four-character sequences of each
-    language, which an alphabet bounds however long the corpus is.
+    One fold of the rows is not counted and sets the calibrations instead,
+    except for languages that have rows nowhere else.  A language with
+    fewer than 200 documents to calibrate with has no limit.  The driver
+    receives the distinct four-character sequences of each language, which an
+    alphabet bounds however long the corpus is.
     """
-    counts = count_sequences(docs).toPandas()
+    known = docs.where("text IS NOT NULL AND lang IS NOT NULL")
+    in_fold = fold_of("doc_id", CALIBRATION_FOLDS) == 0
+    apart = known.where(in_fold)
+    counts = count_sequences(known.where(~in_fold)).toPandas()
+    only_apart = sorted({row["lang"] for row in apart.select("lang").distinct().collect()} - set(counts["lang"]))
+    if only_apart:
+        counts = pd.concat([counts, count_sequences(apart.where(F.col("lang").isin(only_apart))).toPandas()])
+        apart = apart.where(~F.col("lang").isin(only_apart))
     languages = sorted(set(counts["lang"]))
     by_lang = {lang: rows for lang, rows in counts.groupby("lang")}
     models = [CharacterModel(by_lang[x]["gram"].to_numpy("i8").view("u8"), by_lang[x]["count"].to_numpy()) for x in languages]
     model = LanguageModel(languages, models)
     if languages:
-        known = docs.where(F.col("text").isNotNull() & F.col("lang").isin(languages)).select("doc_id", "lang")
-        chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_DOCUMENTS)
-        _calibrate(model, docs.select("doc_id", "text").join(chosen, "doc_id").where("text IS NOT NULL").toPandas())
+        chosen = apart.select("doc_id", "lang").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CALIBRATION_DOCUMENTS)
+        _calibrate(model, apart.select("doc_id", "text").join(chosen, "doc_id").toPandas())
+        model.limits = _limits(model, apart)
     return model
 
 
@@ -202,13 +233,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``lang_pred`` is the likeliest learned language and ``score`` its
     probability; ``accepted`` is false where even its cross-entropy is beyond
-    what the languages' own texts reach.  Texts that are null or have no
+    what that language's own texts reach.  Texts that are null or have no
     letter are ``und`` with score 0, as is everything if nothing was learned.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             names = np.array([UNDETERMINED] * batch.num_rows, object)
+            accepted = np.zeros(batch.num_rows, bool)
             score, best = np.zeros(batch.num_rows), np.full(batch.num_rows, np.nan)
             if model.languages:
                 entropies, counts = model.cross_entropies([text or "" for text in batch.column(1).to_pylist()])
@@ -218,7 +250,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     names[full] = np.array(model.languages, object)[first]
                     score[full] = model.chances(entropies[full], counts[full])[np.arange(len(full)), first]
                     best[full] = entropies[full, first]
-            accepted = best <= model.limit
+                    accepted[full] = best[full] <= model.limits[first]
             columns = [batch.column(0), pa.array(names, pa.string()), pa.array(score), pa.array(best, from_pandas=True), pa.array(accepted)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score", "cross_entropy", "accepted"])
 

@@ -282,6 +282,21 @@ def test_held_out_accuracy(spark, data_dir):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_a_rare_language_is_accepted(spark):
+    # Made-up texts: few common words, and seven texts of many signs that each need more nats.
+    rng = np.random.default_rng(6)
+    rows = [(k, " ".join(rng.choice(["river", "stone", "cloud", "garden"], 20)), "en") for k in range(2000)]
+    rows += [(k, "".join(map(chr, rng.integers(0x4E00, 0x4E80, 60))), "zh") for k in range(2000, 2007)]
+    table = settle(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "rare-language")
+    model = language.train(table)
+    found = language.identify(table, model).toPandas()
+    rare = found[found["doc_id"] >= 2000]
+    assert set(rare["lang_pred"]) == {"zh"} and rare["accepted"].all()
+    assert 0.98 < found["accepted"].mean()
+    odd_one = spark.createDataFrame([(1, "qxzj wvkq zzxq jjqw")], "doc_id long, text string")
+    assert not language.identify(odd_one, model).first()["accepted"]
+
+
 def test_classifiers_without_labels(odd):
     none = odd.select("doc_id", F.lit(1).alias("quality")).limit(0)
     assert {r["score"] for r in quality.score_documents(odd, quality.train(odd, none)).collect()} == {0.5}
