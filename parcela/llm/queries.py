@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcela.llm import exact_dedup, language, licences, mixing, neighbours, packing, quality, simhash, token_store, toxicity
+from parcela.llm import byte_pairs, centroids, exact_dedup, language, licences, manifest, mixing, neighbours, packing, quality, simhash, token_store, toxicity
 from parcela.llm.common import fold_of
 from parcela.session import scratch_path
 from parcela.sources.tables import read_table
@@ -103,3 +103,36 @@ def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
         "score",
         "spans",
     )
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Byte-level BPE ids of each document, and the text they decode to, as digests."""
+    ranks = tokenizer_path("byte_bpe_50k.tiktoken")
+    decoded = byte_pairs.decode(byte_pairs.encode(read_table(spark, root, "documents"), ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("text_bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def clustered_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each 64-dimensional embedding, of eight, with its distance to the centroid."""
+    found = centroids.cluster(read_table(spark, root, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def proven_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Merkle proof of each document, and whether it finds a copy that lost its line ends.
+
+    Every second document, by the CRC-32 of its id, is checked against such a copy.
+    """
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    tampered = F.when(chosen, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    proven = manifest.proofs(manifest.leaves(read_table(spark, root, "documents"), {"text": tampered}))
+    folded = proven.withColumn("folded_root", manifest.folded_root(F.col("received"), F.col("path")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", manifest.path_digest(F.col("path")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
