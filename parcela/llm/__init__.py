@@ -3,7 +3,8 @@
 Each module holds one operator that takes and returns DataFrames:
 duplicates (``exact_dedup``, ``simhash``), classifiers (``toxicity``,
 ``quality``, ``language``), licence scans (``licences``), mixing
-(``mixing``), packing and token files (``packing``, ``token_store``) and
-vector search (``neighbours``).  ``queries`` applies them to a folder of
-tables.
+(``mixing``), packing, encoding and token files (``packing``,
+``byte_pairs``, ``token_store``), vector search and clusters
+(``neighbours``, ``centroids``) and proofs of integrity (``manifest``).
+``queries`` applies them to a folder of tables.
 """
