@@ -58,3 +58,8 @@ def valid_event_time(date="date") -> Column:
     """The date text when it is a valid event time, else NULL."""
     c = _col(date)
     return F.when(is_event_time(c), c)
+
+
+def utc_day(instant) -> Column:
+    """UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(instant)) / F.lit(86_400_000_000)).cast("int"))

@@ -130,6 +130,14 @@ def transition_table(text: str, max_depth: int) -> list[int]:
     return table
 
 
+def end_state(text: str, start_state: int) -> int:
+    """State after lexing ``text`` from ``start_state``, whatever the depth."""
+    text = text or ""
+    depth, mode = decode(start_state)
+    depth, mode, _, _ = _lex(text, _tokens(text), 0, depth, mode)
+    return encode(depth, mode)
+
+
 def cut_pieces(text: str, start_state: int) -> list[dict]:
     """Cut a chunk, lexed from ``start_state``, into object and gap pieces.
 

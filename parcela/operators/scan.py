@@ -52,9 +52,8 @@ def exclusive_scan(
     max_key: int | None = None,
     branching: int | None = None,
     step: Callable[[Column, Column], Column] | None = None,
-    seed: Column | DataFrame | None = None,
+    seed: Column | None = None,
     value_col: str | None = None,
-    seed_default: Column | None = None,
 ) -> DataFrame:
     """Fold ``value`` over all earlier rows of each partition.
 
@@ -68,9 +67,7 @@ def exclusive_scan(
     it is instead a running state: ``seed`` before a partition's first row
     and ``step(state, value)`` after each row, which must equal applying
     the combined values (``step(step(s, a), b) == step(s, combine(a, b))``).
-    Only that small state travels down the tree.  ``seed`` is a Column or a
-    DataFrame of (``partition_col``, ``seed``); partitions missing from it
-    start at ``seed_default`` (``identity`` when not given).
+    Only that small state travels down the tree.
 
     ``value`` and the payload are computed after rows meet their level-0
     group, spread over ``spark.sql.shuffle.partitions`` tasks, and level 0
@@ -111,15 +108,7 @@ def exclusive_scan(
         groups.append(g)
         items = g.select("_p", F.col("_pk").alias("_k"), F.col("_tot").alias("_v"))
 
-    top = groups[-1].select("_p", "_pk")
-    if seed is None:
-        state = top.withColumn("_pre", identity)
-    elif isinstance(seed, DataFrame):
-        seeds = seed.select(F.col(partition_col).alias("_p"), F.col("seed").alias("_seed"))
-        default = seed_default if seed_default is not None else identity
-        state = top.join(seeds, "_p", "left").withColumn("_pre", F.coalesce(F.col("_seed"), default)).drop("_seed")
-    else:
-        state = top.withColumn("_pre", seed)
+    state = groups[-1].select("_p", "_pk").withColumn("_pre", identity if seed is None else seed)
     for level in range(levels - 1, -1, -1):
         g = groups[level]
         joined = g.select("_p", "_pk", "_ch").join(state, ["_p", "_pk"])

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcela.functions.dates import is_event_time, valid_event_time
+from parcela.functions.dates import is_event_time, utc_day, valid_event_time
 from parcela.functions.geometry import finite_or_null, lat_to_mercator, lon_to_mercator
 from parcela.schemas import LANDED_ORDERS
 
@@ -107,10 +107,8 @@ def landed_quality_summary(landed: DataFrame) -> DataFrame:
 
 def arrival_lag_by_day(landed: DataFrame) -> DataFrame:
     """Rows landed per UTC day and the range of valid event dates they carry."""
-    # UTC calendar day from the instant itself, whatever the session time zone.
-    day = F.date_from_unix_date(F.floor(F.unix_micros("landed_at") / F.lit(86_400_000_000)).cast("int"))
     valid = valid_event_time("date")
-    return landed.groupBy(day.alias("landing_day")).agg(
+    return landed.groupBy(utc_day("landed_at").alias("landing_day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(valid).alias("dated_rows"),
         F.min(valid).alias("oldest_event"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcela.functions.dates import utc_day
 from parcela.sources import lake
 
 ROWS_PER_FILE = 1_000_000
@@ -23,8 +24,8 @@ def compact_by_day(landed: DataFrame, base: str, rows_per_file: int = ROWS_PER_F
     new layer replaces an older one only after its rows were found equal to
     the input's.  Returns landing_day, row_count and files of what was written.
     """
-    rows = landed.withColumns({"landing_day": F.to_date("landed_at"), "_row": F.monotonically_increasing_id()})
-    files = landed.groupBy(F.to_date("landed_at").alias("landing_day")).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
+    rows = landed.withColumns({"landing_day": utc_day("landed_at"), "_row": F.monotonically_increasing_id()})
+    files = landed.groupBy(utc_day("landed_at").alias("landing_day")).agg(F.ceil(F.count(F.lit(1)) / rows_per_file).alias("_files"))
     # All rows of one (day, file) pair meet in one task, and a task writes one file for each day.
     dealt = rows.join(files, "landing_day", "left").withColumn("_file", F.col("_row") % F.coalesce("_files", F.lit(1)))
     dealt = dealt.repartition("landing_day", "_file").select(*landed.columns, "landing_day")

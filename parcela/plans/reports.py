@@ -9,7 +9,7 @@ counts are written as two grouping levels so no ``Expand`` doubles the input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcela.functions.dates import valid_event_time
@@ -110,18 +110,24 @@ def gold_reports(silver: DataFrame, employees: DataFrame, years=DEFAULT_YEARS) -
 # --------------------------------------------------------- listings and joins
 
 
+def listing_columns() -> list[Column]:
+    """Columns of a delivery line, from a silver order joined with its customer."""
+    names = {
+        "order_id": "Numero_de_orden",
+        "quantity_products": "Cantidad_de_productos",
+        "name": "Nombre_cliente",
+        "phone": "Telefono_cliente",
+        "address": "Direccion_cliente",
+        "comuna": "Comuna",
+        "codigo_postal": "Codigo_postal",
+    }
+    return [F.col(column).alias(name) for column, name in names.items()]
+
+
 def delivery_listing(silver: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order with its customer's contact details, district and postal code."""
     cust = distinct_rows(customers.select("customer_id", "name", "phone", "address"))
-    return silver.join(cust, "customer_id", "inner").select(
-        F.col("order_id").alias("Numero_de_orden"),
-        F.col("quantity_products").alias("Cantidad_de_productos"),
-        F.col("name").alias("Nombre_cliente"),
-        F.col("phone").alias("Telefono_cliente"),
-        F.col("address").alias("Direccion_cliente"),
-        F.col("comuna").alias("Comuna"),
-        F.col("codigo_postal").alias("Codigo_postal"),
-    )
+    return silver.join(cust, "customer_id", "inner").select(*listing_columns())
 
 
 def _ranked(df: DataFrame, order_cols, n: int) -> DataFrame:

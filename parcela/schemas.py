@@ -30,6 +30,14 @@ ORDER_FEED = T.StructType(
     ]
 )
 
+FEED_CLOSES = T.StructType(
+    [
+        T.StructField("connection_id", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("closed_at", T.TimestampType()),
+    ]
+)
+
 CUSTOMERS = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),

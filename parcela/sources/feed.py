@@ -69,20 +69,16 @@ def _compose(f: Column, g: Column) -> Column:
     return F.transform(f, lambda s: F.when(s < 0, F.lit(-1)).otherwise(F.get(g, s)))
 
 
-def chunk_start_states(
-    feed: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, initial: DataFrame | None = None, max_seq: int | None = None
-) -> DataFrame:
+def chunk_start_states(feed: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, max_seq: int | None = None) -> DataFrame:
     """Distinct chunks with ``start_state`` and ``end_state``: the lexer state
     at their first character and after their last.
 
     Repeated (connection_id, seq) rows are copies and count once.
-    ``initial`` optionally gives a per-connection state before its first
-    chunk (``connection_id``, ``state``); otherwise connections start
-    between objects.  Where objects nest deeper than ``max_depth``, the scan
-    runs again with tables for twice the depth.
+    Connections start between objects.  Where objects nest deeper than
+    ``max_depth``, the scan runs again with tables for twice the depth.
     """
     while True:
-        scanned = _scan_states(feed, max_depth, initial, max_seq)
+        scanned = _scan_states(feed, max_depth, max_seq)
         start = F.coalesce(F.col("_pre"), F.lit(feed_lexer.OUT))
         # Beyond the table's depth a state is negative, or has no entry.
         reached = F.when(start >= 0, F.coalesce(F.get(F.col("_t"), start), F.lit(-1))).otherwise(-1)
@@ -91,11 +87,10 @@ def chunk_start_states(
         max_depth *= 2
 
 
-def _scan_states(feed: DataFrame, max_depth: int, initial: DataFrame | None, max_seq: int | None) -> DataFrame:
+def _scan_states(feed: DataFrame, max_depth: int, max_seq: int | None) -> DataFrame:
     """Chunks with ``_pre``, the state before them, and ``_t``, their transition table."""
     k = feed_lexer.n_states(max_depth)
     identity = F.sequence(F.lit(0), F.lit(k - 1))
-    seed = None if initial is None else initial.select("connection_id", F.col("state").alias("seed"))
 
     def step(state: Column, table: Column) -> Column:
         return F.when(state < 0, F.lit(-1)).otherwise(F.coalesce(F.get(table, state), F.lit(-1)))
@@ -111,22 +106,18 @@ def _scan_states(feed: DataFrame, max_depth: int, initial: DataFrame | None, max
         out_col="_pre",
         max_key=max_seq,
         step=step,
-        seed=seed if seed is not None else F.lit(feed_lexer.OUT),
+        seed=F.lit(feed_lexer.OUT),
         value_col="_t",
-        seed_default=F.lit(feed_lexer.OUT),
     )
 
 
-def feed_pieces(chunks_with_state: DataFrame, max_seq: int | None = None, initial: DataFrame | None = None) -> DataFrame:
+def feed_pieces(chunks_with_state: DataFrame, max_seq: int | None = None) -> DataFrame:
     """Cut chunks into pieces and tie each piece to its segment.
 
     A segment is one object (from its opening brace) or one run of text
     between objects, identified by the (seq, offset) where it starts; the
     run before a connection's first object starts at seq -1.  Each piece
     carries the ordinal its object gets if it closes in that piece.
-    ``initial`` optionally continues earlier text of a connection: its
-    open segment (``open_seq``, ``open_off``) and objects closed so far
-    (``closed``).
     """
     # The cut runs inside the scan, after it spreads chunks over tasks.
     pieces = _pieces_udf(F.col("chunk"), F.col("start_state"))
@@ -144,15 +135,6 @@ def feed_pieces(chunks_with_state: DataFrame, max_seq: int | None = None, initia
     def combine(a: Column, b: Column) -> Column:
         return F.struct(F.coalesce(b["last"], a["last"]).alias("last"), (a["closed"] + b["closed"]).alias("closed"))
 
-    seed = None
-    if initial is not None:
-        seed = initial.select(
-            "connection_id",
-            F.struct(
-                F.when(F.col("open_seq").isNotNull(), F.struct(F.col("open_seq").alias("seq"), F.col("open_off").alias("off"))).alias("last"),
-                F.coalesce(F.col("closed"), F.lit(0)).cast("bigint").alias("closed"),
-            ).alias("seed"),
-        )
     scanned = exclusive_scan(
         p,
         "connection_id",
@@ -163,8 +145,6 @@ def feed_pieces(chunks_with_state: DataFrame, max_seq: int | None = None, initia
         payload={"received_at": F.col("received_at"), "pieces": pieces},
         out_col="_pre",
         max_key=max_seq,
-        seed=seed,
-        seed_default=empty,
     )
     pre = F.coalesce(F.col("_pre"), empty)
     open_seq = F.coalesce(pre["last"]["seq"], F.lit(-1).cast("bigint"))
@@ -256,18 +236,22 @@ def _parse_udf(event: T.StructType, wide: bool):
     return parse
 
 
+def typed_objects(rows: DataFrame, text: Column, wide: bool = False) -> DataFrame:
+    """``rows`` with ``event``: whether the object ``text`` is a valid event, and its fields."""
+    return rows.withColumn("event", _parse_udf(schemas.WIDE_ORDER_EVENT if wide else schemas.ORDER_EVENT, wide)(text))
+
+
 def parse_order_events(objects: DataFrame, wide: bool = False) -> DataFrame:
     """Type every object: connection_id, position, valid and the seven fields.
 
     ``wide`` also accepts 64-bit ids and numbers sent as text.
     """
     event = schemas.WIDE_ORDER_EVENT if wide else schemas.ORDER_EVENT
-    parsed = objects.withColumn("_e", _parse_udf(event, wide)(F.col("object")))
-    return parsed.select(
+    return typed_objects(objects, F.col("object"), wide).select(
         "connection_id",
         "position",
-        F.col("_e.valid").alias("valid"),
-        *[F.col(f"_e.{f.name}").cast(f.dataType).alias(f.name) for f in event.fields],
+        F.col("event.valid").alias("valid"),
+        *[F.col(f"event.{f.name}").cast(f.dataType).alias(f.name) for f in event.fields],
         "object",
         "received_at",
     )

@@ -12,7 +12,7 @@ Layout under a lake root (any Hadoop-compatible URI):
 
 Writes are gzip Parquet and never delete anything.  A layer that is
 "replaced" gets a new version folder and readers take the latest committed
-one; a micro-batch writes its rows once under ``batch_id=N``.  Catalog tables
+one; what streams append is committed by Spark's own file sink.  Catalog tables
 are external tables over those folders: re-publishing re-points the table
 and never copies or appends rows.
 """
@@ -117,71 +117,10 @@ def read_latest(spark: SparkSession, base: str, schema=None) -> DataFrame | None
     return None if path is None else read_layer(spark, path, schema)
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
-    """Write a micro-batch's rows under ``base/batch_id=N`` exactly once.
-
-    If a committed copy of batch N exists (a replay after a restart), the
-    batch's deterministic rows are already there and nothing is written;
-    otherwise the rows go to a fresh attempt folder.  Nothing is deleted.
-    """
-    spark = df.sparkSession
-    batch_dir = f"{base.rstrip('/')}/batch_id={batch_id}"
-    if _committed_children(spark, batch_dir, "attempt="):
-        return
-    df.write.mode("errorifexists").option("compression", COMPRESSION).parquet(f"{batch_dir}/attempt=a{uuid.uuid4().hex}")
-
-
-def committed_batches(spark: SparkSession, base: str) -> list[int]:
-    """Batch ids under ``base`` with a committed attempt, ascending."""
-    ids = []
-    for name in _committed_dirs(spark, base, "batch_id="):
-        ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
-def _committed_dirs(spark: SparkSession, base: str, prefix: str) -> list[str]:
-    fs, hpath = _fs(spark, base)
-    if not fs.exists(hpath):
-        return []
-    return [
-        status.getPath().getName()
-        for status in fs.listStatus(hpath)
-        if status.isDirectory()
-        and status.getPath().getName().startswith(prefix)
-        and _committed_children(spark, f"{base.rstrip('/')}/{status.getPath().getName()}", "attempt=")
-    ]
-
-
-def read_batch(spark: SparkSession, base: str, batch_id: int) -> DataFrame | None:
-    """The rows of one committed micro-batch (None when it wrote no rows)."""
-    batch_dir = f"{base.rstrip('/')}/batch_id={batch_id}"
-    attempts = _committed_children(spark, batch_dir, "attempt=")
-    if not attempts:
-        return None
-    try:
-        return spark.read.parquet(f"{batch_dir}/{attempts[0]}")
-    except Exception as exc:
-        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
-def read_batches(spark: SparkSession, base: str) -> DataFrame | None:
-    """All micro-batch rows under ``base``, one committed attempt per batch.
-
-    Adds ``batch_id``.  Returns None when no batch was written yet.
-    """
-    # An attempt without _SUCCESS may hold part of its rows: a retry has them all.
-    folders = [f"{base.rstrip('/')}/batch_id={batch}" for batch in committed_batches(spark, base)]
-    paths = [f"{folder}/{_committed_children(spark, folder, 'attempt=')[0]}" for folder in folders]
-    if not paths:
-        return None
-    try:
-        return spark.read.option("basePath", base).parquet(*paths).drop("attempt")
-    except Exception as exc:
-        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, so that a stream can start before anything is written there."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
 
 
 def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:

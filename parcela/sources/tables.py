@@ -14,6 +14,7 @@ from parcela import schemas
 TABLE_SCHEMAS = {
     "landed_orders": schemas.LANDED_ORDERS,
     "order_feed": schemas.ORDER_FEED,
+    "feed_closes": schemas.FEED_CLOSES,
     "customers": schemas.CUSTOMERS,
     "employees": schemas.EMPLOYEES,
     "district_zones": schemas.DISTRICT_ZONES,

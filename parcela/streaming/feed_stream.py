@@ -1,240 +1,264 @@
-"""Land feed events continuously, carrying partial text between micro-batches.
-
-Chunks arrive in any order.  Per connection the job keeps a small progress
-record: the next ``seq`` it can consume, the lexer state there, the segment
-open at that point (its start and the pieces of text received so far) and
-how many objects have closed.  Each micro-batch:
-
-1. adds the new chunks to the pending set (copies of a pending or consumed
-   chunk are ignored);
-2. takes, per connection, the pending chunks that continue the consumed
-   text without a gap;
-3. cuts them with the same distributed splitter as the batch job, starting
-   from the carried state instead of the connection start;
-4. emits every object and stray-text run that closed, appends valid events
-   to the landed layer and rejects to the quarantine;
-5. writes the new progress, the still-open segment and the still-pending
-   chunks under ``batch_id=N``.
-
-Every write of batch N goes to folders of its own, overwritten on replay,
-and reads only take batches before N, so a replayed or restarted batch
-rewrites exactly the same rows: nothing is lost or emitted twice.  An object
-is emitted once its closing brace arrives; a chunk after a gap waits until
-the gap is filled.
+"""Land feed events continuously; Spark's keyed state carries each connection's open text.
+
+Reads of a connection arrive in any order and more than once.  The state of a
+connection is the number of the next read it can use, the text still open
+there, and the reads that came early.  A read in turn is cut on the spot:
+closed objects leave the state and are typed, and the file sink appends them
+to the landed layer or the quarantine exactly once.
+
+Text after a connection's last object, and reads behind one that is missing,
+can only be settled once no more is expected: when the connection has closed
+and all its reads are there, when nothing came for ``quiet_seconds``, or when
+the caller declares the input complete.  A read that still turns up takes the
+settlement back, and the connection goes on from where it was.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from parcela import schemas
+from parcela.functions import feed_lexer
 from parcela.sources import feed, lake
-from parcela.sources.feed import DEFAULT_MAX_DEPTH
+from parcela.streaming.silver_stream import file_stream_path, run
 
-PIECE_COLUMNS = ["connection_id", "seq", "received_at", "seg_seq", "seg_off", "kind", "text", "closed", "content", "ordinal"]
 EVENT_COLUMNS = ["connection_id", "position", *schemas.EVENT_FIELDS, "landed_at"]
 
+_READ_SCHEMA = "connection_id long, seq long, at long, chunk string, kind string"
+_FRAGMENT_SCHEMA = "connection_id long, settlement int, kind string, position int, text string, at long, missing_reads long, revision int"
+_LOG_SCHEMA = (
+    "connection_id long, settlement int, position int, "
+    + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.ORDER_EVENT.fields)
+    + ", reason string, fragment string, at timestamp, missing_reads long, revision int, layer string"
+)
 
-def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    from parcela.streaming.silver_stream import file_stream_path
 
-    reader = spark.readStream.schema(schemas.ORDER_FEED)
+def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, schema=schemas.ORDER_FEED) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(file_stream_path(spark, path))
 
 
-class FeedIngest:
-    """State and outputs of a continuous feed ingest under ``root``."""
+@dataclass
+class _Progress:
+    """What a connection has been cut into so far."""
 
-    def __init__(self, spark: SparkSession, root: str, max_depth: int = DEFAULT_MAX_DEPTH, on_events: Callable | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.max_depth = max_depth
-        self.on_events = on_events
+    next_seq: int = 0
+    lexer: int = feed_lexer.OUT
+    objects: int = 0
+    # The segment still open: its text, its last read, and its last read with stray text.
+    text: str = ""
+    last_at: int | None = None
+    content_at: int | None = None
+    early: int = 0
+    closing_seq: int | None = None
+    closed_at: int | None = None
+    settlement: int = 0
+    settled: bool = False
+    revision: int = 0
+    state: str = ""
+    missing: int | None = None
 
-    def _path(self, name: str) -> str:
-        return f"{self.root}/{name}"
 
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        lake.write_batch(df, self._path(name), batch_id)
+_PROGRESS_SCHEMA = (
+    "next_seq long, lexer int, objects int, text string, last_at long, content_at long, early long, closing_seq long, "
+    "closed_at long, settlement int, settled boolean, revision int, state string, missing long"
+)
 
-    def _snapshot(self, name: str, before: int) -> DataFrame | None:
-        """The full snapshot written by the latest batch before ``before``.
 
-        The latest committed batch is found from the folder listing, so an
-        empty snapshot (nothing pending, say) is not mistaken for a missing
-        one.  None when that snapshot is empty or no batch wrote one.
-        """
-        ids = [b for b in lake.committed_batches(self.spark, self._path(name)) if b < before]
-        if not ids:
-            return None
-        return lake.read_batch(self.spark, self._path(name), ids[-1])
-
-    def landed(self) -> DataFrame:
-        df = lake.read_batches(self.spark, self._path("landed"))
-        final = self._final("landed")
-        if df is not None and final is not None:
-            return df.select(*EVENT_COLUMNS).unionByName(final.select(*EVENT_COLUMNS))
-        if df is None:
-            return self.spark.createDataFrame([], "connection_id bigint, position int, " + ", ".join(
-                f"{f.name} {f.dataType.simpleString()}" for f in schemas.ORDER_EVENT.fields) + ", landed_at timestamp")
-        return df.select(*EVENT_COLUMNS)
-
-    def quarantine(self) -> DataFrame | None:
-        df = lake.read_batches(self.spark, self._path("quarantine"))
-        if df is None:
-            return None
-        df = df.drop("batch_id")
-        final = self._final("quarantine")
-        return df if final is None else df.unionByName(final.select(*df.columns))
-
-    def _cut(self, ready: DataFrame, starts: DataFrame | None, carried: DataFrame | None):
-        """Cut ready chunks, continuing each connection from its progress."""
-        initial_state = None if starts is None else starts.select("connection_id", "state")
-        initial_seg = None if starts is None else starts.select("connection_id", "open_seq", "open_off", "closed")
-        max_seq = ready.agg(F.max("seq")).first()[0] or 0
-        states = feed.chunk_start_states(ready, self.max_depth, initial=initial_state, max_seq=max_seq).checkpoint(eager=True)
-        touched = ready.select("connection_id").distinct()
-        pieces = feed.feed_pieces(states, max_seq=max_seq, initial=initial_seg).select(*PIECE_COLUMNS)
-        carried_untouched = None
-        if carried is not None:
-            carried = carried.select(*PIECE_COLUMNS)
-            pieces = carried.join(touched, "connection_id", "left_semi").unionByName(pieces)
-            carried_untouched = carried.join(touched, "connection_id", "left_anti")
-        pieces = pieces.checkpoint(eager=True)
-        segments = feed.feed_segments(pieces).checkpoint(eager=True)
-        return pieces, segments, states, touched, carried_untouched
-
-    def finish(self) -> None:
-        """Declare the input complete and settle what the stream still holds.
-
-        Chunks waiting behind a gap are cut as if the gap were not there (as
-        the batch ingest does), their closed objects land, and each
-        connection's last open segment is quarantined: an object as
-        'unterminated', text after the last object as 'stray_text'.  The
-        result is written as a new version of ``final/``, tagged with the
-        last micro-batch it follows; a later micro-batch makes it obsolete.
+class _Connection(StatefulProcessor):
+    """Cuts one connection's reads, in turn, into objects and stray text."""
+
+    _fragment = Row("connection_id", "settlement", "kind", "position", "text", "at", "missing_reads", "revision")
+
+    def __init__(self, quiet_seconds: float | None):
+        self._quiet = quiet_seconds
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._handle = handle
+        self._kept = handle.getValueState("progress", _PROGRESS_SCHEMA)
+        self._early = handle.getMapState("early", "seq long", "at long, chunk string")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        (connection,) = key
+        now, complete = self._load(), False
+        for row in rows:
+            if row["kind"] == "close":
+                now.closing_seq, now.closed_at = row["seq"], row["at"]
+            elif row["kind"] == "complete":
+                complete = True
+            elif row["seq"] >= now.next_seq and not (now.early and self._early.containsKey((row["seq"],))):
+                if now.settled:
+                    now.settled = False
+                    yield self._fragment(connection, now.settlement, "reopened", None, None, None, None, None)
+                if row["seq"] > now.next_seq:
+                    self._early.updateValue((row["seq"],), (row["at"], row["chunk"]))
+                    now.early += 1
+                    continue
+                yield from self._cut(connection, now, row["at"], row["chunk"])
+                while now.early and (found := self._early.getValue((now.next_seq,))) is not None:
+                    self._early.removeKey((now.next_seq,))
+                    now.early -= 1
+                    yield from self._cut(connection, now, *found)
+        whole = now.closing_seq is not None and now.closing_seq == now.next_seq and not now.early
+        if (whole or complete) and not now.settled:
+            yield from self._settle(connection, now)
+        yield from self._report(connection, now, whole)
+        if self._quiet is not None:
+            for timer in self._handle.listTimers():
+                self._handle.deleteTimer(timer)
+            if not now.settled:
+                self._handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + int(self._quiet * 1000))
+        self._kept.update(astuple(now))
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        now = self._load()
+        if not now.settled:
+            yield from self._settle(key[0], now)
+            self._kept.update(astuple(now))
+
+    def close(self) -> None:
+        pass
+
+    def _load(self) -> _Progress:
+        return _Progress(*tuple(self._kept.get())) if self._kept.exists() else _Progress()
+
+    def _cut(self, connection: int, now: _Progress, at: int, chunk: str, settlement: int | None = None) -> Iterator[Row]:
+        """Use the next read: what closes in it leaves, the rest stays open in ``now``."""
+        for piece in feed_lexer.cut_pieces(chunk, now.lexer):
+            if piece["new"]:
+                now.text, now.last_at, now.content_at = "", None, None
+            now.text += piece["text"]
+            now.last_at = at if piece["text"] else now.last_at
+            now.content_at = at if piece["content"] else now.content_at
+            if piece["closed"]:
+                if piece["kind"] == "object":
+                    yield self._fragment(connection, settlement, "object", now.objects, now.text, at, None, None)
+                    now.objects += 1
+                elif now.content_at is not None:
+                    yield self._fragment(connection, settlement, "stray_text", None, now.text.strip(feed_lexer.WHITESPACE), now.content_at, None, None)
+        now.lexer = feed_lexer.end_state(chunk, now.lexer)
+        now.next_seq += 1
+
+    def _settle(self, connection: int, now: _Progress) -> Iterator[Row]:
+        """Cut the reads behind a gap and what is still open, leaving ``now`` as it is."""
+        now.settlement, now.settled = now.settlement + 1, True
+        ahead = replace(now)
+        # As many as came early; most connections have none.
+        for _, found in sorted((tuple(seq), tuple(read)) for seq, read in self._early.iterator()) if now.early else ():
+            yield from self._cut(connection, ahead, *found, now.settlement)
+        if ahead.lexer != feed_lexer.OUT:
+            yield self._fragment(connection, now.settlement, "unterminated", None, ahead.text, ahead.last_at, None, None)
+        elif ahead.content_at is not None:
+            yield self._fragment(connection, now.settlement, "stray_text", None, ahead.text.strip(feed_lexer.WHITESPACE), ahead.content_at, None, None)
+        yield self._fragment(connection, now.settlement, "complete", None, None, None, None, None)
+
+    def _report(self, connection: int, now: _Progress, whole: bool) -> Iterator[Row]:
+        """Say so when the connection's state has changed."""
+        state, missing = "open", None
+        if now.closing_seq is not None:
+            early = sum(1 for seq in self._early.keys() if seq[0] < now.closing_seq) if now.early else 0
+            state, missing = "settled" if whole else "damaged", max(0, now.closing_seq - now.next_seq) - early
+        if (state, missing) != (now.state, now.missing):
+            now.state, now.missing, now.revision = state, missing, now.revision + 1
+            yield self._fragment(connection, None, state, None, None, now.closed_at, missing, now.revision)
+
+
+class FeedIngest:
+    """Outputs of a continuous feed ingest below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self._rows, self._complete = f"{self.root}/feed", f"{self.root}/complete"
+
+    def start(self, reads: DataFrame, closes: DataFrame | None = None, trigger: str | None = None, quiet_seconds: float | None = None) -> StreamingQuery:
+        """Cut and land the stream ``reads``; without a trigger, run over the available input and wait.
+
+        ``closes`` is a stream of connections' ends.  With ``quiet_seconds``
+        a connection settles once nothing came for so long, which takes a
+        trigger.  Progress depends on both, so keep them for a given root.
         """
-        done = lake.committed_batches(self.spark, self._path("progress"))
-        if not done:
-            return
-        last = done[-1]
-        after = last + 1
-        starts = self._snapshot("progress", after)
-        pending = self._snapshot("pending", after)
-        carried = self._snapshot("carry", after)
-        if pending is None:
-            pending = self.spark.createDataFrame([], "connection_id bigint, seq bigint, received_at timestamp, chunk string")
-        pieces, segments, _, _, carried_untouched = self._cut(pending, starts, carried)
-        if carried_untouched is not None:
-            segments = segments.unionByName(feed.feed_segments(carried_untouched))
-        parsed = feed.parse_order_events(feed.objects_of(segments.where(F.col("closed"))))
-        events = feed.landed_events(parsed).select(*EVENT_COLUMNS)
-        rejects = feed.quarantine_fragments(segments, parsed)
-        lake.write_version(events.withColumn("after_batch", F.lit(last)), self._path("final/landed"))
-        lake.write_version(rejects.withColumn("after_batch", F.lit(last)), self._path("final/quarantine"))
-
-    def _final(self, name: str) -> DataFrame | None:
-        """The settled rows of ``finish`` if no micro-batch came after it."""
-        df = lake.read_latest(self.spark, self._path(f"final/{name}"))
-        done = lake.committed_batches(self.spark, self._path("progress"))
-        if df is None or not done:
-            return None
-        return df.where(F.col("after_batch") == done[-1]).drop("after_batch")
-
-    def settled_events(self) -> DataFrame | None:
-        """Events that only ``finish`` landed: those behind gaps that are still open."""
-        return self._final("landed")
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.select("connection_id", "seq", "received_at", "chunk").dropDuplicates(["connection_id", "seq"])
-        progress = self._snapshot("progress", batch_id)
-        pending_prev = self._snapshot("pending", batch_id)
-        if progress is not None:
-            new = new.join(progress.select("connection_id", "next_seq"), "connection_id", "left").where(
-                F.col("next_seq").isNull() | (F.col("seq") >= F.col("next_seq"))
-            ).drop("next_seq")
-        pending = new if pending_prev is None else pending_prev.select(*new.columns).unionByName(new)
-        pending = pending.dropDuplicates(["connection_id", "seq"])
-        starts = (
-            progress.select("connection_id", "next_seq", "state", "open_seq", "open_off", "closed")
-            if progress is not None
-            else None
-        )
-        # A pending chunk is ready when every seq from the connection's next
-        # one up to it has arrived: ready chunks lie below the first missing
-        # seq.  Joins and aggregates only, so a busy connection is not
-        # gathered into one task.
-        if starts is None:
-            nexts = pending.select("connection_id").distinct().withColumn("next_seq", F.lit(0).cast("bigint"))
-        else:
-            nexts = pending.select("connection_id").distinct().join(
-                starts.select("connection_id", "next_seq"), "connection_id", "left"
-            ).select("connection_id", F.coalesce("next_seq", F.lit(0).cast("bigint")).alias("next_seq"))
-        candidates = pending.select("connection_id", (F.col("seq") + 1).alias("seq")).unionByName(
-            nexts.select("connection_id", F.col("next_seq").alias("seq"))
-        )
-        missing = candidates.join(pending.select("connection_id", "seq"), ["connection_id", "seq"], "left_anti")
-        first_gap = missing.groupBy("connection_id").agg(F.min("seq").alias("_gap"))
-        classified = (
-            pending.join(first_gap, "connection_id", "left")
-            .withColumn("_ready", F.col("seq") < F.col("_gap"))
-            .checkpoint(eager=True)
-        )
-        ready = classified.where("_ready").select("connection_id", "seq", "received_at", "chunk")
-        still_pending = classified.where(~F.col("_ready")).select("connection_id", "seq", "received_at", "chunk")
-
-        carried = self._snapshot("carry", batch_id)
-        pieces, segments, states, touched, carried_untouched = self._cut(ready, starts, carried)
-
-        closed = segments.where(F.col("closed"))
-        parsed = feed.parse_order_events(feed.objects_of(closed))
-        events = feed.landed_events(parsed).select(*EVENT_COLUMNS)
-        rejects = feed.quarantine_fragments(closed, parsed)
-        self._write(events, "landed", batch_id)
-        self._write(rejects, "quarantine", batch_id)
-
-        open_seg = segments.where(~F.col("closed")).select("connection_id", "seg_seq", "seg_off", "kind")
-        carry = pieces.join(open_seg, ["connection_id", "seg_seq", "seg_off", "kind"], "left_semi")
-        if carried_untouched is not None:
-            carry = carried_untouched.unionByName(carry)
-        self._write(carry, "carry", batch_id)
-        last = states.groupBy("connection_id").agg(F.max(F.struct("seq", "end_state")).alias("_l"))
-        closed_counts = closed.where(F.col("kind") == "object").groupBy("connection_id").agg(F.count(F.lit(1)).alias("_c"))
-        new_progress = (
-            last.join(open_seg.select("connection_id", F.col("seg_seq").alias("open_seq"), F.col("seg_off").alias("open_off")), "connection_id", "left")
-            .join(closed_counts, "connection_id", "left")
+        for folder in (self._rows, self._complete):
+            lake.make_folder(self.spark, folder)
+        rows = reads.select("connection_id", "seq", F.unix_micros("received_at").alias("at"), "chunk", F.lit("read").alias("kind"))
+        if closes is not None:
+            rows = rows.union(closes.select("connection_id", "seq", F.unix_micros("closed_at"), F.lit(None).cast("string"), F.lit("close")))
+        rows = rows.union(self.spark.readStream.schema(_READ_SCHEMA).parquet(self._complete))
+        processor = _Connection(quiet_seconds)
+        mode = "None" if quiet_seconds is None else "ProcessingTime"
+        fragments = rows.groupBy("connection_id").transformWithState(processor, _FRAGMENT_SCHEMA, "Append", mode)
+        writer = self._typed(fragments).writeStream.format("parquet").option("path", self._rows).partitionBy("layer")
+        return run(writer.option("checkpointLocation", f"{self.root}/checkpoint").outputMode("append"), trigger)
+
+    def _typed(self, fragments: DataFrame) -> DataFrame:
+        """Objects as events of the landed layer; the rest, and invalid ones, as rejects."""
+        at, is_object = F.timestamp_micros("at"), F.col("kind") == "object"
+        parsed = feed.typed_objects(fragments, F.when(is_object, F.col("text")))
+        event, valid = F.col("event"), is_object & F.col("event.valid")
+        rejected = is_object | F.col("kind").isin("stray_text", "unterminated")
+        return parsed.select(
+            "connection_id",
+            "settlement",
+            F.when(valid, F.col("position")).alias("position"),
+            *[event[f.name].cast(f.dataType).alias(f.name) for f in schemas.ORDER_EVENT.fields],
+            F.when(is_object, F.lit("invalid_event")).otherwise(F.col("kind")).alias("reason"),
+            F.when(~valid, F.col("text")).alias("fragment"),
+            at.alias("at"),
+            "missing_reads",
+            "revision",
+            F.when(valid, "landed").when(rejected, "quarantine").otherwise("connections").alias("layer"),
         )
-        if starts is not None:
-            new_progress = new_progress.join(starts.select("connection_id", F.col("closed").alias("_pc")), "connection_id", "left")
-        else:
-            new_progress = new_progress.withColumn("_pc", F.lit(0).cast("bigint"))
-        new_progress = new_progress.select(
+
+    def declare_complete(self) -> None:
+        """Ask every connection that isn't settled to settle, when the stream runs next."""
+        done = self._standing("connections").where("reason = 'complete'").select("connection_id")
+        open_ = self._log("connections").select("connection_id").distinct().join(done, "connection_id", "left_anti")
+        request = open_.selectExpr("connection_id", "CAST(NULL AS long) AS seq", "CAST(NULL AS long) AS at", "CAST(NULL AS string) AS chunk", "'complete' AS kind")
+        if not request.isEmpty():
+            request.write.mode("append").parquet(self._complete)
+
+    def _log(self, layer: str) -> DataFrame:
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(self._rows).where(F.col("layer") == layer)
+
+    def _standing(self, layer: str) -> DataFrame:
+        """Rows of a layer without those of settlements that were taken back."""
+        reopened = self._log("connections").where("reason = 'reopened'").select("connection_id", "settlement")
+        return self._log(layer).join(reopened, ["connection_id", "settlement"], "left_anti")
+
+    def landed(self, settled: bool | None = None) -> DataFrame:
+        """Events landed so far; with ``settled``, only those that a settlement landed, or only the others."""
+        rows = self._standing("landed")
+        if settled is not None:
+            rows = rows.where(F.col("settlement").isNotNull() == settled)
+        return rows.withColumnRenamed("at", "landed_at").select(*EVENT_COLUMNS)
+
+    def landed_stream(self) -> DataFrame:
+        """The events that no later read can take back, as a stream."""
+        rows = self.spark.readStream.schema(_LOG_SCHEMA).parquet(self._rows).where("layer = 'landed' AND settlement IS NULL")
+        return rows.withColumnRenamed("at", "landed_at").select(*EVENT_COLUMNS)
+
+    def quarantine(self) -> DataFrame:
+        """Text that gave no event, with the reason."""
+        return self._standing("quarantine").select("connection_id", "reason", "fragment", F.col("at").alias("received_at"))
+
+    def connections(self) -> DataFrame:
+        """Latest state of every connection, with its events and rejects once it is settled."""
+        latest = self._log("connections").where("revision IS NOT NULL").groupBy("connection_id").agg(F.max(F.struct("revision", "reason", "at", "missing_reads")).alias("last"))
+        counts = [
+            self._standing(layer).groupBy("connection_id").agg(F.count("*").alias(name)) for layer, name in (("landed", "events"), ("quarantine", "rejects"))
+        ]
+        settled = F.col("last.reason") == "settled"
+        return latest.join(counts[0], "connection_id", "left").join(counts[1], "connection_id", "left").select(
             "connection_id",
-            (F.col("_l.seq") + 1).alias("next_seq"),
-            F.col("_l.end_state").alias("state"),
-            "open_seq",
-            "open_off",
-            (F.coalesce("_pc", F.lit(0)) + F.coalesce("_c", F.lit(0))).cast("bigint").alias("closed"),
+            F.col("last.reason").alias("state"),
+            F.col("last.at").alias("closed_at"),
+            F.col("last.missing_reads").alias("missing_reads"),
+            *[F.when(settled, F.coalesce(name, F.lit(0))).alias(name) for name in ("events", "rejects")],
         )
-        if starts is not None:
-            kept = starts.join(touched, "connection_id", "left_anti")
-            new_progress = kept.select(*new_progress.columns).unionByName(new_progress)
-        self._write(new_progress, "progress", batch_id)
-        self._write(still_pending, "pending", batch_id)
-        if self.on_events is not None:
-            landed = lake.read_batches(self.spark, self._path("landed"))
-            self.on_events(landed.where(F.col("batch_id") == batch_id).drop("batch_id"), batch_id)
-
-
-def run_feed_stream(ingest: FeedIngest, source: DataFrame, checkpoint: str, trigger: str | None = None):
-    writer = source.writeStream.foreachBatch(ingest.process_batch).option("checkpointLocation", checkpoint)
-    if trigger:
-        return writer.trigger(processingTime=trigger).start()
-    q = writer.trigger(availableNow=True).start()
-    q.awaitTermination()
-    return q

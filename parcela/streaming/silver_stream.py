@@ -1,37 +1,48 @@
 """Keep silver (and what depends on it) current as landed orders stream in.
 
-Landed rows arrive in any order and an order_id may be redelivered, even
-with a winning row long after its first delivery, and event dates are
-years old, so no watermark can bound the state without dropping orders.
-The silver store is therefore log-structured:
-
-* each micro-batch deduplicates its own rows, compares them with the
-  current winners of the same ids and writes only the ids whose winner
-  changed to ``log/batch_id=N`` (overwriting that folder, so a replayed batch
-  rewrites the same rows);
-* the current silver layer is the winner per order_id over the whole log,
-  the same ``min`` fold as the batch dedup, so it equals ``build_silver``
-  over everything received, whatever the arrival order.
-
-Derived outputs subscribe as sinks and get, per batch, the new winners and
-the winners they replace, so totals can be maintained by deltas.
+Landed rows arrive in any order, an order_id may be redelivered with a row
+that wins over the one kept, and event dates are years old, so no watermark
+can drop anything.  Spark's keyed state (RocksDB on the executors, saved with
+the stream's checkpoint) holds the winner of each order_id, by hash bucket of
+ids.  A micro-batch looks up only the ids it brings; what came before is not
+read again.
+
+What leaves the state is a stream of changes: ``op`` 1 for a row that becomes
+its order's winner and -1 for the row it replaces, both with a ``revision``
+number.  Spark's file sink appends them exactly once.  Silver is the changes
+that nothing took back, and totals are streaming aggregates in which a
+replaced row counts as minus one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import math
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from parcela import schemas
 from parcela.operators import silver as silver_ops
-from parcela.operators.dedupe import WINNER_ORDER, dedupe_by_winner
+from parcela.operators.dedupe import WINNER_ORDER
 from parcela.operators.spatial import CellIndex
+from parcela.plans.reports import DEFAULT_YEARS, in_years
 from parcela.sources import lake
 
 LANDED_COLUMNS = [f.name for f in schemas.LANDED_ORDERS.fields]
-ENRICHED_COLUMNS = LANDED_COLUMNS + ["day", "month", "year", "time", "comuna", "codigo_postal"]
+
+# A kept row: the landed columns (the time as microseconds), its zones and its revision.
+_KEPT = [*LANDED_COLUMNS, "comuna", "codigo_postal", "revision"]
+_KEPT_SCHEMA = (
+    "latitude float, longitude float, date string, customer_id long, employee_id long, quantity_products int, "
+    "order_id string, landed_at long, comuna string, codigo_postal string, revision int"
+)
+CHANGE_SCHEMA = _KEPT_SCHEMA.replace("landed_at long", "landed_at timestamp") + ", op int, day string, month string, year string, time string"
+
+# Groups of order ids.  A stream's checkpoint depends on it, and no more tasks than this can share the state.
+BUCKETS = 1024
 
 
 def file_stream_path(spark: SparkSession, path: str) -> str:
@@ -51,272 +62,175 @@ def read_landed_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(file_stream_path(spark, path))
 
 
-@dataclass
-class SilverStore:
-    """Log-structured silver layer under ``root``.
+# ----------------------------------------------------------- winners by order
+
+
+def _rank(row) -> tuple:
+    """Sort key of the winner rule: fields in order, NULLs last, NaN after all numbers."""
+    values = (row[_KEPT.index(column)] for column in WINNER_ORDER)
+    return tuple((v is None, isinstance(v, float) and math.isnan(v), 0 if v is None or v != v else v) for v in values)
+
+
+class _Winners(StatefulProcessor):
+    """Keeps the winner of each order id in a bucket and reports every change."""
+
+    _change = Row(*_KEPT, "op")
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._kept = handle.getMapState("winners", "id string", _KEPT_SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        best = {}
+        for row in rows:
+            held = best.get(row["id"])
+            if held is None or _rank(row) < _rank(held):
+                best[row["id"]] = row
+        for order, row in best.items():
+            old = self._kept.getValue((order,))
+            if old is not None and _rank(old) <= _rank(row):
+                continue
+            new = (*tuple(row)[: len(_KEPT) - 1], 0 if old is None else old[-1] + 1)
+            self._kept.updateValue((order,), new)
+            yield self._change(*new, 1)
+            if old is not None:
+                yield self._change(*old, -1)
 
-    Without an index for a zone layer, that layer's label stays NULL.
+    def close(self) -> None:
+        pass
+
+
+def winner_changes(landed: DataFrame, district_index: CellIndex | None, postal_index: CellIndex | None, buckets: int = BUCKETS) -> DataFrame:
+    """Changes to the winners of a stream of landed orders (``CHANGE_SCHEMA``).
+
+    Without an index for a zone layer, that layer's label stays NULL.  Rows
+    get their zones before they are kept, so that a row that is taken back
+    carries the labels it was given, even if the layers have changed since.
     """
+    rows = landed.select(*LANDED_COLUMNS).withColumns({"comuna": F.lit(None).cast("string"), "codigo_postal": F.lit(None).cast("string")})
+    if district_index is not None:
+        rows = silver_ops.assign_district(rows, district_index)
+    if postal_index is not None:
+        rows = silver_ops.assign_postal_code(rows, postal_index)
+    rows = rows.withColumns({"landed_at": F.unix_micros("landed_at"), "revision": F.lit(0)}).select(
+        *_KEPT,
+        # State keys can't be null: ids start with "=", and a missing one is "-".
+        F.coalesce(F.concat(F.lit("="), "order_id"), F.lit("-")).alias("id"),
+        F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int").alias("bucket"),
+    )
+    changes = rows.groupBy("bucket").transformWithState(_Winners(), f"{_KEPT_SCHEMA}, op int", "Append", "None")
+    return silver_ops.split_order_date(changes.withColumn("landed_at", F.timestamp_micros("landed_at")))
 
-    spark: SparkSession
-    root: str
-    district_index: CellIndex | None
-    postal_index: CellIndex | None
-    sinks: list = field(default_factory=list)
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root.rstrip('/')}/log"
+# ------------------------------------------------------------ logs of changes
 
-    def _log(self) -> DataFrame | None:
-        return lake.read_batches(self.spark, self.log_path)
 
-    def winners(self, before_batch: int | None = None, ids: DataFrame | None = None) -> DataFrame | None:
-        """Current winner rows (landed columns plus enrichment) per order_id.
+class ChangeLog:
+    """A table of changes below ``folder``, written and read by streams."""
 
-        With ``ids`` (a DataFrame of ``order_id``) only those ids are
-        resolved: the whole log is read, and its rows of other ids are
-        dropped before anything is shuffled by id.
-        """
-        log = self._log()
-        if log is None:
-            return None
-        if before_batch is not None:
-            log = log.where(F.col("batch_id") < before_batch)
-        log = log.select(*ENRICHED_COLUMNS)
-        if ids is not None:
-            keys = ids.select(F.col("order_id").alias("_id")).distinct()
-            log = log.join(keys, log["order_id"].eqNullSafe(keys["_id"]), "left_semi")
-        return dedupe_by_winner(log, "order_id", WINNER_ORDER)
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self.spark, self.folder, self.schema = spark, folder, schema
+        self.rows = f"{folder}/rows"
+
+    def write(self, changes: DataFrame, trigger: str | None = None) -> StreamingQuery:
+        """Append the stream ``changes``; without a trigger, run over the available input and wait."""
+        lake.make_folder(self.spark, self.rows)
+        writer = changes.writeStream.format("parquet").option("path", self.rows).option("checkpointLocation", f"{self.folder}/checkpoint")
+        return run(writer.outputMode("append"), trigger)
+
+    def stream(self) -> DataFrame:
+        return self.spark.readStream.schema(self.schema).parquet(self.rows)
 
     def current(self) -> DataFrame:
-        """The silver layer: one row per order_id in the silver schema."""
-        w = self.winners()
-        if w is None:
-            return self.spark.createDataFrame([], schemas.SILVER)
-        return silver_ops.conform_silver(w)
-
-    def enrich(self, landed: DataFrame) -> DataFrame:
-        df = silver_ops.split_order_date(landed)
-        df = df.withColumns({"comuna": F.lit(None).cast("string"), "codigo_postal": F.lit(None).cast("string")})
-        if self.district_index is not None:
-            df = silver_ops.assign_district(df, self.district_index)
-        if self.postal_index is not None:
-            df = silver_ops.assign_postal_code(df, self.postal_index)
-        return df.select(*ENRICHED_COLUMNS)
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of landed rows into the log, then notify sinks."""
-        candidates = dedupe_by_winner(batch.select(*LANDED_COLUMNS), "order_id", WINNER_ORDER).checkpoint(eager=True)
-        old = self.winners(before_batch=batch_id, ids=candidates)
-        if old is None:
-            replaced = None
-            changed = candidates
-        else:
-            # Read the log once: the winners are compared, merged and handed to the sinks.
-            old = old.checkpoint(eager=True)
-            merged = dedupe_by_winner(old.select(*LANDED_COLUMNS).unionByName(candidates), "order_id", WINNER_ORDER)
-            same = [merged[c].eqNullSafe(old[c]) for c in LANDED_COLUMNS]
-            cond = same[0]
-            for c in same[1:]:
-                cond = cond & c
-            changed = merged.join(old, cond, "left_anti")
-            replaced = old.join(changed.select("order_id"), old["order_id"].eqNullSafe(changed["order_id"]), "left_semi")
-        changed = self.enrich(changed).checkpoint(eager=True)
-        if replaced is not None:
-            replaced = replaced.checkpoint(eager=True)
-        lake.write_batch(changed, self.log_path, batch_id)
-        for sink in self.sinks:
-            sink.apply(self, changed, replaced, batch_id)
-
-
-def run_silver_stream(
-    store: SilverStore,
-    source: DataFrame,
-    checkpoint: str,
-    trigger: str | None = None,
-    query_name: str | None = None,
-):
-    """Start the stream; ``trigger`` None runs once over available input and waits."""
-    writer = source.writeStream.foreachBatch(store.process_batch).option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
+        """The rows that no later change took back, without op and revision.
+
+        Only the few rows taken back are looked up; the others stay where they are.
+        """
+        log = self.spark.read.schema(self.schema).parquet(self.rows)
+        gone = log.where("op = -1").select(F.col("order_id").alias("gone_id"), F.col("revision").alias("gone_revision"))
+        same = F.col("order_id").eqNullSafe(F.col("gone_id")) & (F.col("revision") == F.col("gone_revision"))
+        return log.where("op = 1").join(gone, same, "left_anti").drop("op", "revision")
+
+
+def run(writer, trigger: str | None) -> StreamingQuery:
+    """Start a stream every ``trigger``, or run it once over the available input and wait."""
     if trigger:
-        q = writer.trigger(processingTime=trigger).start()
-    else:
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-    return q
+        return writer.trigger(processingTime=trigger).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
+
+
+# --------------------------------------------------------------------- totals
 
 
-# ------------------------------------------------------------------- sinks
+def net_totals(changes: DataFrame, *keys: str) -> DataFrame:
+    """Orders and units for each combination of ``keys``, rows taken back subtracted.
 
+    ``units`` is NULL where no order has a quantity, as a plain sum would be.
+    """
+    quantity = F.col("quantity_products").cast("long")
+    sums = changes.groupBy(*keys).agg(
+        F.sum("op").alias("orders"), F.sum(F.col("op") * quantity).alias("sum"), F.sum(F.when(quantity.isNotNull(), F.col("op"))).alias("valued")
+    )
+    return sums.select(*keys, "orders", F.when(F.col("valued") > 0, F.col("sum")).alias("units"))
 
-class GoldRefreshSink:
-    """Recompute and replace the five gold reports after each changing batch."""
 
-    def __init__(self, lake_root: str, employees: DataFrame):
-        self.lake_root = lake_root
-        self.employees = employees
+def publish_totals(totals: DataFrame, publish: Callable[[DataFrame], None], checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Hand the whole table of a streaming aggregate to ``publish`` after each micro-batch.
 
-    def apply(self, store: SilverStore, changed: DataFrame, replaced, batch_id: int) -> None:
-        from parcela.plans import reports
+    The table's size follows its keys, not the orders behind it.
+    """
 
-        if changed.isEmpty():
-            return
-        # The store's log is the durable copy; the reports share one that lasts as long as they are written.
-        silver = store.current().persist()
+    def each(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.where("orders > 0").persist()
         try:
-            lake.write_gold_reports(store.spark, reports.gold_reports(silver, self.employees), self.lake_root)
+            publish(kept)
         finally:
-            silver.unpersist()
+            kept.unpersist()
 
+    return run(totals.writeStream.outputMode("complete").foreachBatch(each).option("checkpointLocation", checkpoint), trigger)
 
-class DistrictUnitsSink:
-    """Units per district in a year window, maintained by per-batch deltas.
 
-    Each batch adds the contribution of new winners and subtracts that of
-    the winners they replace, pre-aggregated per district, into
-    ``deltas/batch_id=N``.  Totals are the sum of all deltas: the store holds
-    one small row per district per batch, never a row per order.
-    """
+def district_units(totals: DataFrame) -> DataFrame:
+    """Units per district from totals by ``comuna`` and any other keys."""
+    return (
+        totals.groupBy(F.col("comuna").alias("Comuna"))
+        .agg(F.sum("units").cast("long").alias("total_quantity_products_sells"))
+        .orderBy(F.col("total_quantity_products_sells").desc_nulls_last())
+    )
 
-    def __init__(self, root: str, years=("2023", "2024")):
-        self.root = root.rstrip("/")
-        self.years = years
-
-    def _contrib(self, rows: DataFrame, sign: int) -> DataFrame:
-        lo, hi = self.years
-        return rows.where(F.col("year").between(lo, hi)).select(
-            F.col("comuna").alias("Comuna"),
-            (F.lit(sign) * F.coalesce(F.col("quantity_products").cast("bigint"), F.lit(0))).alias("units"),
-            (F.lit(sign) * F.col("quantity_products").isNotNull().cast("bigint")).alias("valued"),
-            F.lit(sign).cast("bigint").alias("orders"),
-        )
-
-    def apply(self, store: SilverStore, changed: DataFrame, replaced, batch_id: int) -> None:
-        parts = self._contrib(changed, 1)
-        if replaced is not None:
-            parts = parts.unionByName(self._contrib(replaced, -1))
-        deltas = parts.groupBy("Comuna").agg(F.sum("units").alias("units"), F.sum("valued").alias("valued"), F.sum("orders").alias("orders"))
-        lake.write_batch(deltas, f"{self.root}/deltas", batch_id)
-        lake.write_version(self.totals(store.spark), f"{self.root}/current")
-
-    def totals(self, spark: SparkSession) -> DataFrame:
-        d = lake.read_batches(spark, f"{self.root}/deltas")
-        if d is None:
-            return spark.createDataFrame([], "Comuna string, total_quantity_products_sells bigint")
-        agg = d.groupBy("Comuna").agg(F.sum("units").alias("u"), F.sum("valued").alias("v"), F.sum("orders").alias("n"))
-        return (
-            agg.where(F.col("n") > 0)
-            .select("Comuna", F.when(F.col("v") > 0, F.col("u")).cast("bigint").alias("total_quantity_products_sells"))
-            .orderBy(F.col("total_quantity_products_sells").desc_nulls_last())
-        )
-
-
-class LatestPerOrderSink:
-    """Per-order derived rows (listing lines, commissions), replaced when the winner changes.
-
-    Each batch writes, for every order whose winner changed, its derived rows
-    tagged with the batch id, plus a tombstone when it has none.  The
-    current rows of an order are those of its latest batch.
-    """
 
-    def __init__(self, root: str, derive, schema: str):
-        self.root = root.rstrip("/")
-        self.derive = derive
-        self.schema = schema
-
-    def apply(self, store: SilverStore, changed: DataFrame, replaced, batch_id: int) -> None:
-        silver_rows = silver_ops.conform_silver(changed)
-        derived = self.derive(silver_rows).withColumn("_present", F.lit(True))
-        ids = silver_rows.select(F.col("order_id").alias("_oid"))
-        tomb = ids.join(derived, ids["_oid"].eqNullSafe(derived["_oid"]), "left_anti")
-        tomb_rows = tomb.select(
-            "_oid", *[F.lit(None).cast(f.dataType).alias(f.name) for f in derived.schema.fields if f.name not in ("_oid", "_present")], F.lit(False).alias("_present")
-        )
-        out = derived.unionByName(tomb_rows).withColumn("batch_id", F.lit(batch_id))
-        lake.write_batch(out.drop("batch_id"), f"{self.root}/log", batch_id)
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        log = lake.read_batches(spark, f"{self.root}/log")
-        if log is None:
-            return spark.createDataFrame([], self.schema)
-        latest = log.groupBy("_oid").agg(F.max("batch_id").alias("_b"))
-        cur = log.join(latest, log["_oid"].eqNullSafe(latest["_oid"]) & (log["batch_id"] == latest["_b"]), "left_semi")
-        return cur.where(F.col("_present")).drop("_oid", "_present", "batch_id")
-
-
-class DistrictCustomersSink:
-    """Distinct customers per district in a year window, maintained per batch.
-
-    For every (district, customer) pair touched by a batch the sink looks up
-    the pair's order count so far, adds the batch's change (new winners
-    count +1, replaced winners -1) and writes the new counts.  A pair going
-    from 0 to positive adds a customer to its district, from positive to 0
-    removes one; those moves, and the district's order count, are written as
-    per-batch deltas of one row per district.  Each batch reads only the
-    pair counts of the pairs it touches, and the count is exact.
-    """
+def district_customers(totals: DataFrame) -> DataFrame:
+    """Distinct customers per district from totals by ``comuna`` and ``customer_id``."""
+    return totals.groupBy(F.col("comuna").alias("Comuna")).agg(F.count("customer_id").alias("num_customers")).orderBy(F.col("num_customers").desc())
+
+
+_GOLD_KEYS = ("report", "comuna", "customer_id", "employee_id", "sale_year")
+
+
+def gold_totals(changes: DataFrame, years=DEFAULT_YEARS) -> DataFrame:
+    """Totals behind the gold reports, all kept by one streaming aggregate."""
+
+    def keys(report: str, **columns) -> Column:
+        kinds = {"comuna": "string", "customer_id": "long", "employee_id": "long", "sale_year": "int"}
+        return F.struct(F.lit(report).alias("report"), *[columns.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items()])
+
+    groups = F.array(
+        keys("district", comuna=F.col("comuna"), customer_id=F.col("customer_id")),
+        keys("customer", customer_id=F.col("customer_id")),
+        keys("employee", employee_id=F.col("employee_id"), sale_year=F.col("year")),
+    )
+    return net_totals(in_years(changes, years).select("op", "quantity_products", F.explode(groups).alias("keys")).select("op", "quantity_products", "keys.*"), *_GOLD_KEYS)
+
 
-    def __init__(self, root: str, years=("2023", "2024")):
-        self.root = root.rstrip("/")
-        self.years = years
-
-    def _rows(self, rows: DataFrame, sign: int) -> DataFrame:
-        lo, hi = self.years
-        return rows.where(F.col("year").between(lo, hi)).select(
-            F.col("comuna"), F.col("customer_id"), F.lit(sign).cast("bigint").alias("d")
-        )
-
-    def apply(self, store: SilverStore, changed: DataFrame, replaced, batch_id: int) -> None:
-        spark = store.spark
-        moves = self._rows(changed, 1)
-        if replaced is not None:
-            moves = moves.unionByName(self._rows(replaced, -1))
-        moves = moves.checkpoint(eager=True)
-        orders = moves.groupBy("comuna").agg(F.sum("d").alias("orders"))
-        touched = (
-            moves.where(F.col("customer_id").isNotNull())
-            .groupBy("comuna", "customer_id")
-            .agg(F.sum("d").alias("d"))
-            .where(F.col("d") != 0)
-        )
-        log = lake.read_batches(spark, f"{self.root}/pairs")
-        if log is None:
-            before = touched.select("comuna", "customer_id", "d", F.lit(0).cast("bigint").alias("old"))
-        else:
-            log = log.where(F.col("batch_id") < batch_id)
-            keys = touched.select(F.col("comuna").alias("_c"), F.col("customer_id").alias("_u"))
-            mine = log.join(keys, log["comuna"].eqNullSafe(keys["_c"]) & (log["customer_id"] == keys["_u"]), "left_semi")
-            latest = mine.groupBy("comuna", "customer_id").agg(F.max(F.struct("batch_id", "n")).alias("_l"))
-            latest = latest.select(F.col("comuna").alias("_c"), F.col("customer_id").alias("_u"), F.col("_l.n").alias("old"))
-            before = touched.join(
-                latest, touched["comuna"].eqNullSafe(latest["_c"]) & (touched["customer_id"] == latest["_u"]), "left"
-            ).select("comuna", "customer_id", "d", F.coalesce("old", F.lit(0)).cast("bigint").alias("old"))
-        after = before.withColumn("n", F.col("old") + F.col("d")).checkpoint(eager=True)
-        lake.write_batch(after.select("comuna", "customer_id", "n"), f"{self.root}/pairs", batch_id)
-        customers = after.groupBy("comuna").agg(
-            (F.sum(F.when((F.col("old") <= 0) & (F.col("n") > 0), 1).otherwise(0))
-             - F.sum(F.when((F.col("old") > 0) & (F.col("n") <= 0), 1).otherwise(0))).cast("bigint").alias("customers")
-        )
-        orders = orders.select(F.col("comuna").alias("_oc"), "orders")
-        customers = customers.select(F.col("comuna").alias("_cc"), "customers")
-        deltas = orders.join(customers, F.col("_oc").eqNullSafe(F.col("_cc")), "full").select(
-            F.coalesce(F.col("_oc"), F.col("_cc")).alias("Comuna"),
-            F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
-            F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"),
-        )
-        lake.write_batch(deltas, f"{self.root}/deltas", batch_id)
-        lake.write_version(self.totals(spark), f"{self.root}/current")
-
-    def totals(self, spark: SparkSession) -> DataFrame:
-        d = lake.read_batches(spark, f"{self.root}/deltas")
-        if d is None:
-            return spark.createDataFrame([], "Comuna string, num_customers bigint")
-        agg = d.groupBy("Comuna").agg(F.sum("orders").alias("o"), F.sum("customers").alias("c"))
-        return (
-            agg.where(F.col("o") > 0)
-            .select("Comuna", F.col("c").cast("bigint").alias("num_customers"))
-            .orderBy(F.col("num_customers").desc())
-        )
+def gold_reports(totals: DataFrame) -> dict[str, DataFrame]:
+    """The gold reports that are sums over orders, from ``gold_totals``."""
+    of = {report: totals.where(F.col("report") == report) for report in ("district", "customer", "employee")}
+    return {
+        "units_by_customer": of["customer"].select("customer_id", F.col("units").alias("total_quantity_products")).orderBy(F.col("total_quantity_products").desc_nulls_last()),
+        "units_by_employee_year": of["employee"]
+        .select("employee_id", "sale_year", F.col("units").alias("total_quantity_products_sells"))
+        .orderBy(F.col("employee_id").asc_nulls_first(), F.col("sale_year").asc_nulls_first()),
+        "units_by_district": district_units(of["district"]),
+        "customers_by_district": district_customers(of["district"]),
+    }

@@ -37,6 +37,16 @@ def test_compaction_bounds_the_files_of_a_day(spark, sf001, workdir):
     assert rows(lake.read_latest(spark, workdir).select(landed.columns)) == rows(landed)
 
 
+def test_compaction_takes_days_in_utc(spark, workdir):
+    rows_ = spark.sql("SELECT timestamp_micros(1735693200000000) AS landed_at")  # 2025-01-01 01:00 UTC
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Bogota")
+    try:
+        assert compaction.compact_by_day(rows_, workdir).selectExpr("string(landing_day)").first()[0] == "2025-01-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_failed_check_leaves_the_older_layer(spark, workdir):
     def refuse(written):
         raise RuntimeError("refused")

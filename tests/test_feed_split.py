@@ -135,13 +135,13 @@ def test_random_chunking_matches_reference(spark, texts, width, rnd):
 
 
 def test_objects_may_nest_to_any_depth(spark):
-    from parcela.sources import feed, lake
+    from parcela.sources import feed
 
     # Made-up chunks: one object 50 levels deep, cut while it is deep, and one after it.
     text = '{"a":' * 50 + "1" + "}" * 50 + '{"b":2}'
     rows = [(1, seq, None, text[at : at + 90]) for seq, at in enumerate(range(0, len(text), 90))]
     table = spark.createDataFrame(rows, "connection_id long, seq long, received_at timestamp, chunk string")
-    found = [r["object"] for r in feed.split_feed_objects(table).orderBy("position").collect()]
+    found = [r["object"] for r in feed.objects_of(feed.split_feed_segments(table)).orderBy("position").collect()]
     assert found == [text[:-7], text[-7:]]
 
 

@@ -6,6 +6,7 @@ import glob
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
 from conftest import rows
 from parcela import schemas
@@ -186,6 +187,91 @@ def test_district_totals_count_events_behind_a_gap(spark, sf001, workdir):
         assert rows(got) == rows(expected)
 
 
+def test_a_batch_reads_only_its_own_orders(spark, sf001, workdir):
+    from parcela.streaming.silver_stream import CHANGE_SCHEMA, ChangeLog, read_landed_stream, winner_changes
+
+    landed_dir = os.path.join(workdir, "landed")
+    paths = split_landed(spark, sf001, landed_dir, parts=6)
+    changes = winner_changes(read_landed_stream(spark, landed_dir, 1), None, None, buckets=16)
+    query = ChangeLog(spark, os.path.join(workdir, "changes"), CHANGE_SCHEMA).write(changes)
+    read = sorted(p["numInputRows"] for p in query.recentProgress if p["numInputRows"])
+    assert read == sorted(spark.read.parquet(path).count() for path in paths)
+
+
+def test_gold_reports_follow_the_silver_stream(spark, sf001, workdir):
+    from parcela.plans import reports
+    from parcela.sources import lake
+
+    landed_dir = os.path.join(workdir, "landed")
+    split_landed(spark, sf001, landed_dir)
+    work = os.path.join(workdir, "stream")
+    silver = stream_jobs.stream_refresh_silver(spark, sf001, work_dir=work, landed_path=landed_dir, max_files_per_trigger=1)
+    employees = jobs.OrderTables(spark, sf001).table("employees")
+    for name, report in reports.gold_reports(silver, employees).items():
+        if name != "order_commissions":
+            assert rows(lake.read_latest(spark, f"{work}/lake/gold/{name}")) == rows(report)
+
+
+# Made-up reads of connections by number: text, and whether a closing row follows.
+CONNECTIONS = {
+    1: (['{"order_id": "a"}', ' HELLO {"order_id": "b', '"}{"order'], True),
+    2: (['{"order_id": "c"}', '{"order_id": 5}'], True),
+    3: (['{"order_id": "d"}', "{", "}"], True),
+    4: (['{"order_id": "e"}'], False),
+    5: ([], True),
+}
+
+
+def _connection_tables(spark, folder, missing=()):
+    at = datetime(2024, 12, 30)
+    reads = [(c, i, at, text) for c, (texts, _) in CONNECTIONS.items() for i, text in enumerate(texts) if (c, i) not in missing]
+    closes = [(c, len(texts), at) for c, (texts, closed) in CONNECTIONS.items() if closed]
+    spark.createDataFrame(reads * 2, schemas.ORDER_FEED).write.mode("append").parquet(f"{folder}/order_feed.parquet")
+    spark.createDataFrame(closes * 2, schemas.FEED_CLOSES).write.mode("append").parquet(f"{folder}/feed_closes.parquet")
+
+
+def _states(df):
+    return {r["connection_id"]: (r["state"], r["missing_reads"], r["events"], r["rejects"]) for r in df.collect()}
+
+
+def test_connections_settle_once_closed_and_whole(spark, workdir):
+    _connection_tables(spark, workdir, missing=[(3, 1)])
+    work = os.path.join(workdir, "stream")
+    done = {1: ("settled", 0, 2, 2), 2: ("settled", 0, 1, 1), 4: ("open", None, None, None), 5: ("settled", 0, 0, 0)}
+    for _ in range(2):
+        assert _states(stream_jobs.stream_settle_connections(spark, workdir, work)) == done | {3: ("damaged", 1, None, None)}
+    # The missing read turns up late, among copies of the others.
+    _connection_tables(spark, workdir)
+    assert _states(stream_jobs.stream_settle_connections(spark, workdir, work)) == done | {3: ("settled", 0, 2, 0)}
+
+
+def test_settled_connections_agree_with_the_batch_ingest(spark, sf001, workdir):
+    found = _states(stream_jobs.stream_settle_connections(spark, sf001, os.path.join(workdir, "stream")))
+    events = {r[0]: r[1] for r in feed_jobs.ingest_order_feed(spark, sf001, os.path.join(workdir, "lake")).groupBy("connection_id").count().collect()}
+    rejects = {r[0]: r[1] for r in feed_jobs.quarantine_bad_events(spark, sf001, os.path.join(workdir, "lake2")).groupBy("connection_id").count().collect()}
+    settled = {c: s for c, s in found.items() if s[0] == "settled"}
+    assert settled and settled == {c: ("settled", 0, events.get(c, 0), rejects.get(c, 0)) for c in settled}
+
+
+def test_a_silent_connection_settles_by_itself(spark, workdir):
+    import time
+
+    from parcela.streaming.feed_stream import FeedIngest, read_feed_stream
+
+    _connection_tables(spark, workdir, missing=[(2, 0)])
+    ingest = FeedIngest(spark, os.path.join(workdir, "lake"))
+    query = ingest.start(read_feed_stream(spark, f"{workdir}/order_feed.parquet"), trigger="1 second", quiet_seconds=1)
+    try:
+        expected = [(1, "stray_text", "HELLO"), (1, "unterminated", '{"order'), (2, "invalid_event", '{"order_id": 5}')]
+        found, until = None, time.monotonic() + 120
+        while found != expected and time.monotonic() < until:
+            time.sleep(2)
+            found = sorted((r["connection_id"], r["reason"], r["fragment"]) for r in ingest.quarantine().collect())
+        assert found == expected
+    finally:
+        query.stop()
+
+
 def test_refresh_cycle_builds_silver_from_the_whole_bronze_layer(spark, sf001, workdir):
     steps = {r["step"]: r["rows"] for r in stream_jobs.run_refresh_cycle(spark, sf001, workdir).collect()}
     bronze = spark.table("bronze_layer")

@@ -118,13 +118,3 @@ def test_order_ids_of_large_sample_ids_stay_unique(spark):
 
     ids = spark.range(4 * 10**9, 4 * 10**9 + 5000).select(_uuid4(0, F.col("id")).alias("order_id"))
     assert ids.distinct().count() == 5000
-
-
-def test_half_written_attempts_are_not_read(spark, workdir):
-    from parcela.sources import lake
-
-    base = f"{workdir}/log"
-    spark.range(3).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{base}/batch_id=0/attempt=a0")
-    assert lake.read_batches(spark, base) is None
-    lake.write_batch(spark.range(10), base, 0)
-    assert lake.read_batches(spark, base).count() == 10
