@@ -243,7 +243,7 @@ class LicenceScanner:
 
         ``phrases`` lists (start, end, label) and ``spans`` lists (start, end,
         label, cover), all in words with ``end`` exclusive.  ``labels`` are the
-        licences of the spans and of the phrases outside them.
+        licences of both.
         """
         words = words_of(text)
         phrases, matches = [], []
@@ -260,9 +260,8 @@ class LicenceScanner:
             previous = (place, state, length)
         if previous and previous[2] >= LEAST_MATCH:
             matches.append(previous)
-        spans, taken = self._best(self._chains(matches), len(words))
-        # A phrase inside a quoted notice is a part of that notice's own name.
-        labels = {span[2] for span in spans} | {label for start, end, label in phrases if 0 in taken[start:end]}
+        spans = self._best(self._chains(matches), len(words))
+        labels = {label for _, _, label, *_ in spans + phrases}
         return {"words": len(words), "phrases": phrases, "spans": spans, "labels": sorted(labels)}
 
     def _chains(self, matches: list[tuple[int, int, int]]) -> list[tuple[int, bool, int, int, str, float]]:
@@ -305,8 +304,8 @@ class LicenceScanner:
             open_.update(ended)
         return chains
 
-    def _best(self, chains: list[tuple[int, bool, int, int, str, float]], size: int) -> tuple[list[tuple[int, int, str, float]], bytearray]:
-        """The best chain of each span, and a mark for each word that is in one.
+    def _best(self, chains: list[tuple[int, bool, int, int, str, float]], size: int) -> list[tuple[int, int, str, float]]:
+        """The best chain of each span.
 
         A whole notice goes before an equal part of a longer text.  Licences
         that share the very words of a span all label it, unless the document
@@ -319,7 +318,7 @@ class LicenceScanner:
                 taken[start:end] = b"\1" * (end - start)
                 spans.append((start, end, {label: cover for *_, label, cover in equal}))
         sure = {label for *_, labels in spans if len(labels) == 1 for label in labels}
-        return sorted((start, end, label, labels[label]) for start, end, labels in spans for label in (labels.keys() & sure or labels)), taken
+        return sorted((start, end, label, labels[label]) for start, end, labels in spans for label in (labels.keys() & sure or labels))
 
 
 @cache
@@ -331,7 +330,7 @@ def scan_licences(docs: DataFrame, scanner: LicenceScanner | None = None) -> Dat
     """Licence phrases and template spans of each row.
 
     Returns doc_id, n_words, phrases (start, end, label), spans (start, end,
-    label, cover), labels (of the spans and of the phrases outside them) and
+    label, cover), labels (of both) and
     score, the best cover of any span, or 1 if a phrase is there.  Null and empty texts have no words and score 0.
     """
 

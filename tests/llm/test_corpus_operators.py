@@ -234,9 +234,9 @@ def test_only_the_named_licence_labels_a_notice():
     assert [_licences(program.format(name)) for name in ("General", "Affero General", "Lesser General")] == [{"gpl"}, {"agpl"}, {"lgpl"}]
 
 
-def test_a_phrase_inside_a_notice_does_not_label_it():
+def test_a_phrase_inside_a_notice_keeps_its_label():
     scanner = licences.LicenceScanner()
-    assert scanner.scan("Licensed under CC BY-NC-ND 4.0.")["labels"] == ["cc-by-nc-nd"]
+    assert scanner.scan("Licensed under CC BY-NC-ND 4.0.")["labels"] == ["cc-by-nc", "cc-by-nc-nd"]
     assert scanner.scan("Use it under the MIT License")["labels"] == ["mit"]
 
 
