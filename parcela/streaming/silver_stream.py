@@ -85,8 +85,10 @@ class _Winners(StatefulProcessor):
             held = best.get(row["id"])
             if held is None or _rank(row) < _rank(held):
                 best[row["id"]] = row
+        # Each lookup is a call to the JVM; a bucket without orders needs none.
+        known = self._kept.exists()
         for order, row in best.items():
-            old = self._kept.getValue((order,))
+            old = self._kept.getValue((order,)) if known else None
             if old is not None and _rank(old) <= _rank(row):
                 continue
             new = (*tuple(row)[: len(_KEPT) - 1], 0 if old is None else old[-1] + 1)
