@@ -48,29 +48,6 @@ def lat_to_mercator(lat: Column) -> Column:
     return F.lit(EARTH_RADIUS_M) * F.log(F.tan(F.lit(math.pi / 4) + lat * F.lit(math.pi / 360.0)))
 
 
-def reproject_parts_to_degrees(parts: Column, crs: Column) -> Column:
-    """Convert a multipolygon's vertices to lon/lat degrees.
-
-    Degrees pass through unchanged, Web Mercator converts per vertex (edges
-    stay straight between converted vertices) and any other CRS raises.
-    """
-    to_deg = F.transform(
-        parts,
-        lambda poly: F.transform(
-            poly,
-            lambda ring: F.transform(
-                ring,
-                lambda p: F.struct(mercator_to_lon(p["x"]).alias("x"), mercator_to_lat(p["y"]).alias("y")),
-            ),
-        ),
-    )
-    return (
-        F.when(crs.isin(*LONLAT_CRS), parts)
-        .when(crs.isin(*WEB_MERCATOR_CRS), to_deg)
-        .otherwise(F.raise_error(F.concat(F.lit("unsupported CRS: "), F.coalesce(crs, F.lit("NULL")))))
-    )
-
-
 def ring_edges(ring: Column) -> Column:
     """Edges between consecutive points of a ring, closing it if needed."""
     n = F.size(ring)

@@ -10,14 +10,19 @@ folder named by ``spark.checkpoint.dir`` and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcela import schemas
+from parcela.functions.dates import utc_day
+from parcela.functions.geometry import finite_or_null
 from parcela.operators import silver as silver_ops
 from parcela.operators.dedupe import dedupe_orders as dedupe_landed
+from parcela.operators.nearest import nearest_zone
+from parcela.operators.overlay import shared_areas
 from parcela.operators.spatial import CellIndex, build_cell_index, containing_zones
-from parcela.plans import audits, compaction, demand, reports
+from parcela.plans import audits, compaction, demand, order_history, reports
+from parcela.plans.silver_by_year import SilverByYear
 from parcela.session import scratch_path
 from parcela.sources import lake, tables, zones
 
@@ -376,6 +381,90 @@ def project_order_points(spark: SparkSession, root: str) -> DataFrame:
     return audits.project_order_points(OrderTables(spark, root).silver())
 
 
+# ------------------------------------------------------------------- maps
+
+
+def convert_zone_layers(spark: SparkSession, root: str, target: str = "EPSG:32618", lake_root: str | None = None) -> DataFrame:
+    """Both zone layers in another coordinate system: one row per vertex.
+
+    The converted layers are stored too, as zone tables with their system.
+    """
+    t, lake_root = OrderTables(spark, root), lake_root or scratch_path(spark, "lake")
+    layers = {
+        "district": zones.converted_layer(t.district_zones(), "EPSG:4326", target),
+        "postal": zones.read_postal_layer(t.table("postal_zones"), target=target),
+    }
+    found = []
+    for name, layer in layers.items():
+        path = lake.write_version(layer.withColumn("crs", F.lit(target)), lake.layer_path(lake_root, f"zones/{name}"))
+        found.append(zones.layer_vertices(lake.read_layer(spark, path)).select(F.lit(name).alias("layer"), "*"))
+    return found[0].unionByName(found[1])
+
+
+def nearest_district(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest district of each order that lies in none, and how far away it is."""
+    t = OrderTables(spark, root)
+    outside = t.silver(district=True).where(F.col("comuna").isNull() & finite_or_null(F.col("longitude")).isNotNull() & finite_or_null(F.col("latitude")).isNotNull())
+    return nearest_zone(outside.select("order_id", "latitude", "longitude"), t.district_zones(), "nearest_comuna")
+
+
+def district_postal_area(spark: SparkSession, root: str, least: float = 1e-10) -> DataFrame:
+    """How much of each district's area each postal code covers; areas up to ``least`` are left out."""
+    t = OrderTables(spark, root)
+    areas = shared_areas(t.district_zones(), t.postal_zones()).select(F.col("first").alias("comuna"), F.col("second").alias("codigo_postal"), "area")
+    share = F.col("area") / F.sum("area").over(Window.partitionBy("comuna"))
+    return areas.withColumn("share", share).where(F.col("area") > least)
+
+
+# ---------------------------------------------------- history and periods
+
+
+def refresh_silver_by_year(spark: SparkSession, root: str, lake_root: str | None = None, refresh_from: str = "2024-12-01") -> DataFrame:
+    """Merge the orders landed since a UTC day into silver stored by year; one row per year.
+
+    If there is no such layer yet, it is first built from the orders before
+    that day.  Running again without new orders replaces no year.
+    """
+    t = OrderTables(spark, root)
+    scratch = scratch_path(spark, "lake")
+    layer = SilverByYear(spark, lake.layer_path(lake_root or scratch, "silver_by_year"), t.district_index(), t.postal_index())
+    landed, recent = t.table("landed_orders"), utc_day("landed_at") >= F.to_date(F.lit(refresh_from))
+    if layer.years().isEmpty():
+        layer.refresh(landed.where(~recent))
+    return layer.refresh(landed.where(recent))
+
+
+def restated_units_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and units of each month as known at the end of each landing month."""
+    landed = tables.landed_orders(spark, root)
+    return order_history.restated_units(dedupe_landed(landed), landed)
+
+
+def reentered_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that repeat an earlier one of the same customer, minutes and metres apart."""
+    return order_history.reentered_orders(dedupe_landed(tables.landed_orders(spark, root)))
+
+
+def customers_any_period(
+    spark: SparkSession,
+    root: str,
+    first: tuple[str, str] = ("2023-01-01", "2023-12-31"),
+    second: tuple[str, str] = ("2024-01-01", "2024-06-21"),
+    lake_root: str | None = None,
+) -> DataFrame:
+    """Distinct customers per district in two periods, and those lost between them.
+
+    Stores a summary for each district and day and answers from these alone;
+    with the same ``lake_root`` later periods need no orders.
+    """
+    base = lake.layer_path(lake_root or scratch_path(spark, "lake"), "daily_customers")
+
+    def build() -> DataFrame:
+        return order_history.daily_customers(OrderTables(spark, root).silver(district=True, keep_date=True))
+
+    return order_history.customers_of_periods(lake.refresh_layer(spark, base, tables.table_path(root, "landed_orders"), build), first, second)
+
+
 # --------------------------------------------------------- stand-in orders
 
 

@@ -633,3 +633,89 @@ FROM points, range(10, 17) AS zooms(zoom) GROUP BY ALL"""
 
 COMPACT_BRONZE_LAYER_SQL = """SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_day, count(*) AS row_count, 1 AS files
 FROM landed_orders GROUP BY landing_day"""
+
+REFRESH_SILVER_BY_YEAR_SQL = (
+    _PLAIN
+    + """, known AS (SELECT DISTINCT order_id FROM landed_orders WHERE landed_at < TIMESTAMPTZ '2024-12-01 00:00:00+00')
+SELECT year, count(*) AS orders,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.order_id IS NOT DISTINCT FROM silver.order_id)) AS added,
+       added > 0 AS replaced
+FROM silver GROUP BY year"""
+)
+
+RESTATED_UNITS_BY_MONTH_SQL = (
+    "WITH as_ofs AS (SELECT DISTINCT strftime(timezone('UTC', landed_at), '%Y-%m') AS as_of FROM landed_orders),"
+    + """
+known AS (
+    SELECT a.as_of, l.*, row_number() OVER (
+        PARTITION BY a.as_of, order_id
+        ORDER BY landed_at, "date" NULLS LAST, latitude NULLS LAST, longitude NULLS LAST, customer_id NULLS LAST,
+                 employee_id NULLS LAST, quantity_products NULLS LAST) AS rn
+    FROM as_ofs a JOIN landed_orders l ON strftime(timezone('UTC', landed_at), '%Y-%m') <= a.as_of
+),
+months AS (
+    SELECT as_of, substr("date", 1, 7) AS month, count(*) AS orders, CAST(coalesce(sum(quantity_products), 0) AS BIGINT) AS units
+    FROM known WHERE rn = 1 AND """
+    + _VALID_DATE
+    + """ GROUP BY ALL
+)
+SELECT as_of, month, orders, units,
+       orders - coalesce(lag(orders) OVER earlier, 0) AS added_orders, units - coalesce(lag(units) OVER earlier, 0) AS added_units
+FROM months WINDOW earlier AS (PARTITION BY month ORDER BY as_of)"""
+)
+
+REENTERED_ORDERS_SQL = (
+    _PLAIN
+    + """, placed AS (
+    SELECT *, epoch(strptime("date", '%Y-%m-%d %H:%M:%S')) AS at, CAST(longitude AS DOUBLE) AS x, CAST(latitude AS DOUBLE) AS y
+    FROM silver
+    WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND isfinite(latitude) AND isfinite(longitude) AND """
+    + _VALID_DATE
+    + """
+),
+pairs AS (
+    SELECT b.order_id, b.customer_id, a.order_id AS first_order_id, CAST(b.at - a.at AS BIGINT) AS seconds_apart,
+           sqrt((b.x - a.x) ** 2 + (b.y - a.y) ** 2) AS distance,
+           a.quantity_products IS NOT DISTINCT FROM b.quantity_products AS same_quantity,
+           row_number() OVER (PARTITION BY b.order_id ORDER BY a.at, a.landed_at, a.order_id) AS rn
+    FROM placed a JOIN placed b ON a.customer_id = b.customer_id AND a.at BETWEEN b.at - 600 AND b.at
+    WHERE (a.at, a.landed_at, a.order_id) < (b.at, b.landed_at, b.order_id) AND sqrt((b.x - a.x) ** 2 + (b.y - a.y) ** 2) <= 0.001
+)
+SELECT * EXCLUDE (rn) FROM pairs WHERE rn = 1"""
+)
+
+# Exact numbers, which the summaries of customers_any_period estimate.
+CUSTOMERS_ANY_PERIOD_SQL = (
+    _SILVER_ZONED
+    + """, dated AS (
+    SELECT comuna, customer_id, bool_or("date" BETWEEN '2023-01-01' AND '2023-12-31 24') AS first,
+           bool_or("date" BETWEEN '2024-01-01' AND '2024-06-21 24') AS second
+    FROM silver_zoned WHERE customer_id IS NOT NULL AND """
+    + _VALID_DATE
+    + """ GROUP BY comuna, customer_id
+)
+SELECT comuna AS Comuna, count(*) FILTER (WHERE first) AS first_customers, count(*) FILTER (WHERE second) AS second_customers,
+       count(*) FILTER (WHERE first AND NOT second) AS lost_customers
+FROM dated WHERE first OR second GROUP BY comuna"""
+)
+
+NEAREST_DISTRICT_SQL = (
+    _SILVER_ZONED
+    + """, outside AS (
+    SELECT s.rid, order_id, latitude, longitude, p.x, p.y FROM silver_zoned s JOIN silver_pts p ON s.rid = p.rid WHERE comuna IS NULL
+),
+steps AS (
+    SELECT o.rid, e.*, o.x, o.y, greatest(0, least(1, coalesce(
+        ((o.x - x1) * (x2 - x1) + (o.y - y1) * (y2 - y1)) / nullif((x2 - x1) ** 2 + (y2 - y1) ** 2, 0), 0))) AS t
+    FROM outside o CROSS JOIN dz_edges e WHERE label IS NOT NULL
+),
+apart AS (
+    SELECT s.rid, s.zone_order, s.label,
+           CASE WHEN any_value(i.rid) IS NOT NULL THEN 0 ELSE min(sqrt((x - x1 - t * (x2 - x1)) ** 2 + (y - y1 - t * (y2 - y1)) ** 2)) END AS distance
+    FROM steps s LEFT JOIN dz_in i ON s.rid = i.rid AND s.zone_order = i.zone_order GROUP BY s.rid, s.zone_order, s.label
+),
+near AS (SELECT *, min(distance) OVER (PARTITION BY rid) AS least FROM apart),
+first AS (SELECT rid, arg_min(label, zone_order) AS label, arg_min(distance, zone_order) AS distance FROM near WHERE distance <= least + 1e-9 GROUP BY rid)
+SELECT order_id, latitude, longitude, label AS nearest_comuna, CASE WHEN distance < 1e-9 THEN 0 ELSE distance END AS distance
+FROM outside LEFT JOIN first USING (rid)"""
+)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcela.functions import wkb as wkb_codec
-from parcela.functions.geometry import reproject_parts_to_degrees
+from parcela.functions.projection import reproject_parts
 
 _COORDS_4 = T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
 _COORDS_3 = T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType())))
@@ -114,16 +114,29 @@ def parse_geojson_geometry(text: Column) -> Column:
     return _coords_to_parts(as_multi)
 
 
-def read_postal_layer(raw: DataFrame, order_col="feature_index", label_col="codigo_postal", geometry_col="geometry", crs_col="crs") -> DataFrame:
-    """Postal layer (GeoJSON text in the row's CRS) -> zone table in degrees."""
+def read_postal_layer(raw: DataFrame, order_col="feature_index", label_col="codigo_postal", geometry_col="geometry", crs_col="crs", target="EPSG:4326") -> DataFrame:
+    """Postal layer (GeoJSON text in the row's CRS) -> zone table in degrees, or in another system."""
     parts = parse_geojson_geometry(F.col(geometry_col))
     return raw.select(
         F.col(order_col).cast("bigint").alias("zone_order"),
         F.col(label_col).cast("string").alias("label"),
-        reproject_parts_to_degrees(parts, F.col(crs_col)).alias("parts"),
+        reproject_parts(parts, F.col(crs_col), F.lit(target)).alias("parts"),
     )
 
 
+def converted_layer(layer: DataFrame, source: str, target: str) -> DataFrame:
+    """A zone table in another system, both named by their EPSG codes."""
+    return layer.withColumn("parts", reproject_parts(F.col("parts"), F.lit(source), F.lit(target)))
+
+
+def layer_vertices(layer: DataFrame) -> DataFrame:
+    """One row per stored vertex, with its place in the feature, part and ring."""
+    found = layer.select("zone_order", F.posexplode("parts").alias("part", "rings"))
+    found = found.select("zone_order", "part", F.posexplode("rings").alias("ring", "points"))
+    found = found.select("zone_order", "part", "ring", F.posexplode("points").alias("vertex", "point"))
+    return found.select(F.col("zone_order").alias("feature_index"), "part", "ring", "vertex", "point.x", "point.y")
+
+
 def layer_summary(zones: DataFrame) -> DataFrame:
     """Shape counts and bounding box of every feature of a zone table."""
     rings = F.flatten(F.col("parts"))

@@ -57,6 +57,11 @@ CASES = {
     "district_month_share": (jobs.district_month_share, reference_sql.DISTRICT_MONTH_SHARE_SQL),
     "customer_retention": (jobs.customer_retention, reference_sql.CUSTOMER_RETENTION_SQL),
     "order_heat_tiles": (jobs.order_heat_tiles, reference_sql.ORDER_HEAT_TILES_SQL),
+    "refresh_silver_by_year": (jobs.refresh_silver_by_year, reference_sql.REFRESH_SILVER_BY_YEAR_SQL),
+    "restated_units_by_month": (jobs.restated_units_by_month, reference_sql.RESTATED_UNITS_BY_MONTH_SQL),
+    "reentered_orders": (jobs.reentered_orders, reference_sql.REENTERED_ORDERS_SQL),
+    "customers_any_period": (jobs.customers_any_period, reference_sql.CUSTOMERS_ANY_PERIOD_SQL),
+    "nearest_district": (jobs.nearest_district, reference_sql.NEAREST_DISTRICT_SQL),
     "compact_bronze_layer": (jobs.compact_bronze_layer, reference_sql.COMPACT_BRONZE_LAYER_SQL),
     "order_corrections": (jobs.order_corrections, reference_sql.ORDER_CORRECTIONS_SQL),
     "read_district_layer": (jobs.read_district_layer, reference_sql.READ_DISTRICT_LAYER_SQL),
