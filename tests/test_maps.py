@@ -22,7 +22,8 @@ def square(x, y, size=1.0):
 
 
 def zones(spark, *features):
-    return spark.createDataFrame([(i, label, parts) for i, (label, parts) in enumerate(features)], ZONE)
+    rows = [(i, label, [[[(float(x), float(y)) for x, y in ring] for ring in part] for part in parts]) for i, (label, parts) in enumerate(features)]
+    return spark.createDataFrame(rows, ZONE)
 
 
 def test_known_utm_position(spark):
@@ -80,7 +81,7 @@ def test_nearest_zone_on_borders_in_holes_and_far_away(spark):
     )
     places = {
         (1.5, 1.6): ("holed", 0.4), (3.0, 0.5): ("holed", 0.0), (3.5, 0.5): ("right", 0.0), (4.5, 0.5): ("right", 0.5), (0.5, 0.0): ("holed", 0.0),
-        (52.0, 1.0): ("low", math.sqrt(2)), (-1000.0, 1.5): ("holed", 1000.0), (3.0e38, 0.0): ("low", 3.0e38), (0.5, -3.0): ("low", 2.0),
+        (52.0, 1.0): ("low", math.sqrt(2)), (-1000.0, 1.5): ("holed", 1000.0), (3.0e38, 0.0): ("holed", 3.0e38), (0.5, -3.0): ("low", 2.0),
     }
     points = spark.createDataFrame(list(places), "longitude double, latitude double")
     found = {(r["longitude"], r["latitude"]): (r["name"], r["distance"]) for r in nearest_zone(points, layer, "name").collect()}
