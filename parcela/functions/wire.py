@@ -92,6 +92,23 @@ def parse_event_text(text: str, wide: bool = False):
     return out
 
 
+_TYPE_NAMES = {str: "string", int: "integer", float: "number", bool: "boolean", type(None): "null", dict: "object", list: "array"}
+
+
+def value_types(text: str) -> dict[str, str] | None:
+    """Top-level keys of a JSON object and the types of their values; None when it is not valid JSON.
+
+    A number is an integer if it has neither fraction nor exponent.  Of a
+    repeated key the last value counts.
+    """
+    try:
+        # Only the kind of a number matters, and endless digits are valid too.
+        found = json.loads(text, parse_int=lambda digits: 0)
+    except (ValueError, RecursionError):
+        return None
+    return {_utf8_safe(key): _TYPE_NAMES[type(value)] for key, value in found.items()} if isinstance(found, dict) else None
+
+
 def _utf8_safe(v):
     """Lone surrogates from \\u escapes cannot travel as UTF-8; keep them as U+FFFD."""
     return re.sub("[\ud800-\udfff]", "\ufffd", v) if isinstance(v, str) else v

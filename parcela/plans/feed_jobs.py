@@ -101,6 +101,11 @@ def recover_rejected_events(spark: SparkSession, root: str, lake_root: str | Non
     return typed.layer(lake_root or scratch_path(spark, "lake"), "recovered", typed.recovered)
 
 
+def feed_schema_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Keys and value types of the feed's objects on each day, and which are new."""
+    return feed.schema_by_day(split_feed_objects(spark, root))
+
+
 def as_landed(events: DataFrame) -> DataFrame:
     """Ingested events in the shape of the landed orders."""
     return events.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.LANDED_ORDERS.fields])

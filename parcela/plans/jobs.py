@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcela import schemas
-from parcela.functions.dates import utc_day
+from parcela.functions.dates import utc_day, valid_event_time
 from parcela.functions.geometry import finite_or_null
 from parcela.operators import silver as silver_ops
 from parcela.operators.dedupe import dedupe_orders as dedupe_landed
+from parcela.operators.forecast import forecast_months
 from parcela.operators.nearest import nearest_zone
 from parcela.operators.overlay import shared_areas
 from parcela.operators.spatial import CellIndex, build_cell_index, containing_zones
@@ -465,6 +466,14 @@ def customers_any_period(
     return order_history.customers_of_periods(lake.refresh_layer(spark, base, tables.table_path(root, "landed_orders"), build), first, second)
 
 
+def units_forecast_by_district(spark: SparkSession, root: str, last_month: str = "2024-05") -> DataFrame:
+    """Monthly units per district: the last half year against its forecast, and the next half year."""
+    silver = OrderTables(spark, root).silver(district=True, keep_date=True)
+    month = F.substring(valid_event_time("date"), 1, 7)
+    monthly = silver.groupBy(F.col("comuna").alias("Comuna"), month.alias("month")).agg(F.coalesce(F.sum(F.col("quantity_products").cast("long")), F.lit(0)).alias("units"))
+    return forecast_months(monthly, "Comuna", "2021-01", last_month)
+
+
 # --------------------------------------------------------- stand-in orders
 
 

@@ -24,12 +24,13 @@ in a Pandas UDF); everything else is Spark SQL.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcela import schemas
 from parcela.functions import feed_lexer, wire
+from parcela.functions.dates import utc_day
 from parcela.operators.scan import exclusive_scan, max_order_key
 
 # Object nesting that the splitter's tables cover at first; they grow with the feed.
@@ -257,6 +258,26 @@ def parse_order_events(objects: DataFrame, wide: bool = False) -> DataFrame:
     )
 
 
+@F.pandas_udf(T.MapType(T.StringType(), T.StringType()))
+def _value_types(texts: pd.Series) -> pd.Series:
+    return texts.map(wire.value_types)
+
+
+def schema_by_day(objects: DataFrame) -> DataFrame:
+    """Keys and value types that the feed's objects carry on each UTC day, and which are new.
+
+    ``objects`` that are not valid JSON are left out, all others count.
+    """
+    typed = objects.select(utc_day("received_at").alias("day"), _value_types("object").alias("types")).where("types IS NOT NULL")
+    # The marker counts objects, those without any key too.
+    pairs = F.concat(F.map_entries("types"), F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("string").alias("value"))))
+    counts = typed.select("day", F.explode(pairs).alias("pair")).groupBy("day", "pair.key", F.col("pair.value").alias("value_type")).agg(F.count("*").alias("objects"))
+    # From here on one row for each day, key and type.
+    day_objects = F.max(F.when(F.col("value_type").isNull(), F.col("objects"))).over(Window.partitionBy("day"))
+    is_new = F.col("day") == F.min("day").over(Window.partitionBy("key", "value_type"))
+    return counts.withColumns({"day_objects": day_objects, "is_new": is_new}).where("value_type IS NOT NULL").select("day", "key", "value_type", "objects", "day_objects", "is_new")
+
+
 def landed_events(parsed: DataFrame) -> DataFrame:
     """Valid events with their landing time, in the landed layer's ingest shape."""
     return parsed.where(F.col("valid")).select(
