@@ -11,6 +11,11 @@ The index is cut into blocks.  A block holds, for each pivot, the places at
 which its vectors list that pivot: the pivot's inverted file, kept dense
 because half of the vectors stand in it.  Equal vectors are indexed and
 searched once.
+
+Of vectors in the same direction the longer one has the larger inner product,
+but sees the pivots in the same order.  So indexed vectors get one more
+coordinate that makes them all equally long, and queries get a zero there:
+inner products stay as they are, and near then means large.
 """
 
 from __future__ import annotations
@@ -49,9 +54,17 @@ def pivot_orders(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.nda
     return np.ascontiguousarray(places.T)
 
 
-def _search(queries: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, prefix: int, reranked: float, count: int):
+def lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """``vectors`` with a coordinate added that makes each as long as ``longest``."""
+    missing = longest**2 - np.einsum("ij,ij->i", vectors, vectors)
+    return np.column_stack([vectors, np.sqrt(np.maximum(missing, 0.0))])
+
+
+def _search(queries: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, longest: float, prefix: int, reranked: float, count: int):
     """Yields for each query the places and inner products of its best vectors in a block."""
-    posted, asked = pivot_orders(vectors, pivots, prefix), pivot_orders(queries, pivots, prefix)
+    pivots = lifted(pivots, longest)
+    posted = pivot_orders(lifted(vectors, longest), pivots, prefix)
+    asked = pivot_orders(np.column_stack([queries, np.zeros(len(queries))]), pivots, prefix)
     depth = min(len(vectors), max(int(np.ceil(reranked * len(vectors))), 10 * count))
     for k, query in enumerate(queries):
         footrule = np.zeros(len(vectors), "u4")
@@ -95,6 +108,7 @@ def nearest(
     distinct = settle(copies.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")), "distinct-vectors")
     sample = distinct.orderBy(F.xxhash64("vector"), "vector").limit(pivots).toPandas()
     pivot_vectors = np.vstack(sample["vector"])
+    longest = distinct.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)))).first()[0]
 
     asked = settle(usable(queries, id_column, vector_column).distinct().where(F.size("vector") == length["length"]), "queries")
     # A query vector is searched once, under its smallest id, for all ids that have it.
@@ -110,7 +124,7 @@ def nearest(
         out = []
         if len(queries) and len(block):
             matrix, wanted, ids = np.vstack(block["vector"]), np.vstack(queries["vector"]), block["ids"].to_numpy()
-            hits = _search(wanted, matrix, pivot_vectors, prefix, reranked, count + 1)
+            hits = _search(wanted, matrix, pivot_vectors, longest, prefix, reranked, count + 1)
             for search, (near, scores) in zip(queries["search"], hits):
                 found = sorted((-score, i) for place, score in zip(near, scores) for i in ids[place])
                 out += [(search, i, -score) for score, i in found[: count + 1]]

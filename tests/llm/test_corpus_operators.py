@@ -196,6 +196,18 @@ def test_neighbours(spark, data_dir):
     assert found[found["query_id"] == 40].sort_values("rank")["vec_id"].tolist() == list(range(30_000_001, 30_000_021))
 
 
+def test_long_vectors_are_found(spark):
+    rng = np.random.default_rng(8)
+    for spread in (0.3, 1.0):
+        matrix = rng.normal(size=(3000, 64)) * np.exp(rng.normal(0, spread, 3000))[:, None]
+        rows = spark.createDataFrame(list(enumerate(matrix.tolist())), "vec_id long, embedding array<double>")
+        found = neighbours.nearest(rows, rows.where("vec_id % 50 = 0"), 20).toPandas()
+        products = matrix @ matrix[::50].T
+        np.fill_diagonal(products[::50], -np.inf)
+        wanted = {(50 * k, i) for k in range(60) for i in np.argsort(-products[:, k])[:20].tolist()}
+        assert len(wanted & set(zip(found["query_id"], found["vec_id"]))) >= 0.9 * len(wanted)
+
+
 def test_licence_phrases_match_brute_force(docs, odd):
     scanner = licences.LicenceScanner()
     texts = [r["text"] or "" for r in docs.union(odd.select(docs.columns)).collect()] + ["under the under the mit license cc by nc cc by nc", "apache license version 2 0"]
