@@ -24,6 +24,8 @@ import re
 CODE, STRING, ESCAPE = 1, 2, 3
 OUT = 0
 OVERFLOW = -1
+# Kind of the one piece of a chunk whose start state is not known.
+TOO_DEEP = "too_deep"
 # Blank characters allowed between objects (JSON white space).
 WHITESPACE = " \t\n\r"
 
@@ -147,6 +149,8 @@ def cut_pieces(text: str, start_state: int) -> list[dict]:
     closes, or the gap ends at an opening brace, inside this piece) and
     ``content`` (a gap piece holds something other than white space).
     """
+    if start_state < 0:
+        return [{"off": 0, "kind": TOO_DEEP, "new": True, "text": "", "closed": False, "content": False}]
     text = text or ""
     toks = _tokens(text)
     depth, mode = decode(start_state)

@@ -53,7 +53,6 @@ def exclusive_scan(
     branching: int | None = None,
     step: Callable[[Column, Column], Column] | None = None,
     seed: Column | None = None,
-    value_col: str | None = None,
 ) -> DataFrame:
     """Fold ``value`` over all earlier rows of each partition.
 
@@ -71,8 +70,7 @@ def exclusive_scan(
 
     ``value`` and the payload are computed after rows meet their level-0
     group, spread over ``spark.sql.shuffle.partitions`` tasks, and level 0
-    is checkpointed, so whatever computes them runs once.  With
-    ``value_col`` the row's own value is returned too.
+    is checkpointed, so whatever computes them runs once.
     """
     branching = branching or DEFAULT_BRANCHING
     if max_key is None:
@@ -129,16 +127,14 @@ def exclusive_scan(
             rows = F.transform(
                 "_ch",
                 lambda c, i: F.struct(
-                    c["_k"].alias("k"), c["_pl"].alias("pl"), c["_v"].alias("v"), F.get(F.col("_runs"), i).alias("pre")
+                    c["_k"].alias("k"), c["_pl"].alias("pl"), F.get(F.col("_runs"), i).alias("pre")
                 ),
             )
             out = withpre.select("_p", F.explode(rows).alias("_e"))
-            extra = [F.col("_e.v").alias(value_col)] if value_col else []
             return out.select(
                 F.col("_p").alias(partition_col),
                 F.col("_e.k").alias(order_col),
                 *[F.col(f"_e.pl.{n}").alias(n) for n in names],
-                *extra,
                 F.col("_e.pre").alias(out_col),
             )
     raise AssertionError("unreachable")

@@ -35,7 +35,7 @@ class TypedFeed:
 
     @cached_property
     def segments(self) -> DataFrame:
-        return feed.split_feed_segments(self.table).checkpoint()
+        return feed.split_feed_segments(self.table)
 
     @cached_property
     def parsed(self) -> DataFrame:

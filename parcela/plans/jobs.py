@@ -21,10 +21,11 @@ from parcela.operators.dedupe import dedupe_orders as dedupe_landed
 from parcela.operators.forecast import forecast_months
 from parcela.operators.nearest import nearest_zone
 from parcela.operators.overlay import shared_areas
+from parcela.operators.routes import delivery_routes as plan_routes
 from parcela.operators.spatial import CellIndex, build_cell_index, containing_zones
 from parcela.plans import audits, compaction, demand, order_history, reports
 from parcela.plans.silver_by_year import SilverByYear
-from parcela.session import scratch_path
+from parcela.session import checkpoint_root, scratch_path
 from parcela.sources import lake, tables, zones
 
 
@@ -417,6 +418,15 @@ def district_postal_area(spark: SparkSession, root: str, least: float = 1e-10) -
     return areas.withColumn("share", share).where(F.col("area") > least)
 
 
+def delivery_routes(spark: SparkSession, root: str, longitude: float = -75.61, latitude: float = 6.25, limit: int = 500) -> DataFrame:
+    """Round trips from a depot that deliver each day's orders inside the districts, none above the load limit."""
+    checkpoint_root(spark)
+    silver = OrderTables(spark, root).silver(district=True, keep_date=True, district_order_col="zone_order").where("zone_order IS NOT NULL")
+    day, weight = F.to_date(F.substring(valid_event_time("date"), 1, 10)), F.greatest(F.coalesce("quantity_products", F.lit(0)), F.lit(0))
+    orders = silver.select("order_id", "date", day.alias("day"), "longitude", "latitude", weight.cast("long").alias("weight")).where("day IS NOT NULL")
+    return plan_routes(orders, longitude, latitude, limit)
+
+
 # ---------------------------------------------------- history and periods
 
 

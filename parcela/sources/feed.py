@@ -71,32 +71,18 @@ def _compose(f: Column, g: Column) -> Column:
 
 
 def chunk_start_states(feed: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH, max_seq: int | None = None) -> DataFrame:
-    """Distinct chunks with ``start_state`` and ``end_state``: the lexer state
-    at their first character and after their last.
+    """Distinct chunks with ``start_state``, the lexer state at their first character.
 
     Repeated (connection_id, seq) rows are copies and count once.
-    Connections start between objects.  Where objects nest deeper than
-    ``max_depth``, the scan runs again with tables for twice the depth.
+    Connections start between objects.  Behind objects that nest deeper than
+    ``max_depth`` the state is negative.
     """
-    while True:
-        scanned = _scan_states(feed, max_depth, max_seq)
-        start = F.coalesce(F.col("_pre"), F.lit(feed_lexer.OUT))
-        # Beyond the table's depth a state is negative, or has no entry.
-        reached = F.when(start >= 0, F.coalesce(F.get(F.col("_t"), start), F.lit(-1))).otherwise(-1)
-        if not scanned.where(reached < 0).take(1):
-            return scanned.withColumns({"start_state": start.cast("int"), "end_state": reached.cast("int")}).drop("_pre", "_t")
-        max_depth *= 2
-
-
-def _scan_states(feed: DataFrame, max_depth: int, max_seq: int | None) -> DataFrame:
-    """Chunks with ``_pre``, the state before them, and ``_t``, their transition table."""
-    k = feed_lexer.n_states(max_depth)
-    identity = F.sequence(F.lit(0), F.lit(k - 1))
+    identity = F.sequence(F.lit(0), F.lit(feed_lexer.n_states(max_depth) - 1))
 
     def step(state: Column, table: Column) -> Column:
         return F.when(state < 0, F.lit(-1)).otherwise(F.coalesce(F.get(table, state), F.lit(-1)))
 
-    return exclusive_scan(
+    scanned = exclusive_scan(
         feed,
         "connection_id",
         "seq",
@@ -104,12 +90,12 @@ def _scan_states(feed: DataFrame, max_depth: int, max_seq: int | None) -> DataFr
         _compose,
         identity,
         payload={"received_at": F.col("received_at"), "chunk": F.col("chunk")},
-        out_col="_pre",
+        out_col="start_state",
         max_key=max_seq,
         step=step,
         seed=F.lit(feed_lexer.OUT),
-        value_col="_t",
     )
+    return scanned.withColumn("start_state", F.coalesce("start_state", F.lit(feed_lexer.OUT)).cast("int"))
 
 
 def feed_pieces(chunks_with_state: DataFrame, max_seq: int | None = None) -> DataFrame:
@@ -212,9 +198,17 @@ def feed_segments(pieces: DataFrame) -> DataFrame:
 
 
 def split_feed_segments(feed: DataFrame, max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
-    """All segments (objects and in-between text) of every connection."""
+    """All segments (objects and in-between text) of every connection, stored as a checkpoint.
+
+    Where objects nest deeper than ``max_depth``, which shows in the stored
+    segments, the feed is cut again with tables for twice the depth.
+    """
     max_seq = max_order_key(feed, "seq")
-    return feed_segments(feed_pieces(chunk_start_states(feed, max_depth, max_seq=max_seq), max_seq=max_seq))
+    while True:
+        segments = feed_segments(feed_pieces(chunk_start_states(feed, max_depth, max_seq), max_seq)).checkpoint()
+        if segments.where(F.col("kind") == feed_lexer.TOO_DEEP).isEmpty():
+            return segments
+        max_depth *= 2
 
 
 def objects_of(segments: DataFrame) -> DataFrame:
