@@ -208,6 +208,31 @@ def test_long_vectors_are_found(spark):
         assert len(wanted & set(zip(found["query_id"], found["vec_id"]))) >= 0.9 * len(wanted)
 
 
+def test_vectors_of_any_number_of_components_are_found(spark):
+    rng = np.random.default_rng(9)
+    few, many = rng.normal(size=(300, 8)), rng.normal(size=(4000, 384))
+    rows = [(i, v.tolist()) for first, matrix in ((0, many), (10_000, few)) for i, v in enumerate(matrix, first)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(frame, frame.where("vec_id % 50 = 0"), 20).toPandas()
+    for first, matrix in ((0, many), (10_000, few)):
+        products = matrix @ matrix[::50].T
+        np.fill_diagonal(products[::50], -np.inf)
+        wanted = {(first + 50 * k, first + i) for k in range(products.shape[1]) for i in np.argsort(-products[:, k])[:20].tolist()}
+        assert len(wanted & set(zip(found["query_id"], found["vec_id"]))) >= 0.95 * len(wanted)
+
+
+def test_vectors_in_all_blocks_are_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 300)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 20)
+    matrix = np.random.default_rng(10).normal(size=(2000, 16))
+    frame = spark.createDataFrame(list(enumerate(matrix.tolist())), "vec_id long, embedding array<double>")
+    found = neighbours.nearest(frame, frame.where("vec_id % 20 = 0"), 20).toPandas()
+    products = matrix @ matrix[::20].T
+    np.fill_diagonal(products[::20], -np.inf)
+    wanted = {(20 * k, i) for k in range(100) for i in np.argsort(-products[:, k])[:20].tolist()}
+    assert len(found) == len(wanted) and len(wanted & set(zip(found["query_id"], found["vec_id"]))) >= 0.95 * len(wanted)
+
+
 def test_licence_phrases_match_brute_force(docs, odd):
     scanner = licences.LicenceScanner()
     texts = [r["text"] or "" for r in docs.union(odd.select(docs.columns)).collect()] + ["under the under the mit license cc by nc cc by nc", "apache license version 2 0"]
