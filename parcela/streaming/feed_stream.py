@@ -195,7 +195,7 @@ class FeedIngest:
         mode = "None" if quiet_seconds is None else "ProcessingTime"
         fragments = rows.groupBy("connection_id").transformWithState(processor, _FRAGMENT_SCHEMA, "Append", mode)
         writer = self._typed(fragments).writeStream.format("parquet").option("path", self._rows).partitionBy("layer")
-        return run(writer.option("checkpointLocation", f"{self.root}/checkpoint").outputMode("append"), trigger)
+        return run(self.spark, writer.option("checkpointLocation", f"{self.root}/checkpoint").outputMode("append"), trigger)
 
     def _typed(self, fragments: DataFrame) -> DataFrame:
         """Objects as events of the landed layer; the rest, and invalid ones, as rejects."""

@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from parcela import schemas
@@ -29,6 +29,7 @@ from parcela.operators import silver as silver_ops
 from parcela.operators.dedupe import WINNER_ORDER
 from parcela.operators.spatial import CellIndex
 from parcela.plans.reports import DEFAULT_YEARS, in_years
+from parcela.session import RECOMMENDED_CONF, STATE_STORE
 from parcela.sources import lake
 
 LANDED_COLUMNS = [f.name for f in schemas.LANDED_ORDERS.fields]
@@ -137,7 +138,7 @@ class ChangeLog:
         """Append the stream ``changes``; without a trigger, run over the available input and wait."""
         lake.make_folder(self.spark, self.rows)
         writer = changes.writeStream.format("parquet").option("path", self.rows).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return run(writer.outputMode("append"), trigger)
+        return run(self.spark, writer.outputMode("append"), trigger)
 
     def stream(self) -> DataFrame:
         return self.spark.readStream.schema(self.schema).parquet(self.rows)
@@ -153,12 +154,24 @@ class ChangeLog:
         return log.where("op = 1").join(gone, same, "left_anti").drop("op", "revision")
 
 
-def run(writer, trigger: str | None) -> StreamingQuery:
-    """Start a stream every ``trigger``, or run it once over the available input and wait."""
-    if trigger:
-        return writer.trigger(processingTime=trigger).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+def run(spark: SparkSession, writer: DataStreamWriter, trigger: str | None) -> StreamingQuery:
+    """Start a stream every ``trigger``, or run it once over the available input and wait.
+
+    Keyed state needs the RocksDB store, which isn't Spark's default.  A
+    stream copies the session's settings when it starts, so the session has
+    its own back afterwards.
+    """
+    own = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    try:
+        query = (writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)).start()
+    finally:
+        if own is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, own)
+    if not trigger:
+        query.awaitTermination()
     return query
 
 
@@ -190,7 +203,7 @@ def publish_totals(totals: DataFrame, publish: Callable[[DataFrame], None], chec
         finally:
             kept.unpersist()
 
-    return run(totals.writeStream.outputMode("complete").foreachBatch(each).option("checkpointLocation", checkpoint), trigger)
+    return run(totals.sparkSession, totals.writeStream.outputMode("complete").foreachBatch(each).option("checkpointLocation", checkpoint), trigger)
 
 
 def district_units(totals: DataFrame) -> DataFrame:

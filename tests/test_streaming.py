@@ -8,9 +8,11 @@ import shutil
 import tempfile
 from datetime import datetime
 
+import pytest
 from conftest import rows
 from parcela import schemas
 from parcela.plans import feed_jobs, jobs
+from parcela.session import STATE_STORE
 from parcela.streaming import stream_jobs
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -272,6 +274,24 @@ def test_a_silent_connection_settles_by_itself(spark, workdir):
         query.stop()
 
 
+@pytest.mark.parametrize(
+    "stream, batch",
+    [
+        (stream_jobs.stream_customers_by_district_approx, jobs.customers_by_district),
+    ],
+)
+def test_streams_run_in_a_session_with_default_settings(spark, sf001, stream, batch):
+    expected, own = rows(batch(spark, sf001)), spark.conf.get(STATE_STORE)
+    spark.conf.unset(STATE_STORE)
+    try:
+        default = spark.conf.get(STATE_STORE)
+        assert "RocksDB" not in default
+        assert rows(stream(spark, sf001)) == expected
+        assert spark.conf.get(STATE_STORE) == default
+    finally:
+        spark.conf.set(STATE_STORE, own)
+
+
 def test_refresh_cycle_builds_silver_from_the_whole_bronze_layer(spark, sf001, workdir):
     steps = {r["step"]: r["rows"] for r in stream_jobs.run_refresh_cycle(spark, sf001, workdir).collect()}
     bronze = spark.table("bronze_layer")
