@@ -283,6 +283,7 @@ def test_a_silent_connection_settles_by_itself(spark, workdir):
         (stream_jobs.stream_ingest_order_feed, feed_jobs.ingest_order_feed),
         (stream_jobs.stream_order_commissions, jobs.order_commissions),
         (stream_jobs.stream_refresh_silver, lambda spark, root: jobs.OrderTables(spark, root).full_silver()),
+        (stream_jobs.stream_settle_connections, stream_jobs.stream_settle_connections),
     ],
 )
 def test_streams_run_in_a_session_with_default_settings(spark, sf001, stream, batch):
