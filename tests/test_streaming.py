@@ -284,6 +284,7 @@ def test_a_silent_connection_settles_by_itself(spark, workdir):
         (stream_jobs.stream_order_commissions, jobs.order_commissions),
         (stream_jobs.stream_refresh_silver, lambda spark, root: jobs.OrderTables(spark, root).full_silver()),
         (stream_jobs.stream_settle_connections, stream_jobs.stream_settle_connections),
+        (stream_jobs.stream_units_by_district, jobs.units_by_district),
     ],
 )
 def test_streams_run_in_a_session_with_default_settings(spark, sf001, stream, batch):
