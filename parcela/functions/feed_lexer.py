@@ -29,7 +29,10 @@ TOO_DEEP = "too_deep"
 # Blank characters allowed between objects (JSON white space).
 WHITESPACE = " \t\n\r"
 
-_SIGNIFICANT = re.compile(r'[{}"\\]')
+# What follows inside an object up to its next brace: whole strings and other characters.
+_CODE = re.compile(r'(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+', re.DOTALL)
+# The rest of a string, with its closing quote.
+_STRING_REST = re.compile(r'(?:[^"\\]++|\\.)*+"', re.DOTALL)
 _BIG = 1 << 40
 
 
@@ -47,57 +50,59 @@ def decode(state: int) -> tuple[int, int]:
     return (state - 1) // 3 + 1, (state - 1) % 3 + 1
 
 
-def _tokens(text: str) -> list[tuple[int, str]]:
-    return [(m.start(), m.group()) for m in _SIGNIFICANT.finditer(text)]
+def _open_string(text: str, start: int) -> int:
+    """Mode at the end of a text whose string, open since ``start``, does not close."""
+    inside = text[start:]
+    return ESCAPE if (len(inside) - len(inside.rstrip("\\"))) % 2 else STRING
 
 
-def _lex(text, toks, i, depth, mode, track_lows=False):
-    """Advance from token ``i`` in (depth, mode) to the end of the text.
+def _next_brace(text: str, pos: int, mode: int) -> tuple[int, int]:
+    """Next brace outside strings from ``pos`` inside an object, or the text's end, and the mode there."""
+    end = len(text)
+    if mode != CODE:
+        if mode == ESCAPE:
+            if pos == end:
+                return end, ESCAPE
+            pos += 1
+        rest = _STRING_REST.match(text, pos)
+        if rest is None:
+            return end, _open_string(text, pos)
+        pos = rest.end()
+    pos = _CODE.match(text, pos).end()
+    if pos < end and text[pos] == '"':
+        return end, _open_string(text, pos + 1)
+    return pos, CODE
+
+
+def _lex(text: str, pos: int, depth: int, mode: int) -> tuple[int, int, int, list[tuple[int, int]]]:
+    """Advance from ``pos`` in (depth, mode) to the end of the text.
 
     Returns (depth, mode, max_depth, lows) where ``lows`` lists, for each new
-    minimum depth reached by a closing brace, (token index, max depth so far).
+    minimum depth reached by a closing brace, (position after it, max depth
+    so far).
     """
-    n_tok = len(toks)
-    last_pos = len(text) - 1
-    max_depth = depth
-    low = depth
+    end = len(text)
+    max_depth = low = depth
     lows = []
-    if mode == ESCAPE:
-        mode = STRING
-        if i < n_tok and toks[i][0] == 0:
-            i += 1
-        elif not text:
-            return depth, ESCAPE, max_depth, lows
-    while i < n_tok:
-        pos, ch = toks[i]
-        i += 1
+    while True:
         if depth == 0:
-            if ch == "{":
-                depth, mode = 1, CODE
-                max_depth = max(max_depth, 1)
-            continue
-        if mode == STRING:
-            if ch == "\\":
-                if pos == last_pos:
-                    mode = ESCAPE
-                elif i < n_tok and toks[i][0] == pos + 1:
-                    i += 1
-            elif ch == '"':
-                mode = CODE
-            continue
-        if ch == '"':
-            mode = STRING
-        elif ch == "{":
+            pos = text.find("{", pos)
+            if pos < 0:
+                return 0, OUT, max_depth, lows
+            mode = CODE
+        else:
+            pos, mode = _next_brace(text, pos, mode)
+            if pos == end:
+                return depth, mode, max_depth, lows
+        if text[pos] == "{":
             depth += 1
             max_depth = max(max_depth, depth)
-        elif ch == "}":
+        else:
             depth -= 1
-            if track_lows and depth < low:
+            if depth < low:
                 low = depth
-                lows.append((i - 1, max_depth))
-            if depth == 0:
-                mode = OUT
-    return depth, mode, max_depth, lows
+                lows.append((pos + 1, max_depth))
+        pos += 1
 
 
 def transition_table(text: str, max_depth: int) -> list[int]:
@@ -108,25 +113,26 @@ def transition_table(text: str, max_depth: int) -> list[int]:
     objects; so each mode needs one relative run plus one restart per low.
     """
     text = text or ""
-    toks = _tokens(text)
     table = [OVERFLOW] * n_states(max_depth)
     restart_cache: dict[int, int] = {}
 
-    def from_out(tok_index: int) -> int:
-        if tok_index not in restart_cache:
-            d, m, mx, _ = _lex(text, toks, tok_index, 0, OUT)
-            restart_cache[tok_index] = OVERFLOW if mx > max_depth else encode(d, m)
-        return restart_cache[tok_index]
+    def from_out(pos: int) -> int:
+        if pos not in restart_cache:
+            d, m, mx, _ = _lex(text, pos, 0, OUT)
+            restart_cache[pos] = OVERFLOW if mx > max_depth else encode(d, m)
+        return restart_cache[pos]
 
     table[OUT] = from_out(0)
     for mode in (CODE, STRING, ESCAPE):
-        d_end, m_end, mx, lows = _lex(text, toks, 0, _BIG, mode, track_lows=True)
+        # An escaped character matters only if it would end the string or escape another.
+        if mode != ESCAPE or text[:1] in ("", '"', "\\"):
+            d_end, m_end, mx, lows = _lex(text, 0, _BIG, mode)
         for d in range(1, max_depth + 1):
             if d <= len(lows):
-                tok_index, mx_before = lows[d - 1]
+                pos, mx_before = lows[d - 1]
                 if d + (mx_before - _BIG) > max_depth:
                     continue
-                table[encode(d, mode)] = from_out(tok_index + 1)
+                table[encode(d, mode)] = from_out(pos)
             elif d + (mx - _BIG) <= max_depth:
                 table[encode(d, mode)] = encode(d + (d_end - _BIG), m_end)
     return table
@@ -136,7 +142,7 @@ def end_state(text: str, start_state: int) -> int:
     """State after lexing ``text`` from ``start_state``, whatever the depth."""
     text = text or ""
     depth, mode = decode(start_state)
-    depth, mode, _, _ = _lex(text, _tokens(text), 0, depth, mode)
+    depth, mode, _, _ = _lex(text, 0, depth, mode)
     return encode(depth, mode)
 
 
@@ -152,7 +158,6 @@ def cut_pieces(text: str, start_state: int) -> list[dict]:
     if start_state < 0:
         return [{"off": 0, "kind": TOO_DEEP, "new": True, "text": "", "closed": False, "content": False}]
     text = text or ""
-    toks = _tokens(text)
     depth, mode = decode(start_state)
     pieces = []
     kind = "gap" if depth == 0 else "object"
@@ -163,40 +168,23 @@ def cut_pieces(text: str, start_state: int) -> list[dict]:
         content = kind == "gap" and piece.strip(WHITESPACE) != ""
         pieces.append({"off": start, "kind": kind, "new": new, "text": piece, "closed": closed, "content": content})
 
-    i, n_tok, last_pos = 0, len(toks), len(text) - 1
-    if mode == ESCAPE:
-        mode = STRING
-        if n_tok and toks[0][0] == 0:
-            i = 1
-        elif not text:
-            mode = ESCAPE
-    while i < n_tok:
-        pos, ch = toks[i]
-        i += 1
+    pos = 0
+    while True:
         if depth == 0:
-            if ch == "{":
-                emit(pos, True)
-                kind, start, new = "object", pos, True
-                depth, mode = 1, CODE
-            continue
-        if mode == STRING:
-            if ch == "\\":
-                if pos == last_pos:
-                    mode = ESCAPE
-                elif i < n_tok and toks[i][0] == pos + 1:
-                    i += 1
-            elif ch == '"':
-                mode = CODE
-            continue
-        if ch == '"':
-            mode = STRING
-        elif ch == "{":
-            depth += 1
-        elif ch == "}":
-            depth -= 1
+            pos = text.find("{", pos)
+            if pos < 0:
+                break
+            emit(pos, True)
+            kind, start, new = "object", pos, True
+            depth, mode = 1, CODE
+        else:
+            pos, mode = _next_brace(text, pos, mode)
+            if pos == len(text):
+                break
+            depth += 1 if text[pos] == "{" else -1
             if depth == 0:
                 emit(pos + 1, True)
                 kind, start, new = "gap", pos + 1, True
-                mode = OUT
+        pos += 1
     emit(len(text), False)
     return pieces

@@ -53,6 +53,7 @@ def exclusive_scan(
     branching: int | None = None,
     step: Callable[[Column, Column], Column] | None = None,
     seed: Column | None = None,
+    shared: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Fold ``value`` over all earlier rows of each partition.
 
@@ -70,7 +71,9 @@ def exclusive_scan(
 
     ``value`` and the payload are computed after rows meet their level-0
     group, spread over ``spark.sql.shuffle.partitions`` tasks, and level 0
-    is checkpointed, so whatever computes them runs once.
+    is checkpointed, so whatever computes them runs once.  A costly column
+    that several of them use belongs in ``shared``: it is computed once for
+    each row, and they refer to it by name.
     """
     branching = branching or DEFAULT_BRANCHING
     if max_key is None:
@@ -82,7 +85,7 @@ def exclusive_scan(
     keyed = df.withColumns({"_p": F.col(partition_col), "_k": F.col(order_col).cast("bigint")}).withColumn(
         "_pk", F.floor(F.col("_k") / F.lit(branching)).cast("bigint")
     )
-    keyed = keyed.repartition(n_parts, "_p", "_pk")
+    keyed = keyed.repartition(n_parts, "_p", "_pk").withColumns(shared or {})
     items = keyed.select(
         "_p", "_k", "_pk", value.alias("_v"), F.struct(*[c.alias(n) for n, c in payload.items()]).alias("_pl")
     )

@@ -106,8 +106,8 @@ def feed_pieces(chunks_with_state: DataFrame, max_seq: int | None = None) -> Dat
     run before a connection's first object starts at seq -1.  Each piece
     carries the ordinal its object gets if it closes in that piece.
     """
-    # The cut runs inside the scan, after it spreads chunks over tasks.
-    pieces = _pieces_udf(F.col("chunk"), F.col("start_state"))
+    # The cut runs inside the scan, once for each chunk, after it spreads chunks over tasks.
+    pieces = F.col("pieces")
     p = chunks_with_state.select("connection_id", "seq", "received_at", "chunk", "start_state")
     closed_here = F.size(F.filter(pieces, lambda x: (x["kind"] == "object") & x["closed"]))
     last_new = F.array_max(F.transform(F.filter(pieces, lambda x: x["new"]), lambda x: x["off"]))
@@ -132,6 +132,7 @@ def feed_pieces(chunks_with_state: DataFrame, max_seq: int | None = None) -> Dat
         payload={"received_at": F.col("received_at"), "pieces": pieces},
         out_col="_pre",
         max_key=max_seq,
+        shared={"pieces": _pieces_udf(F.col("chunk"), F.col("start_state"))},
     )
     pre = F.coalesce(F.col("_pre"), empty)
     open_seq = F.coalesce(pre["last"]["seq"], F.lit(-1).cast("bigint"))

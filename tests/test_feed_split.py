@@ -6,13 +6,16 @@ import datetime as dt
 import json
 import os
 
+import pandas as pd
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from conftest import rows
 from feed_reference import connection_texts, split_connection
 from parcela import schemas
+from parcela.functions import feed_lexer
 from parcela.plans import feed_jobs
 from parcela.sources import feed, lake
 
@@ -87,6 +90,18 @@ def test_small_branching_gives_same_segments(spark):
         scan.DEFAULT_BRANCHING = old
 
 
+def test_each_chunk_is_cut_once(spark, monkeypatch):
+    cuts = spark.sparkContext.accumulator(0)
+
+    def cut(chunks: pd.Series, states: pd.Series) -> pd.Series:
+        cuts.add(len(chunks))
+        return pd.Series([feed_lexer.cut_pieces(text, int(state)) for text, state in zip(chunks, states)])
+
+    monkeypatch.setattr(feed, "_pieces_udf", F.pandas_udf(cut, feed._cut_pieces.returnType).asNondeterministic())
+    feed.split_feed_segments(feed_df(spark))
+    assert cuts.value == len(CHUNKS) - 1  # one chunk is a copy
+
+
 @pytest.mark.parametrize("table_dir", ["sf0.001"])
 def test_feed_table(spark, data_dir, table_dir):
     path = f"{data_dir}/{table_dir}/order_feed.parquet"

@@ -143,3 +143,11 @@ def test_geoparquet_footer_names_the_geometry_column(spark, sf001, tmp_path):
     pq.write_table(table, tmp_path / "projected.parquet")
     with pytest.raises(ValueError):
         district_geometry_column(spark, f"file:{tmp_path}/projected.parquet")
+
+
+def test_cells_without_a_border_need_no_edges(spark):
+    zones = spark.createDataFrame([(0, "A", parts_of([square(0, 0, 4, 4), square(1, 1, 3, 3, clockwise=True)])), (1, "B", parts_of([square(0, 0, 4, 4)]))], ZONE_SCHEMA)
+    cells = {(r.cx, r.cy): [(z.label, z.edges is None) for z in r.candidates] for r in build_cell_index(zones, cell_size=0.25).cells.collect()}
+    assert cells[2, 2] == [("A", True), ("B", True)]
+    assert cells[8, 8] == [("B", True)]  # in the hole of A
+    assert cells[4, 4] == [("A", False), ("B", True)]  # at the corner of the hole
