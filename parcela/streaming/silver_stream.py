@@ -17,6 +17,7 @@ replaced row counts as minus one.
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -42,6 +43,9 @@ _KEPT_SCHEMA = (
 )
 CHANGE_SCHEMA = _KEPT_SCHEMA.replace("landed_at long", "landed_at timestamp") + ", op int, day string, month string, year string, time string"
 
+# Held while a stream starts with a session setting of its own.
+_STARTING = threading.Lock()
+
 # Groups of order ids.  A stream's checkpoint depends on it, and no more tasks than this can share the state.
 BUCKETS = 1024
 
@@ -159,17 +163,19 @@ def run(spark: SparkSession, writer: DataStreamWriter, trigger: str | None) -> S
 
     Keyed state needs the RocksDB store, which isn't Spark's default.  A
     stream copies the session's settings when it starts, so the session has
-    its own back afterwards.
+    its own back afterwards.  Streams of several threads start one by one, or
+    one would take the setting away from another.
     """
-    own = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
-    try:
-        query = (writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)).start()
-    finally:
-        if own is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, own)
+    with _STARTING:
+        own = spark.conf.get(STATE_STORE, None)
+        spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+        try:
+            query = (writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)).start()
+        finally:
+            if own is None:
+                spark.conf.unset(STATE_STORE)
+            else:
+                spark.conf.set(STATE_STORE, own)
     if not trigger:
         query.awaitTermination()
     return query

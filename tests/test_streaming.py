@@ -299,6 +299,49 @@ def test_streams_run_in_a_session_with_default_settings(spark, sf001, stream, ba
         spark.conf.set(STATE_STORE, own)
 
 
+def test_streams_that_start_at_the_same_time_all_get_their_state_store(spark):
+    import threading
+
+    from parcela.streaming.silver_stream import run
+
+    both, first_done, stores = threading.Event(), threading.Event(), {}
+
+    class Writer:
+        def __init__(self, name):
+            self.name = name
+
+        def trigger(self, **when):
+            return self
+
+        def start(self):
+            # The second stream starts only after the first one's thread has put the session's setting back.
+            if self.name == "first":
+                threads[1].start()
+                both.wait(1)
+            else:
+                both.set()
+                first_done.wait(10)
+            stores[self.name] = spark.conf.get(STATE_STORE)
+
+    def begin(name):
+        run(spark, Writer(name), "1 second")
+        if name == "first":
+            first_done.set()
+
+    threads = [threading.Thread(target=begin, args=(name,)) for name in ("first", "second")]
+    own = spark.conf.get(STATE_STORE)
+    spark.conf.unset(STATE_STORE)
+    try:
+        default = spark.conf.get(STATE_STORE)
+        threads[0].start()
+        for name, thread in zip(("first", "second"), threads):
+            thread.join(30)
+            assert "RocksDB" in stores[name]
+        assert spark.conf.get(STATE_STORE) == default
+    finally:
+        spark.conf.set(STATE_STORE, own)
+
+
 def test_refresh_cycle_builds_silver_from_the_whole_bronze_layer(spark, sf001, workdir):
     steps = {r["step"]: r["rows"] for r in stream_jobs.run_refresh_cycle(spark, sf001, workdir).collect()}
     bronze = spark.table("bronze_layer")
